@@ -33,12 +33,17 @@ def write_outcomes(
     output: str,
     record_columns: Sequence[str],
     quarantine_columns: Sequence[str] = ("file_name", "line_no", "line", "reason"),
+    batch_id: int | None = None,
 ) -> None:
     """Write valid records and quarantined lines of ``parsed`` in one pass.
 
     ``parsed`` must carry a ``reason`` column that is NULL for valid rows.
     Record rows keep ``record_columns``; quarantine rows keep
     ``quarantine_columns``; each row fills only its own side's columns.
+
+    With ``batch_id`` (a streaming micro-batch) the rows go to partition
+    ``batch_id=<n>`` under each outcome and only that batch's partitions are
+    replaced, so a replayed batch never lands twice.
     """
     is_valid = F.col("reason").isNull()
     names = list(dict.fromkeys([*record_columns, *quarantine_columns]))
@@ -52,7 +57,11 @@ def write_outcomes(
         else:
             cols.append(F.when(~is_valid, F.col(name)).alias(name))
     outcome = F.when(is_valid, F.lit(RECORD)).otherwise(F.lit(QUARANTINE)).alias("outcome")
-    write_table(parsed.select(*cols, outcome), output, partition_by=("outcome",))
+    if batch_id is None:
+        write_table(parsed.select(*cols, outcome), output, partition_by=("outcome",))
+        return
+    rows = parsed.select(*cols, outcome, F.lit(batch_id).cast("bigint").alias("batch_id"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "batch_id").parquet(output)
 
 
 def read_outcome(spark: SparkSession, output: str, outcome: str, columns: Sequence[str]) -> DataFrame:
