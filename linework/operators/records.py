@@ -17,6 +17,7 @@ Reasons:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,18 @@ TRADES = LineLayout(min_fields=2, texts=(("id", 0),), integers=(("amount", 1),))
 JOIN_INPUT = LineLayout(min_fields=2, integers=(("id", 0),), texts=(("payload", 1),), bad_reason=BAD_ID)
 
 
+def compute_once(df: DataFrame, keep: Sequence[str], name: str, expr: Column) -> DataFrame:
+    """``df``'s ``keep`` columns plus ``expr`` as ``name``, evaluated once per row.
+
+    A filter on columns derived from a projected expression is pushed below
+    the projection with the expression substituted at every reference, so a
+    split referenced by ten field checks would run ten times per row. The
+    value is therefore produced by a one-row ``inline`` generator, which
+    filters cannot be pushed through.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def parse_lines(
     lines: DataFrame,
     layout: LineLayout,
@@ -77,7 +90,7 @@ def parse_lines(
     columns (NULL when the line is invalid) and ``reason``.
     """
     fields = F.col("_fields")
-    staged = lines.select(*keep, F.col(line_col), split_tokens(F.col(line_col), layout.sep).alias("_fields"))
+    staged = compute_once(lines, [*keep, line_col], "_fields", split_tokens(F.col(line_col), layout.sep))
 
     ints = {name: strict_long(F.get(fields, pos)) for name, pos in layout.integers}
     all_ints: Column = F.lit(True)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions.text import COMMA, TAB, WHITESPACE, first_char, split_first, split_tokens
+from linework.operators.records import compute_once
 
 TOKEN_SCHEMA = "token string, n bigint"
 
@@ -106,7 +107,7 @@ def union_weighted(frames: Iterable[DataFrame]) -> DataFrame:
 
 def field_count(lines: DataFrame, line_col: str = "line", sep: str = COMMA) -> DataFrame:
     """Add ``fields``: the number of tokens a line has after the split rule."""
-    return lines.withColumn("fields", F.size(split_tokens(F.col(line_col), sep)))
+    return compute_once(lines, lines.columns, "fields", F.size(split_tokens(F.col(line_col), sep)))
 
 
 def short_lines(lines: DataFrame, min_fields: int = 4, line_col: str = "line", sep: str = COMMA) -> DataFrame:
@@ -117,8 +118,7 @@ def short_lines(lines: DataFrame, min_fields: int = 4, line_col: str = "line", s
 
 def _positioned_tokens(lines: DataFrame, position: int, line_col: str, sep: str) -> DataFrame:
     """Tokens with positions, of the lines long enough to have ``position``."""
-    tokens = split_tokens(F.col(line_col), sep)
-    staged = lines.select(tokens.alias("_tokens")).filter(F.size("_tokens") > position)
+    staged = compute_once(lines, [], "_tokens", split_tokens(F.col(line_col), sep)).filter(F.size("_tokens") > position)
     return staged.select(F.posexplode("_tokens").alias("position", "token"))
 
 
