@@ -53,18 +53,12 @@ def approx_distinct_by(df: DataFrame, group: str, column: str, alias: str, lg_k:
 def _misra_gries(k: int, column: str):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
-            values = batch[column]
-            total += len(values)
-            counters = counters.add(values.value_counts(sort=False), fill_value=0)
+            counters = counters.add(batch[column].value_counts(sort=False), fill_value=0)
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"token": counters.index.astype(object), "n": counters.to_numpy(dtype="int64"), "tokens": 0})
-        # The partition's token count rides along on a row with a NULL token.
-        tail = pd.DataFrame({"token": [None], "n": [0], "tokens": [total]})
-        yield pd.concat([out, tail], ignore_index=True)
+        yield pd.DataFrame({"token": counters.index.astype(object), "n": counters.to_numpy(dtype="int64")})
 
     return summarise
 
@@ -74,9 +68,10 @@ def heavy_hitters(tokens: DataFrame, column: str = "token", k: int = 10_000, rep
 
     Estimates undercount by at most ``N / (k + 1)``. With the defaults every
     token with a true share of at least 0.1 % is reported, none below
-    0.05 %, and each estimate is within 0.01 % of ``N``.
+    0.05 %, and each estimate is within 0.01 % of ``N``. ``N`` comes from a
+    separate JVM-side count of the tokens, so the Python summaries run once.
     """
-    summaries = tokens.select(F.col(column).alias(column)).mapInPandas(_misra_gries(k, column), "token string, n bigint, tokens bigint")
-    merged = summaries.groupBy("token").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
-    total = merged.filter(F.col("token").isNull()).select(F.sum("tokens")).scalar()
-    return merged.filter(F.col("token").isNotNull() & (F.col("n") >= F.lit(report_share) * total)).select("token", F.col("n").cast("bigint").alias("n"))
+    summaries = tokens.select(F.col(column).alias(column)).mapInPandas(_misra_gries(k, column), "token string, n bigint")
+    merged = summaries.groupBy("token").agg(F.sum("n").alias("n"))
+    total = tokens.agg(F.count(F.lit(1))).scalar()
+    return merged.filter(F.col("n") >= F.lit(report_share) * total).select("token", F.col("n").cast("bigint").alias("n"))

@@ -55,6 +55,31 @@ def _strip_scheme(path: str) -> str:
     return path
 
 
+# Largest split table (one row per input split, about 100 bytes each) that is
+# broadcast to the line numbering join: 1M splits, about 128 TB of 128 MB splits.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
+def _split_bound(spark: SparkSession, scan: DataFrame) -> int:
+    """Upper bound on the number of input splits of ``scan``, from its planned tasks.
+
+    A task packs splits up to ``maxPartitionBytes`` and charges each file at
+    least ``openCostInBytes``, so it holds at most their ratio of splits.
+    """
+    max_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    open_cost = _bytes(spark.conf.get("spark.sql.files.openCostInBytes", "4m"))
+    per_task = max(1, -(-max_bytes // max(open_cost, 1)))
+    return scan.rdd.getNumPartitions() * per_task
+
+
+def _bytes(text: str) -> int:
+    text = text.strip().lower().rstrip("b")
+    units = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
 def read_text_lines(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -68,6 +93,12 @@ def read_text_lines(
     the path relative to ``relative_to`` (by default the single folder
     given, or the file's own folder), and ``line_no`` counts from 0 in
     each file.
+
+    The per-split offsets are joined back to the lines. That table has one
+    row per input split; it is broadcast when the planned scan bounds it by
+    :data:`MAX_BROADCAST_SPLITS`, so the lines themselves are never
+    shuffled. Beyond the bound Spark picks the join (adaptive execution
+    still broadcasts it at run time if it turns out small).
     """
     paths = _as_list(paths)
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
@@ -84,6 +115,8 @@ def read_text_lines(
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
 
+    if _split_bound(spark, raw) <= MAX_BROADCAST_SPLITS:
+        blocks = F.broadcast(blocks)
     numbered = raw.join(blocks, ["_path", "_block"]).select(
         "_path", (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("line_no"), "value"
     )
@@ -92,12 +125,13 @@ def read_text_lines(
 
 def _relative_name(paths: list[str], relative_to: str | None) -> F.Column:
     path = F.col("_path")
-    base = relative_to
-    if base is None and len(paths) == 1 and not os.path.splitext(paths[0])[1]:
-        base = paths[0]
+    own_name = F.substring_index(path, "/", -1)
+    base = relative_to if relative_to is not None else (paths[0] if len(paths) == 1 else None)
     if base is None:
-        # A file or several inputs: name each file relative to its own folder.
-        return F.substring_index(path, "/", -1)
+        # Several inputs: name each file relative to its own folder.
+        return own_name
+    # Files under the base folder are named relative to it; a base that is
+    # itself a file leaves just the file's own name.
     marker = _strip_scheme(base).rstrip("/") + "/"
     at = F.instr(path, marker)
-    return F.when(at > 0, F.substring(path, at + len(marker), F.lit(2**31 - 1))).otherwise(path)
+    return F.when(at > 0, F.substring(path, at + len(marker), F.lit(2**31 - 1))).otherwise(own_name)
