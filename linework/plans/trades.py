@@ -34,6 +34,11 @@ WITH {_PARSED_SQL}
 SELECT file_name, line_no, id, amount FROM r WHERE reason IS NULL
 """
 
+TRADE_INVALID_LINES_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL
+"""
+
 TRADE_TOTALS_SQL = f"""
 WITH {_PARSED_SQL}
 SELECT id, sum(amount)::BIGINT AS total, count(*)::BIGINT AS trades FROM r WHERE reason IS NULL GROUP BY id
@@ -71,6 +76,18 @@ def trade_records(spark: SparkSession, tables_dir: str, quarantine: str | None =
     return _valid(parse_trades(spark, tables_dir), quarantine).select("file_name", "line_no", "id", "amount")
 
 
+def trade_invalid_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Trade lines that cannot be used: ``file_name, line_no, line, reason``.
+
+    ``too_few_fields`` when no amount follows the id, ``bad_number`` when the
+    amount is not a strict 64-bit integer.
+    """
+    bad = records.quarantined(parse_trades(spark, tables_dir))
+    if output:
+        write_table(bad, output)
+    return bad
+
+
 def trade_totals(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Per text id: ``total`` amount and number of ``trades``; overflow fails the job."""
     return aggregates.trade_totals(_valid(parse_trades(spark, tables_dir), quarantine))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.functions.numbers import sum_or_fail
 from linework.operators import aggregates, records, sketches
 from linework.plans.duckdb_sql import split_sql, strict_int_sql
 from linework.sinks.tables import write_outcomes, write_table
@@ -67,6 +68,15 @@ SELECT * FROM ({TRAFFIC_TOTALS_SQL}) WHERE length(subscriber) = 11
 """
 
 
+TRAFFIC_TOTALS_BY_DAY_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS day, subscriber,
+       sum(up_packets)::BIGINT AS up_packets, sum(down_packets)::BIGINT AS down_packets,
+       sum(up_payload)::BIGINT AS up_payload, sum(down_payload)::BIGINT AS down_payload
+FROM r WHERE reason IS NULL GROUP BY 1, 2
+"""
+
+
 def read_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw traffic line table: ``file_name, line_no, line, arrived_at``."""
     return read_line_table(spark, tables_dir, "traffic_lines", ["file_name", "line_no", "line", "arrived_at"])
@@ -143,6 +153,21 @@ def read_traffic_bucket(spark: SparkSession, output: str, bucket: int = 0) -> Da
     return text.select(*cols)
 
 
+def traffic_totals_by_day(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Per UTC arrival day and subscriber, the four sums over valid lines.
+
+    The daily report behind the running totals. With ``output`` it is
+    written as Parquet partitioned by ``day``, so a day's report is read
+    by partition pruning.
+    """
+    valid = parse_traffic(read_traffic(spark, tables_dir)).filter(F.col("reason").isNull())
+    dated = valid.withColumn("day", sketches.utc_date("arrived_at"))
+    daily = dated.groupBy("day", "subscriber").agg(*[sum_or_fail(m, m).alias(m) for m in aggregates.TRAFFIC_MEASURES])
+    if output:
+        write_table(daily, output, partition_by=("day",))
+    return daily
+
+
 def approx_distinct_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct subscribers of valid lines per UTC arrival day, plus an overall row (day NULL)."""
     valid = parse_traffic(read_traffic(spark, tables_dir)).filter(F.col("reason").isNull())

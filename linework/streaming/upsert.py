@@ -73,32 +73,35 @@ def _add(left: str, right: str, name: str) -> F.Column:
 
 
 def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one batch of landed traffic lines into the table under ``root`` as version ``batch_id``."""
+    """Merge one batch of landed traffic lines into the table under ``root`` as version ``batch_id``.
+
+    Copies of a ``(file_name, line_no)`` are collapsed after parsing, on the
+    narrow typed rows, so the de-duplication shuffle never carries whole
+    log lines.
+    """
     paths = _paths(root)
     lines = lines.select("file_name", "line_no", "line", "arrived_at")
     applied = _read_or_none(spark, paths["applied_files"])
     if applied is not None:
         earlier = applied.filter(F.col(BATCH_COLUMN) < batch_id).select("file_name")
         lines = lines.join(earlier, "file_name", "left_anti")
-    fresh = lines.dropDuplicates(["file_name", "line_no"]).persist()
-    try:
-        parsed = parse_traffic(fresh)
-        write_batch(records.quarantined(parsed), batch_id, paths["quarantine"])
-        batch_totals = aggregates.traffic_totals(parsed.filter(F.col("reason").isNull()))
-
-        previous = last_version(spark, root, before=batch_id)
-        if previous is None:
-            merged = batch_totals
-        else:
-            old = spark.read.parquet(paths["totals"]).filter(F.col(BATCH_COLUMN) == previous).select("subscriber", *MEASURES)
-            new = batch_totals.select("subscriber", *[F.col(m).alias(f"_new_{m}") for m in MEASURES])
-            joined = old.join(new, "subscriber", "full")
-            merged = joined.select("subscriber", *[_add(m, f"_new_{m}", m) for m in MEASURES])
-        write_batch(merged, batch_id, paths["totals"])
-        write_batch(fresh.select("file_name").distinct(), batch_id, paths["applied_files"])
-        write_batch(spark.range(1).select(F.lit(True).alias("committed")), batch_id, paths["commits"])
-    finally:
-        fresh.unpersist()
+    parsed = parse_traffic(lines)
+    once = ["file_name", "line_no"]
+    write_batch(records.quarantined(parsed).dropDuplicates(once), batch_id, paths["quarantine"])
+    valid = parsed.filter(F.col("reason").isNull()).select(*once, "subscriber", *MEASURES).dropDuplicates(once)
+    batch_totals = aggregates.traffic_totals(valid)
+
+    previous = last_version(spark, root, before=batch_id)
+    if previous is None:
+        merged = batch_totals
+    else:
+        old = spark.read.parquet(paths["totals"]).filter(F.col(BATCH_COLUMN) == previous).select("subscriber", *MEASURES)
+        new = batch_totals.select("subscriber", *[F.col(m).alias(f"_new_{m}") for m in MEASURES])
+        joined = old.join(new, "subscriber", "full")
+        merged = joined.select("subscriber", *[_add(m, f"_new_{m}", m) for m in MEASURES])
+    write_batch(merged, batch_id, paths["totals"])
+    write_batch(lines.select("file_name").distinct(), batch_id, paths["applied_files"])
+    write_batch(spark.range(1).select(F.lit(True).alias("committed")), batch_id, paths["commits"])
 
 
 def start_traffic_totals_upsert(stream: DataFrame, checkpoint: str, root: str, trigger: dict | None = None) -> list[StreamingQuery]:

@@ -39,6 +39,8 @@ JOBS = [
     (id_joins.join_invalid_lines, id_joins.JOIN_INVALID_LINES_SQL),
     (trades.trade_records, trades.TRADE_RECORDS_SQL),
     (trades.trade_totals, trades.TRADE_TOTALS_SQL),
+    (trades.trade_invalid_lines, trades.TRADE_INVALID_LINES_SQL),
+    (traffic.traffic_totals_by_day, traffic.TRAFFIC_TOTALS_BY_DAY_SQL),
     (trades.user_trade_totals, trades.USER_TRADE_TOTALS_SQL),
     (trades.users_read, trades.USERS_READ_SQL),
     (trades.users_export, trades.USERS_EXPORT_SQL),
