@@ -24,10 +24,6 @@ VALUE_TAG = "file2"
 TAGS = (NAME_TAG, VALUE_TAG)
 
 
-class UnmatchedKey(RuntimeError):
-    """An id has lines on one side of a join but not on the other."""
-
-
 def tag_by_path(path: str | Column, tags: Sequence[str] = TAGS) -> Column:
     """The last of ``tags`` whose text occurs in ``path``; a path with no tag fails the job."""
     path = F.col(path) if isinstance(path, str) else path

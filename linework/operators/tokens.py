@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from linework.functions.text import COMMA, TAB, WHITESPACE, first_char, split_first, split_tokens
 from linework.operators.records import compute_once
 
-TOKEN_SCHEMA = "token string, n bigint"
-
-
 def explode_tokens(
     lines: DataFrame,
     line_col: str = "line",

@@ -58,7 +58,7 @@ def test_needle_count_and_unpivot_stream(spark, workdir):
 
 
 def test_changelog_replay_rewrites_the_same_batch(spark, workdir):
-    from linework.streaming.changelog import read_current, write_batch
+    from linework.streaming.changelog import compact, read_current, write_batch
 
     table = os.path.join(workdir, "t")
     write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "token string, n bigint"), 0, table)
@@ -67,6 +67,11 @@ def test_changelog_replay_rewrites_the_same_batch(spark, workdir):
     assert read_changes(spark, table).count() == 3
     assert sorted(tuple(r) for r in read_current(spark, table, ["token"]).collect()) == [("a", 5), ("b", 2)]
 
+    snapshot = os.path.join(workdir, "snapshot")
+    compact(spark, table, ["token"], snapshot)
+    write_batch(spark.createDataFrame([("b", 7)], "token string, n bigint"), 2, snapshot)
+    assert sorted(tuple(r) for r in read_current(spark, snapshot, ["token"]).collect()) == [("a", 5), ("b", 7)]
+
 
 def traffic_rows(file_name, lines, day):
     when = datetime.datetime(2026, 3, day, 1, 0)
