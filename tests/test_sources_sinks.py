@@ -64,3 +64,24 @@ def test_refuses_output_over_input(spark, workdir):
     with pytest.raises(OutputOverlapsInput):
         write_lines(df, folder, ["value"])
     assert open(os.path.join(folder, "x.txt"), encoding="utf-8").read() == "a\n"
+
+
+def test_read_delimited_strictness_and_policies(spark, workdir):
+    from linework.operators.records import PAIRS
+    from linework.sources.delimited import read_delimited, read_key_value
+
+    good = os.path.join(workdir, "good", "pairs.txt")
+    write_file(good, "+1\t02\n1\t2\textra\n")
+    assert [tuple(r)[2:] for r in read_delimited(spark, good, PAIRS).collect()] == [(1, 2), (1, 2)]
+
+    for bad_line in ["1", "1\t", "", "1\tx", "1\t2.0", "1\t 2", "1\t9223372036854775808"]:
+        path = os.path.join(workdir, "bad", f"{abs(hash(bad_line))}.txt")
+        write_file(path, "3\t4\n" + bad_line + "\n")
+        with pytest.raises(Exception, match="malformed line 1"):
+            read_delimited(spark, path, PAIRS).collect()
+        assert [tuple(r)[2:] for r in read_delimited(spark, path, PAIRS, on_error="drop").collect()] == [(3, 4)]
+
+    kv = os.path.join(workdir, "kv", "a.txt")
+    write_file(kv, "a\tb\tc\nsolo\n\n\tv\nk\t\n")
+    got = sorted((r.line_no, r.key, r.value) for r in read_key_value(spark, kv).collect())
+    assert got == [(0, "a", "b\tc"), (1, "solo", ""), (2, "", ""), (3, "", "v"), (4, "k", "")]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
+
 from linework.operators import tokens
 from linework.plans import traffic
 from linework.streaming import jobs, upsert
@@ -112,3 +114,31 @@ def test_traffic_records_stream_splits_rows_once(spark, workdir):
     table = spark.read.parquet(out)
     assert sorted((r.outcome, r.line_no) for r in table.collect()) == [("quarantine", 1), ("quarantine", 2), ("record", 0)]
     assert set(traffic.RECORD_COLUMNS) <= set(table.columns)
+
+
+def test_a_batch_that_crashes_after_writing_is_replayed_without_double_counting(spark, workdir):
+    from linework.streaming.changelog import changelog_writer
+
+    landing, ckpt, table = (os.path.join(workdir, p) for p in ("landing", "ckpt", "counts"))
+    rows = word_rows("a", ["x y", "x"])
+    land(spark, rows, landing, 0)
+    write = changelog_writer(table)
+
+    def crash_after_write(batch, batch_id):
+        write(batch, batch_id)
+        raise RuntimeError("simulated crash before the batch commits")
+
+    def start(writer):
+        stream = jobs.line_stream(spark, os.path.join(landing, "*"))
+        return (
+            tokens.word_count(stream).writeStream.outputMode("update").foreachBatch(writer)
+            .option("checkpointLocation", os.path.join(ckpt, "changelog")).trigger(availableNow=True).start()
+        )
+
+    failed = start(crash_after_write)
+    with pytest.raises(Exception):
+        failed.awaitTermination()
+    jobs.await_all([start(write)])
+    land(spark, word_rows("b", ["y"]), landing, 1)
+    jobs.await_all(jobs.start_word_count(jobs.line_stream(spark, os.path.join(landing, "*")), ckpt, table))
+    assert {r.token: r.n for r in jobs.current_word_count(spark, table).collect()} == {"x": 2, "y": 2}
