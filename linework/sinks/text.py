@@ -9,7 +9,9 @@ still reading would delete its input first.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +23,23 @@ class OutputOverlapsInput(ValueError):
     """The output location holds files the job reads."""
 
 
-def _normalise(path: str) -> str:
+def _normalise(path: str, uri: bool) -> str:
+    """Comparable form of a path: local paths absolute, URI escapes decoded."""
+    if uri:
+        path = unquote(path)
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):
             path = path[len(prefix):]
+    if "://" not in path:
+        path = os.path.abspath(path)
     return path.rstrip("/")
 
 
 def refuse_output_over_input(df: DataFrame, output: str) -> None:
     """Raise :class:`OutputOverlapsInput` when ``output`` contains one of ``df``'s input files."""
-    out = _normalise(output)
+    out = _normalise(output, uri=False)
     for path in df.inputFiles():
-        p = _normalise(path).replace("%20", " ")
+        p = _normalise(path, uri=True)
         if p == out or p.startswith(out + "/"):
             raise OutputOverlapsInput(f"output {output!r} contains input file {path!r}")
 

@@ -85,3 +85,11 @@ def test_read_delimited_strictness_and_policies(spark, workdir):
     write_file(kv, "a\tb\tc\nsolo\n\n\tv\nk\t\n")
     got = sorted((r.line_no, r.key, r.value) for r in read_key_value(spark, kv).collect())
     assert got == [(0, "a", "b\tc"), (1, "solo", ""), (2, "", ""), (3, "", "v"), (4, "k", "")]
+
+
+def test_refuses_relative_output_over_input(spark, workdir, monkeypatch):
+    folder = os.path.join(workdir, "rel data")
+    write_file(os.path.join(folder, "x.txt"), "a\n")
+    monkeypatch.chdir(workdir)
+    with pytest.raises(OutputOverlapsInput):
+        write_lines(spark.read.text(folder), "rel data", ["value"])
