@@ -68,6 +68,7 @@ def test_join_quarantine_reasons(spark):
 
 
 def test_users_with_trades_full_outer(spark):
+    # Made-up users and trades.
     users = spark.createDataFrame([(1, "Allen"), (2, "martin"), (3, "Bryant"), (4, "Dana"), (5, None), (None, "ghost"), (2, "adam")], "id int, name string")
     trades = spark.createDataFrame([("1", 12), ("2", 24), ("2", 12), ("3", 45), ("9", 7), ("01", 5)], "id string, amount bigint")
     got = {r.id: (r.name, r.total) for r in join_users_trades(users, trades).collect()}
