@@ -83,8 +83,12 @@ def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str)
     lines = lines.select("file_name", "line_no", "line", "arrived_at")
     applied = _read_or_none(spark, paths["applied_files"])
     if applied is not None:
+        # The ledger only meets the batch's distinct file names; the lines then
+        # meet the (small) set of new names, which adaptive execution
+        # broadcasts, so the lines are not shuffled for the check.
         earlier = applied.filter(F.col(BATCH_COLUMN) < batch_id).select("file_name")
-        lines = lines.join(earlier, "file_name", "left_anti")
+        new_files = lines.select("file_name").distinct().join(earlier, "file_name", "left_anti")
+        lines = lines.join(new_files, "file_name", "left_semi")
     parsed = parse_traffic(lines)
     once = ["file_name", "line_no"]
     write_batch(records.quarantined(parsed).dropDuplicates(once), batch_id, paths["quarantine"])
