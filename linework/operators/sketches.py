@@ -7,8 +7,8 @@ twice. With ``lg_k = 14`` the relative standard error is about 0.8 %, so the
 5 % tolerance is more than six standard errors away.
 
 Heavy hitters use the Misra-Gries summary with ``k`` counters. Each task
-summarises its own partition with at most ``k`` counters (pandas inside the
-task, fed by Arrow batches), only those counters are shuffled, and the
+summarises its own partition with at most ``k`` counters (Arrow batches
+counted with ``pyarrow.compute.value_counts``, merged with pandas), only those counters are shuffled, and the
 per-token sums are the estimates. Every estimate undercounts by at most
 ``N / (k + 1)``, where ``N`` is the number of tokens, because each pruning
 step that lowers a counter by ``d`` removes at least ``(k + 1) * d`` from the
@@ -21,10 +21,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LG_K = 14
+SUMMARY_SCHEMA = pa.schema([("token", pa.string()), ("n", pa.int64())])
 
 
 def approx_distinct(df: DataFrame, column: str, alias: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -50,15 +53,18 @@ def approx_distinct_by(df: DataFrame, group: str, column: str, alias: str, lg_k:
     return both.select(group, F.hll_sketch_estimate("_sketch").cast("bigint").alias(alias))
 
 
-def _misra_gries(k: int, column: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _misra_gries(k: int):
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = pd.Series(dtype="int64")
         for batch in batches:
-            counters = counters.add(batch[column].value_counts(sort=False), fill_value=0)
+            counted = pc.value_counts(batch.column(0))
+            seen = pd.Series(counted.field("counts").to_numpy(zero_copy_only=False), index=counted.field("values").to_pandas())
+            counters = counters.add(seen, fill_value=0)
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"token": counters.index.astype(object), "n": counters.to_numpy(dtype="int64")})
+        summary = pd.DataFrame({"token": counters.index.astype(object), "n": counters.to_numpy(dtype="int64")})
+        yield pa.RecordBatch.from_pandas(summary, schema=SUMMARY_SCHEMA, preserve_index=False)
 
     return summarise
 
@@ -71,7 +77,7 @@ def heavy_hitters(tokens: DataFrame, column: str = "token", k: int = 10_000, rep
     0.05 %, and each estimate is within 0.01 % of ``N``. ``N`` comes from a
     separate JVM-side count of the tokens, so the Python summaries run once.
     """
-    summaries = tokens.select(F.col(column).alias(column)).mapInPandas(_misra_gries(k, column), "token string, n bigint")
+    summaries = tokens.select(F.col(column)).mapInArrow(_misra_gries(k), "token string, n bigint")
     merged = summaries.groupBy("token").agg(F.sum("n").alias("n"))
     total = tokens.agg(F.count(F.lit(1))).scalar()
     return merged.filter(F.col("n") >= F.lit(report_share) * total).select("token", F.col("n").cast("bigint").alias("n"))
