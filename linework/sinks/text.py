@@ -50,23 +50,18 @@ def write_lines(
     columns: Sequence[str | Column],
     order_by: Sequence[str | Column] | None = None,
     sep: str = TAB,
-    single_file: bool = False,
 ) -> None:
     """Write ``columns`` as ``sep``-joined lines to ``output``, replacing it.
 
     With ``order_by`` the lines are globally sorted: Spark range-partitions
     the rows, so part files read in name order give the sorted sequence.
-    NULL prints as ``null``. ``single_file`` funnels everything into one
-    task and is meant for small results only.
+    NULL prints as ``null``.
     """
     refuse_output_over_input(df, output)
     out = df
     if order_by:
         out = out.orderBy(*order_by)
-    text = out.select(format_line(list(columns), sep).alias("value"))
-    if single_file:
-        text = text.coalesce(1)
-    text.write.mode("overwrite").text(output)
+    out.select(format_line(list(columns), sep).alias("value")).write.mode("overwrite").text(output)
 
 
 def write_routed(
