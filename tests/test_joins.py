@@ -83,3 +83,15 @@ def test_trade_sum_overflow_fails(spark):
     trades = spark.createDataFrame([("7", 2**63 - 1), ("7", 1)], "id string, amount bigint")
     with pytest.raises((PySparkException, AnalysisException, Exception), match="overflow"):
         join_users_trades(users, trades).collect()
+
+
+def test_users_export_prints_null_and_keeps_every_row(spark, workdir):
+    import os
+
+    from linework.plans.trades import export_users
+
+    # Made-up users, including a NULL name, a NULL id and a repeated id.
+    users = spark.createDataFrame([(1, "Allen"), (5, None), (None, "x"), (1, "Allen\tB")], "id int, name string")
+    out = os.path.join(workdir, "users")
+    export_users(users, out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(["1\tAllen", "5\tnull", "null\tx", "1\tAllen\tB"])
