@@ -79,6 +79,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
     except SystemExit as exit_:
         return int(exit_.code or 0) or 2
     try:
+        refuse_nested(args.input, args.output)
         session = spark or SparkSession.builder.appName("linework-wordcount").getOrCreate()
         count_words(session, args.input, args.output, args.format)
     except Exception as error:  # every failure becomes a non-zero exit status

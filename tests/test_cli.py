@@ -24,3 +24,19 @@ def test_cli_counts_replaces_and_refuses(spark, workdir):
     assert not os.path.exists(os.path.join(src, "nested"))
     assert cli.run(["--input", os.path.join(workdir, "missing"), "--output", out, "--format", "text"], spark) == 1
     assert cli.run(["--output", out], spark) != 0
+
+
+def test_process_exit_status(workdir):
+    import subprocess
+    import sys
+
+    src = os.path.join(workdir, "in")
+    os.makedirs(src)
+    refused = subprocess.run(
+        [sys.executable, "-m", "linework.plans.cli", "--input", src, "--output", os.path.join(src, "out")],
+        capture_output=True, text=True, cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+    )
+    assert refused.returncode == 1 and "inside input" in refused.stderr
+    missing = subprocess.run([sys.executable, "-m", "linework.plans.cli"], capture_output=True, text=True,
+                             cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert missing.returncode == 2
