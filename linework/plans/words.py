@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linework.functions.text import WHITESPACE, split_tokens
 from linework.operators import batches, sketches, tokens
 from linework.plans.duckdb_sql import split_sql
+from linework.sinks.tables import write_table
 from linework.sinks.text import write_lines
 from linework.sources.lines import read_line_table
 
@@ -32,6 +33,12 @@ FROM (SELECT unnest({split_sql('line', 'tab')}) AS token FROM word_lines)
 GROUP BY token
 """
 
+WORD_COUNT_BY_FILE_SQL = f"""
+SELECT file_name, token, count(*)::BIGINT AS n
+FROM (SELECT file_name, unnest({split_sql('line', 'ws')}) AS token FROM word_lines)
+GROUP BY file_name, token
+"""
+
 TOKEN_EXPLODE_SQL = f"""
 SELECT file_name, line_no, CAST(p AS INTEGER) AS position, token
 FROM (
@@ -70,6 +77,21 @@ def word_count(spark: SparkSession, tables_dir: str, output: str | None = None)
     return counts
 
 
+def word_count_by_file(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """White-space token counts per free-text file: ``file_name, token, n``.
+
+    Lets files be compared without re-reading them. With ``output`` the
+    counts are written as a Parquet table, sorted by file and token within
+    each part file.
+    """
+    lines = read_line_table(spark, tables_dir, "word_lines", ["file_name", "line"])
+    toks = tokens.explode_tokens(lines, keep=("file_name",))
+    counts = toks.groupBy("file_name", "token").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    if output:
+        write_table(counts.sortWithinPartitions("file_name", "token"), output)
+    return counts
+
+
 def word_count_tab(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Count tab-separated fields of the free-text lines; spaces stay inside tokens."""
     counts = tokens.word_count_tab(_words(spark, tables_dir))

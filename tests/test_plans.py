@@ -10,6 +10,7 @@ from oracle import assert_same_rows
 JOBS = [
     (words.word_count, words.WORD_COUNT_SQL),
     (words.word_count_tab, words.WORD_COUNT_TAB_SQL),
+    (words.word_count_by_file, words.WORD_COUNT_BY_FILE_SQL),
     (words.word_count_needle, words.WORD_COUNT_SQL),
     (words.word_count_line_batches, words.WORD_COUNT_SQL),
     (cli.word_count_cli, words.WORD_COUNT_SQL),
