@@ -108,6 +108,18 @@ def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str)
     write_batch(spark.range(1).select(F.lit(True).alias("committed")), batch_id, paths["commits"])
 
 
+def merge_landed(spark: SparkSession, lines: DataFrame, root: str) -> int:
+    """Merge a batch of landed lines outside a stream, as the next version; returns that version.
+
+    Running it again over files already applied adds nothing, because the
+    ledger of applied files filters them out.
+    """
+    previous = last_version(spark, root)
+    version = 0 if previous is None else previous + 1
+    apply_batch(spark, lines, version, root)
+    return version
+
+
 def start_traffic_totals_upsert(stream: DataFrame, checkpoint: str, root: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Merge every micro-batch of landed traffic lines into the totals table under ``root``."""
 

@@ -142,3 +142,13 @@ def test_a_batch_that_crashes_after_writing_is_replayed_without_double_counting(
     land(spark, word_rows("b", ["y"]), landing, 1)
     jobs.await_all(jobs.start_word_count(jobs.line_stream(spark, os.path.join(landing, "*")), ckpt, table))
     assert {r.token: r.n for r in jobs.current_word_count(spark, table).collect()} == {"x": 2, "y": 2}
+
+
+def test_batch_merges_without_a_stream_are_safe_to_rerun(spark, workdir):
+    root = os.path.join(workdir, "table")
+    f1 = spark.createDataFrame(traffic_rows("kpi/f1.log", [log_line("s1", 1, 1, 1, 1)], 1), jobs.TRAFFIC_SCHEMA)
+    f2 = spark.createDataFrame(traffic_rows("kpi/f2.log", [log_line("s1", 2, 2, 2, 2)], 2), jobs.TRAFFIC_SCHEMA)
+    assert upsert.merge_landed(spark, f1, root) == 0
+    assert upsert.merge_landed(spark, f1, root) == 1
+    assert upsert.merge_landed(spark, f2.unionByName(f1), root) == 2
+    assert [tuple(r) for r in upsert.current_totals(spark, root).collect()] == [("s1", 3, 3, 3, 3)]
