@@ -68,7 +68,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
     try:
         args = parse_args(argv)
     except SystemExit as exit_:
-        return int(exit_.code or 0) or 2
+        return exit_.code if isinstance(exit_.code, int) else 2
     try:
         session = spark or SparkSession.builder.appName(f"linework-{args.job}").getOrCreate()
         kwargs: dict = {"output": args.output}
