@@ -61,3 +61,9 @@ def test_heavy_hitters_with_small_summaries_on_a_skewed_stream(spark):
     for token, c in exact.items():
         if c >= 0.01 * total + total / 201:
             assert token in reported
+
+
+def test_heavy_hitters_with_empty_partitions(spark):
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "token string").repartition(20)
+    got = {r.token: r.n for r in sketches.heavy_hitters(df, k=10, report_share=0.5).collect()}
+    assert got == {"a": 2}
