@@ -152,3 +152,29 @@ def test_batch_merges_without_a_stream_are_safe_to_rerun(spark, workdir):
     assert upsert.merge_landed(spark, f1, root) == 1
     assert upsert.merge_landed(spark, f2.unionByName(f1), root) == 2
     assert [tuple(r) for r in upsert.current_totals(spark, root).collect()] == [("s1", 3, 3, 3, 3)]
+
+
+def test_upsert_recovers_from_a_crash_before_the_commit_row(spark, workdir, monkeypatch):
+    root, landing, ckpt = (os.path.join(workdir, p) for p in ("table", "landing", "ckpt"))
+    f1 = traffic_rows("kpi/f1.log", [log_line("s1", 1, 1, 1, 1)], 1)
+    f2 = traffic_rows("kpi/f2.log", [log_line("s1", 5, 5, 5, 5), log_line("s2", 1, 1, 1, 1)], 2)
+    land(spark, f1, landing, 0, jobs.TRAFFIC_SCHEMA)
+    run(spark, landing, lambda s: upsert.start_traffic_totals_upsert(s, ckpt, root), jobs.TRAFFIC_SCHEMA)
+
+    real_write = upsert.write_batch
+
+    def crash_on_commit(df, batch_id, table):
+        if table.endswith("commits"):
+            raise RuntimeError("simulated crash before the commit row")
+        real_write(df, batch_id, table)
+
+    land(spark, f2, landing, 1, jobs.TRAFFIC_SCHEMA)
+    monkeypatch.setattr(upsert, "write_batch", crash_on_commit)
+    with pytest.raises(Exception):
+        run(spark, landing, lambda s: upsert.start_traffic_totals_upsert(s, ckpt, root), jobs.TRAFFIC_SCHEMA)
+    assert {r.subscriber: tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()} == {"s1": (1, 1, 1, 1)}
+
+    monkeypatch.setattr(upsert, "write_batch", real_write)
+    run(spark, landing, lambda s: upsert.start_traffic_totals_upsert(s, ckpt, root), jobs.TRAFFIC_SCHEMA)
+    expected = {"s1": (6, 6, 6, 6), "s2": (1, 1, 1, 1)}
+    assert {r.subscriber: tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()} == expected
