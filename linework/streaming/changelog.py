@@ -8,19 +8,26 @@ version), it rewrites the same partition, so the table never holds a batch
 twice. :func:`read_current` gives the current value of every key: the row
 from the latest batch that touched it.
 
-:func:`compact` folds the changelog into a single snapshot batch when the
-number of batch partitions grows; readers see the same current view before
-and after.
+Without care, reading the current view costs more with every batch, because
+a key's history keeps growing. :func:`compact` therefore writes the current
+view as of batch ``M`` into ``<table>/_snapshots/upto=M`` (a folder Spark's
+listing of the table skips), and readers combine the newest snapshot with
+the batches after it only; older batch partitions are pruned by a partition
+filter and never read. Compaction runs inside the stream every
+``compact_every`` batches when the writer is asked to.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_COLUMN = "upto"
 
 
 def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
@@ -34,37 +41,83 @@ def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     )
 
 
-def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each micro-batch's changed rows to ``table``."""
+def changelog_writer(table: str, keys: Sequence[str] = (), compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch's changed rows to ``table``.
+
+    With ``compact_every``, every that many batches the current view is also
+    written as a snapshot (see :func:`compact`), keyed by ``keys``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, table)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(batch.sparkSession, table, keys, upto=batch_id)
 
     return write
 
 
-def read_changes(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of a changelog table, with their ``batch_id``."""
-    return spark.read.parquet(table)
+def _snapshots(table: str) -> str:
+    return os.path.join(table, "_snapshots")
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    try:
+        snapshots = spark.read.parquet(_snapshots(table))
+    except AnalysisException:
+        return None
+    return snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+
+
+def read_changes(spark: SparkSession, table: str, after: int | None = None) -> DataFrame:
+    """Rows of a changelog table with their ``batch_id``, optionally only batches after ``after``."""
+    changes = spark.read.parquet(table)
+    return changes if after is None else changes.filter(F.col(BATCH_COLUMN) > after)
 
 
 def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """Current value per key: the row written by the latest batch for that key.
 
-    With no ``keys`` the table holds one logical row (a global aggregate).
+    Starts from the newest snapshot, if any, and reads only the batches
+    written after it. With no ``keys`` the table holds one logical row (a
+    global aggregate).
     """
-    changes = read_changes(spark, table)
+    upto = _latest_snapshot(spark, table)
+    changes = read_changes(spark, table, after=upto)
+    if upto is not None:
+        snapshot = spark.read.parquet(_snapshots(table)).filter(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN)
+        changes = snapshot.unionByName(changes)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
     grouped = changes.groupBy(*keys).agg(latest) if keys else changes.agg(latest)
     return grouped.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
-def compact(spark: SparkSession, table: str, keys: Sequence[str], snapshot: str) -> None:
-    """Write the current view of ``table`` to ``snapshot`` as one batch.
+def compact(spark: SparkSession, table: str, keys: Sequence[str], upto: int | None = None) -> int:
+    """Write the current view as of batch ``upto`` (default: the newest) as a snapshot; returns ``upto``.
 
-    The snapshot carries the highest batch id seen, so further changes
-    appended to it with later batch ids still win.
+    The snapshot rows keep the batch id that last changed each key, so
+    readers combine them with later batches exactly as with the changes
+    they replace. Rewriting a snapshot for the same ``upto`` gives the same
+    rows, so a replayed batch may compact again safely.
     """
-    last = read_changes(spark, table).agg(F.max(BATCH_COLUMN)).first()[0]
-    write_batch(read_current(spark, table, keys), int(last), snapshot)
+    if upto is None:
+        upto = read_changes(spark, table).agg(F.max(BATCH_COLUMN)).first()[0]
+    previous = _latest_snapshot(spark, table)
+    changes = read_changes(spark, table, after=previous).filter(F.col(BATCH_COLUMN) <= upto)
+    if previous is not None and previous < upto:
+        base = spark.read.parquet(_snapshots(table)).filter(F.col(SNAPSHOT_COLUMN) == previous).drop(SNAPSHOT_COLUMN)
+        changes = base.unionByName(changes)
+    elif previous is not None:
+        changes = read_changes(spark, table).filter(F.col(BATCH_COLUMN) <= upto)
+    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
+    latest = F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_latest")
+    grouped = changes.groupBy(*keys).agg(latest) if keys else changes.agg(latest)
+    current = grouped.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in [*values, BATCH_COLUMN]])
+    (
+        current.withColumn(SNAPSHOT_COLUMN, F.lit(upto).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SNAPSHOT_COLUMN)
+        .parquet(_snapshots(table))
+    )
+    return upto

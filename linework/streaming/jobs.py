@@ -57,11 +57,17 @@ def trigger_options(trigger: dict | None) -> dict:
     return trigger or {"availableNow": True}
 
 
-def _start_changelog(aggregated: DataFrame, checkpoint: str, table: str, trigger: dict | None, name: str) -> StreamingQuery:
+# Batches between snapshots of a changelog table (see linework.streaming.changelog).
+COMPACT_EVERY = 50
+
+
+def _start_changelog(
+    aggregated: DataFrame, checkpoint: str, table: str, trigger: dict | None, name: str, keys: Sequence[str]
+) -> StreamingQuery:
     return (
         aggregated.writeStream.queryName(name)
         .outputMode("update")
-        .foreachBatch(changelog_writer(table))
+        .foreachBatch(changelog_writer(table, keys, COMPACT_EVERY))
         .option("checkpointLocation", os.path.join(checkpoint, "changelog"))
         .trigger(**trigger_options(trigger))
         .start()
@@ -91,7 +97,7 @@ def await_all(handles: Sequence[StreamingQuery]) -> None:
 
 def start_word_count(stream: DataFrame, checkpoint: str, table: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Keep white-space token counts current in changelog ``table``."""
-    return [_start_changelog(tokens.word_count(stream), checkpoint, table, trigger, "word_count")]
+    return [_start_changelog(tokens.word_count(stream), checkpoint, table, trigger, "word_count", ["token"])]
 
 
 def current_word_count(spark: SparkSession, table: str) -> DataFrame:
@@ -102,7 +108,7 @@ def current_word_count(spark: SparkSession, table: str) -> DataFrame:
 def start_needle_line_count(stream: DataFrame, checkpoint: str, table: str, needle: str = "hello", trigger: dict | None = None) -> list[StreamingQuery]:
     """Keep the number of lines containing ``needle`` current in changelog ``table``."""
     counted = stream.agg(F.count_if(F.col("line").contains(needle)).cast("bigint").alias("lines"))
-    return [_start_changelog(counted, checkpoint, table, trigger, "needle_line_count")]
+    return [_start_changelog(counted, checkpoint, table, trigger, "needle_line_count", [])]
 
 
 def current_needle_line_count(spark: SparkSession, table: str) -> DataFrame:
@@ -123,7 +129,7 @@ def start_token_count_two_sources(
 ) -> list[StreamingQuery]:
     """Token weights summed over two streams, each parsed in its own format."""
     weighted = tokens.union_weighted([tokens.key_value_tokens(kv_stream), tokens.comma_tokens(csv_stream)])
-    return [_start_changelog(tokens.sum_weights(weighted), checkpoint, table, trigger, "token_count_two_sources")]
+    return [_start_changelog(tokens.sum_weights(weighted), checkpoint, table, trigger, "token_count_two_sources", ["token"])]
 
 
 def current_token_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -163,7 +169,7 @@ def start_traffic_totals(stream: DataFrame, checkpoint: str, table: str, quarant
     parsed = parse_traffic(stream)
     totals = aggregates.traffic_totals(parsed.filter(F.col("reason").isNull()))
     return [
-        _start_changelog(totals, checkpoint, table, trigger, "traffic_totals"),
+        _start_changelog(totals, checkpoint, table, trigger, "traffic_totals", ["subscriber"]),
         _start_quarantine(parsed, checkpoint, quarantine, trigger, "traffic_totals"),
     ]
 
@@ -178,7 +184,7 @@ def start_trade_totals(stream: DataFrame, checkpoint: str, table: str, quarantin
     parsed = records.parse_lines(stream, records.TRADES)
     totals = aggregates.trade_totals(parsed.filter(F.col("reason").isNull()))
     return [
-        _start_changelog(totals, checkpoint, table, trigger, "trade_totals"),
+        _start_changelog(totals, checkpoint, table, trigger, "trade_totals", ["id"]),
         _start_quarantine(parsed, checkpoint, quarantine, trigger, "trade_totals"),
     ]
 
@@ -199,7 +205,7 @@ def start_group_min_second(stream: DataFrame, checkpoint: str, table: str, quara
     parsed = records.parse_lines(stream, records.PAIRS)
     minima = aggregates.group_min(parsed.filter(F.col("reason").isNull()), "first", "second")
     return [
-        _start_changelog(minima, checkpoint, table, trigger, "group_min_second"),
+        _start_changelog(minima, checkpoint, table, trigger, "group_min_second", ["first"]),
         _start_quarantine(parsed, checkpoint, quarantine, trigger, "group_min_second"),
     ]
 
@@ -214,7 +220,7 @@ def start_two_file_join(stream: DataFrame, checkpoint: str, table: str, quaranti
     parsed = records.parse_lines(joins.tag_lines(stream), records.JOIN_INPUT, keep=("tag", "file_name", "line_no"))
     cogrouped = joins.cogroup_payloads(parsed.filter(F.col("reason").isNull()))
     return [
-        _start_changelog(cogrouped, checkpoint, table, trigger, "two_file_join"),
+        _start_changelog(cogrouped, checkpoint, table, trigger, "two_file_join", ["id"]),
         _start_quarantine(parsed, checkpoint, quarantine, trigger, "two_file_join"),
     ]
 

@@ -60,7 +60,7 @@ def test_needle_count_and_unpivot_stream(spark, workdir):
 
 
 def test_changelog_replay_rewrites_the_same_batch(spark, workdir):
-    from linework.streaming.changelog import compact, read_current, write_batch
+    from linework.streaming.changelog import read_current, write_batch
 
     table = os.path.join(workdir, "t")
     write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "token string, n bigint"), 0, table)
@@ -69,10 +69,34 @@ def test_changelog_replay_rewrites_the_same_batch(spark, workdir):
     assert read_changes(spark, table).count() == 3
     assert sorted(tuple(r) for r in read_current(spark, table, ["token"]).collect()) == [("a", 5), ("b", 2)]
 
-    snapshot = os.path.join(workdir, "snapshot")
-    compact(spark, table, ["token"], snapshot)
-    write_batch(spark.createDataFrame([("b", 7)], "token string, n bigint"), 2, snapshot)
-    assert sorted(tuple(r) for r in read_current(spark, snapshot, ["token"]).collect()) == [("a", 5), ("b", 7)]
+
+def test_snapshots_keep_the_current_view_and_bound_what_is_read(spark, workdir):
+    from linework.streaming.changelog import changelog_writer, compact, read_current
+
+    table = os.path.join(workdir, "t")
+    write = changelog_writer(table, ["token"], compact_every=2)
+    history = [[("a", 1), ("b", 2)], [("a", 5)], [("c", 1)], [("b", 9)], [("a", 6)]]
+    expected = {}
+    for batch_id, rows in enumerate(history):
+        write(spark.createDataFrame(rows, "token string, n bigint"), batch_id)
+        expected.update(dict(rows))
+        assert {r.token: r.n for r in read_current(spark, table, ["token"]).collect()} == expected
+    # Snapshots were taken after batches 2 and 4; a replay of batch 4 rewrites the same snapshot.
+    snapshots = spark.read.parquet(os.path.join(table, "_snapshots"))
+    assert sorted({r.upto for r in snapshots.collect()}) == [2, 4]
+    assert compact(spark, table, ["token"], upto=4) == 4
+    assert {r.token: r.n for r in read_current(spark, table, ["token"]).collect()} == expected
+    assert read_changes(spark, table).count() == 6
+
+
+def test_global_changelog_with_snapshots(spark, workdir):
+    from linework.streaming.changelog import changelog_writer, read_current
+
+    table = os.path.join(workdir, "g")
+    write = changelog_writer(table, [], compact_every=1)
+    for batch_id, lines in enumerate([3, 5, 8]):
+        write(spark.createDataFrame([(lines,)], "lines bigint"), batch_id)
+    assert read_current(spark, table, []).first().lines == 8
 
 
 def traffic_rows(file_name, lines, day):
