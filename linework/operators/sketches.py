@@ -32,7 +32,8 @@ SUMMARY_SCHEMA = pa.schema([("token", pa.string()), ("n", pa.int64())])
 
 def approx_distinct(df: DataFrame, column: str, alias: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """One row: estimated number of distinct values of ``column``."""
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).alias(alias))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
+    return df.agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(alias))
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -50,7 +51,7 @@ def approx_distinct_by(df: DataFrame, group: str, column: str, alias: str, lg_k:
     per_group = df.groupBy(group).agg(F.hll_sketch_agg(F.col(column), lg_k).alias("_sketch"))
     overall = per_group.agg(F.hll_union_agg("_sketch").alias("_sketch")).select(F.lit(None).cast(df.schema[group].dataType).alias(group), "_sketch")
     both = per_group.unionByName(overall)
-    return both.select(group, F.hll_sketch_estimate("_sketch").cast("bigint").alias(alias))
+    return both.select(group, F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("bigint").alias(alias))
 
 
 def _misra_gries(k: int):

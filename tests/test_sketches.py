@@ -67,3 +67,10 @@ def test_heavy_hitters_with_empty_partitions(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",)], "token string").repartition(20)
     got = {r.token: r.n for r in sketches.heavy_hitters(df, k=10, report_share=0.5).collect()}
     assert got == {"a": 2}
+
+
+def test_distinct_estimates_of_empty_input_are_zero(spark):
+    empty = spark.createDataFrame([], "day date, token string")
+    assert sketches.approx_distinct(empty, "token", "n").first().n == 0
+    rows = sketches.approx_distinct_by(empty, "day", "token", "n").collect()
+    assert [(r.day, r.n) for r in rows] == [(None, 0)]
