@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from linework.plans import cli, id_joins, keyed_tokens, pairs, trades, traffic, words
@@ -92,3 +94,24 @@ def test_aggregations_combine_before_the_shuffle(spark, sf001):
     plan = physical(traffic.traffic_totals(spark, sf001))
     assert plan.count("HashAggregate") >= 2
     assert "partial_try_sum" in plan or "partial_" in plan
+
+
+def exchanges(df) -> list[str]:
+    return [line.strip() for line in physical(df).splitlines() if "Exchange " in line and "Broadcast" not in line]
+
+
+def test_id_join_is_one_shuffle(spark, sf001):
+    found = exchanges(id_joins.two_file_join_matched(spark, sf001))
+    assert len(found) == 1 and "hashpartitioning(id" in found[0]
+
+
+def test_users_trades_join_reuses_the_aggregate_partitioning(spark, sf001):
+    found = exchanges(trades.user_trade_totals(spark, sf001))
+    assert len(found) == 2 and all("hashpartitioning" in e for e in found)
+
+
+def test_secondary_sort_range_partitions_on_the_full_key(spark, sf001):
+    plan = physical(pairs.pairs_secondary_sort(spark, sf001))
+    ranged = re.search(r"rangepartitioning\((.*?), \d+\)", plan).group(1)
+    assert [key.split("#")[0] for key in ranged.split(", ")] == ["first", "second", "file_name", "line_no"]
+    assert "BroadcastExchange" in plan
