@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,9 +76,11 @@ def _add(left: str, right: str, name: str) -> F.Column:
 def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str) -> None:
     """Merge one batch of landed traffic lines into the table under ``root`` as version ``batch_id``.
 
-    Copies of a ``(file_name, line_no)`` are collapsed after parsing, on the
-    narrow typed rows, so the de-duplication shuffle never carries whole
-    log lines.
+    The batch is parsed once and kept (memory, then disk) while it feeds the
+    quarantine, the totals and the ledger; valid rows keep only their typed
+    columns. Copies of a ``(file_name, line_no)`` are collapsed after
+    parsing, on those narrow rows, so the de-duplication shuffle never
+    carries whole log lines.
     """
     paths = _paths(root)
     lines = lines.select("file_name", "line_no", "line", "arrived_at")
@@ -90,22 +93,29 @@ def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str)
         new_files = lines.select("file_name").distinct().join(earlier, "file_name", "left_anti")
         lines = lines.join(new_files, "file_name", "left_semi")
     parsed = parse_traffic(lines)
-    once = ["file_name", "line_no"]
-    write_batch(records.quarantined(parsed).dropDuplicates(once), batch_id, paths["quarantine"])
-    valid = parsed.filter(F.col("reason").isNull()).select(*once, "subscriber", *MEASURES).dropDuplicates(once)
-    batch_totals = aggregates.traffic_totals(valid)
-
-    previous = last_version(spark, root, before=batch_id)
-    if previous is None:
-        merged = batch_totals
-    else:
-        old = spark.read.parquet(paths["totals"]).filter(F.col(BATCH_COLUMN) == previous).select("subscriber", *MEASURES)
-        new = batch_totals.select("subscriber", *[F.col(m).alias(f"_new_{m}") for m in MEASURES])
-        joined = old.join(new, "subscriber", "full")
-        merged = joined.select("subscriber", *[_add(m, f"_new_{m}", m) for m in MEASURES])
-    write_batch(merged, batch_id, paths["totals"])
-    write_batch(lines.select("file_name").distinct(), batch_id, paths["applied_files"])
-    write_batch(spark.range(1).select(F.lit(True).alias("committed")), batch_id, paths["commits"])
+    kept = parsed.select(
+        "file_name", "line_no", "subscriber", *MEASURES, "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        once = ["file_name", "line_no"]
+        write_batch(records.quarantined(kept).dropDuplicates(once), batch_id, paths["quarantine"])
+        valid = kept.filter(F.col("reason").isNull()).select(*once, "subscriber", *MEASURES).dropDuplicates(once)
+        batch_totals = aggregates.traffic_totals(valid)
+
+        previous = last_version(spark, root, before=batch_id)
+        if previous is None:
+            merged = batch_totals
+        else:
+            old = spark.read.parquet(paths["totals"]).filter(F.col(BATCH_COLUMN) == previous).select("subscriber", *MEASURES)
+            new = batch_totals.select("subscriber", *[F.col(m).alias(f"_new_{m}") for m in MEASURES])
+            joined = old.join(new, "subscriber", "full")
+            merged = joined.select("subscriber", *[_add(m, f"_new_{m}", m) for m in MEASURES])
+        write_batch(merged, batch_id, paths["totals"])
+        write_batch(kept.select("file_name").distinct(), batch_id, paths["applied_files"])
+        write_batch(spark.range(1).select(F.lit(True).alias("committed")), batch_id, paths["commits"])
+    finally:
+        kept.unpersist()
 
 
 def merge_landed(spark: SparkSession, lines: DataFrame, root: str) -> int:
