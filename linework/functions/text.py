@@ -62,9 +62,13 @@ def split_tokens(line: Column | str, delimiters: str = WHITESPACE) -> Column:
     """
     line = F.col(line) if isinstance(line, str) else line
     stripped = F.rtrim(line, F.lit(delimiters))
+    # Only a line that starts with a delimiter can consist of delimiters alone;
+    # testing its first character first keeps the trim to one pass for all
+    # other lines.
+    starts_with_delimiter = F.substring(line, 1, 1).isin(list(delimiters))
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
-        .when(stripped == F.lit(""), F.array().cast("array<string>"))
+        .when(starts_with_delimiter & (stripped == F.lit("")), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, _single_char_pattern(delimiters), -1))
     )
 
