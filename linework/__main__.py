@@ -84,5 +84,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
     return 0
 
 
-if __name__ == "__main__":
+def main() -> None:
     sys.exit(run(sys.argv[1:]))
+
+
+if __name__ == "__main__":
+    main()
