@@ -60,11 +60,13 @@ def _snapshots(table: str) -> str:
     return os.path.join(table, "_snapshots")
 
 
-def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+def _latest_snapshot(spark: SparkSession, table: str, as_of: int | None = None) -> int | None:
     try:
         snapshots = spark.read.parquet(_snapshots(table))
     except AnalysisException:
         return None
+    if as_of is not None:
+        snapshots = snapshots.filter(F.col(SNAPSHOT_COLUMN) <= as_of)
     return snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
 
 
@@ -74,22 +76,32 @@ def read_changes(spark: SparkSession, table: str, after: int | None = None) -> D
     return changes if after is None else changes.filter(F.col(BATCH_COLUMN) > after)
 
 
-def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Current value per key: the row written by the latest batch for that key.
-
-    Starts from the newest snapshot, if any, and reads only the batches
-    written after it. With no ``keys`` the table holds one logical row (a
-    global aggregate).
-    """
-    upto = _latest_snapshot(spark, table)
+def _latest_rows(spark: SparkSession, table: str, keys: Sequence[str], as_of: int | None) -> tuple[DataFrame, list[str]]:
+    """Latest row per key (with the ``batch_id`` that wrote it) as of batch ``as_of``, and the value columns."""
+    upto = _latest_snapshot(spark, table, as_of)
     changes = read_changes(spark, table, after=upto)
+    if as_of is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) <= as_of)
     if upto is not None:
         snapshot = spark.read.parquet(_snapshots(table)).filter(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN)
         changes = snapshot.unionByName(changes)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
+    latest = F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_latest")
     grouped = changes.groupBy(*keys).agg(latest) if keys else changes.agg(latest)
-    return grouped.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
+    rows = grouped.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [*values, BATCH_COLUMN]])
+    return rows, values
+
+
+def read_current(spark: SparkSession, table: str, keys: Sequence[str], as_of: int | None = None) -> DataFrame:
+    """Current value per key: the row written by the latest batch for that key.
+
+    Starts from the newest snapshot, if any, and reads only the batches
+    written after it. With ``as_of`` the view is the one right after that
+    batch: later batches and snapshots are ignored. With no ``keys`` the
+    table holds one logical row (a global aggregate).
+    """
+    rows, values = _latest_rows(spark, table, keys, as_of)
+    return rows.select(*keys, *values)
 
 
 def compact(spark: SparkSession, table: str, keys: Sequence[str], upto: int | None = None) -> int:
@@ -97,24 +109,15 @@ def compact(spark: SparkSession, table: str, keys: Sequence[str], upto: int | No
 
     The snapshot rows keep the batch id that last changed each key, so
     readers combine them with later batches exactly as with the changes
-    they replace. Rewriting a snapshot for the same ``upto`` gives the same
-    rows, so a replayed batch may compact again safely.
+    they replace. The view is built from the newest snapshot at or before
+    ``upto`` plus the batches after it, and rewriting the snapshot for the
+    same ``upto`` gives the same rows, so a replayed batch may compact again.
     """
     if upto is None:
         upto = read_changes(spark, table).agg(F.max(BATCH_COLUMN)).first()[0]
-    previous = _latest_snapshot(spark, table)
-    changes = read_changes(spark, table, after=previous).filter(F.col(BATCH_COLUMN) <= upto)
-    if previous is not None and previous < upto:
-        base = spark.read.parquet(_snapshots(table)).filter(F.col(SNAPSHOT_COLUMN) == previous).drop(SNAPSHOT_COLUMN)
-        changes = base.unionByName(changes)
-    elif previous is not None:
-        changes = read_changes(spark, table).filter(F.col(BATCH_COLUMN) <= upto)
-    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
-    latest = F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_latest")
-    grouped = changes.groupBy(*keys).agg(latest) if keys else changes.agg(latest)
-    current = grouped.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in [*values, BATCH_COLUMN]])
+    rows, _ = _latest_rows(spark, table, keys, upto)
     (
-        current.withColumn(SNAPSHOT_COLUMN, F.lit(upto).cast("bigint"))
+        rows.withColumn(SNAPSHOT_COLUMN, F.lit(upto).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SNAPSHOT_COLUMN)

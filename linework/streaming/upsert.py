@@ -6,14 +6,19 @@ Each micro-batch of landed lines is merged into the totals table:
    *applied files* ledger), and copies of the same ``(file_name, line_no)``
    inside the batch collapse to one, so a re-delivered file adds nothing;
 2. the remaining lines are validated; invalid ones go to the quarantine;
-3. the batch's per-subscriber sums are added to the previous totals with a
-   full outer join, and the result is written as the next version;
+3. the batch's per-subscriber sums are added to the previous totals of the
+   subscribers it touches, and only those subscribers' new totals are
+   written, as the batch's partition of a changelog table
+   (:mod:`linework.streaming.changelog`); every ``COMPACT_EVERY`` versions a
+   snapshot of the whole table is written so that reading it stays bounded;
 4. the batch's file names go to the ledger, and a commit row marks the
    version complete.
 
-Every write replaces only the partition of its own batch id, and a batch
-reads only versions older than itself, so replaying a batch after a crash
-rewrites exactly the same data: the table is safe to rerun and restart.
+A batch therefore writes in proportion to what it touches, not to the size
+of the table. Every write replaces only the partition of its own batch id,
+and a batch reads only versions older than itself, so replaying a batch after
+a crash rewrites exactly the same data: the table is safe to rerun and
+restart.
 Files are assumed to land whole (all lines of a delivery in the same batch),
 which holds when they are picked up by the streaming file source.
 """
@@ -30,10 +35,12 @@ from pyspark.sql.utils import AnalysisException
 
 from linework.operators import aggregates, records
 from linework.plans.traffic import parse_traffic
-from linework.streaming.changelog import BATCH_COLUMN, write_batch
+from linework.streaming.changelog import BATCH_COLUMN, compact, read_current, write_batch
 from linework.streaming.jobs import trigger_options
 
 MEASURES = aggregates.TRAFFIC_MEASURES
+# Versions between snapshots of the totals changelog.
+COMPACT_EVERY = 24
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -63,8 +70,7 @@ def current_totals(spark: SparkSession, root: str) -> DataFrame:
     schema = "subscriber string, up_packets bigint, down_packets bigint, up_payload bigint, down_payload bigint"
     if version is None:
         return spark.createDataFrame([], schema)
-    totals = spark.read.parquet(_paths(root)["totals"])
-    return totals.filter(F.col(BATCH_COLUMN) == version).select("subscriber", *MEASURES)
+    return read_current(spark, _paths(root)["totals"], ["subscriber"], as_of=version).select("subscriber", *MEASURES)
 
 
 def _add(left: str, right: str, name: str) -> F.Column:
@@ -107,11 +113,16 @@ def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str)
         if previous is None:
             merged = batch_totals
         else:
-            old = spark.read.parquet(paths["totals"]).filter(F.col(BATCH_COLUMN) == previous).select("subscriber", *MEASURES)
+            # Previous totals of the touched subscribers only: the semi join is
+            # pushed below the per-key aggregate of the changelog.
+            before = read_current(spark, paths["totals"], ["subscriber"], as_of=previous)
+            touched = before.join(batch_totals.select("subscriber"), "subscriber", "left_semi")
             new = batch_totals.select("subscriber", *[F.col(m).alias(f"_new_{m}") for m in MEASURES])
-            joined = old.join(new, "subscriber", "full")
+            joined = new.join(touched, "subscriber", "left")
             merged = joined.select("subscriber", *[_add(m, f"_new_{m}", m) for m in MEASURES])
         write_batch(merged, batch_id, paths["totals"])
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact(spark, paths["totals"], ["subscriber"], upto=batch_id)
         write_batch(kept.select("file_name").distinct(), batch_id, paths["applied_files"])
         write_batch(spark.range(1).select(F.lit(True).alias("committed")), batch_id, paths["commits"])
     finally:

@@ -202,3 +202,25 @@ def test_upsert_recovers_from_a_crash_before_the_commit_row(spark, workdir, monk
     run(spark, landing, lambda s: upsert.start_traffic_totals_upsert(s, ckpt, root), jobs.TRAFFIC_SCHEMA)
     expected = {"s1": (6, 6, 6, 6), "s2": (1, 1, 1, 1)}
     assert {r.subscriber: tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()} == expected
+
+
+def test_upsert_writes_only_touched_subscribers_and_snapshots(spark, workdir, monkeypatch):
+    monkeypatch.setattr(upsert, "COMPACT_EVERY", 2)
+    root = os.path.join(workdir, "table")
+    files = [
+        traffic_rows(f"kpi/f{i}.log", [log_line(f"s{i % 3}", 1, 2, 3, 4), log_line("hot", i, i, i, i)], 1 + i % 5)
+        for i in range(6)
+    ]
+    expected = {}
+    for version, rows in enumerate(files):
+        assert upsert.merge_landed(spark, spark.createDataFrame(rows, jobs.TRAFFIC_SCHEMA), root) == version
+        i = version
+        for sub, add in ((f"s{i % 3}", (1, 2, 3, 4)), ("hot", (i, i, i, i))):
+            expected[sub] = tuple(a + b for a, b in zip(expected.get(sub, (0, 0, 0, 0)), add))
+        assert {r.subscriber: tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()} == expected
+    totals = os.path.join(root, "totals")
+    assert spark.read.parquet(totals).filter("batch_id = 5").count() == 2
+    assert sorted({r.upto for r in spark.read.parquet(os.path.join(totals, "_snapshots")).collect()}) == [2, 4]
+    # Replaying the last version by hand leaves the table unchanged.
+    upsert.apply_batch(spark, spark.createDataFrame(files[5], jobs.TRAFFIC_SCHEMA), 5, root)
+    assert {r.subscriber: tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()} == expected
