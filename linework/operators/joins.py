@@ -36,8 +36,19 @@ def tag_by_path(path: str | Column, tags: Sequence[str] = TAGS) -> Column:
 
 
 def tag_lines(lines: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
-    """Label every row by the kind of file it came from: ``tag, file_name, line_no, line``."""
-    return lines.select(tag_by_path("file_name", tags).alias("tag"), "file_name", "line_no", "line")
+    """Label every row by the kind of file it came from: ``tag, file_name, line_no, line``.
+
+    The check for untagged paths also sits in a filter, so it fires even
+    when a caller later drops the ``tag`` column and column pruning removes
+    the expression that computes it.
+    """
+    path = F.col("file_name")
+    tagged = F.lit(False)
+    for tag in tags:
+        tagged = tagged | path.contains(tag)
+    failure = F.raise_error(F.concat(F.lit("input path matches no tag: "), path)).cast("boolean")
+    checked = lines.filter(F.when(tagged, F.lit(True)).otherwise(failure))
+    return checked.select(tag_by_path("file_name", tags).alias("tag"), "file_name", "line_no", "line")
 
 
 def cogroup_payloads(tagged: DataFrame, key: str = "id", payload: str = "payload") -> DataFrame:

@@ -95,3 +95,9 @@ def test_users_export_prints_null_and_keeps_every_row(spark, workdir):
     out = os.path.join(workdir, "users")
     export_users(users, out)
     assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(["1\tAllen", "5\tnull", "null\tx", "1\tAllen\tB"])
+
+
+def test_untagged_path_fails_even_when_the_tag_is_not_selected(spark):
+    lines = join_lines(spark, FILE1, FILE2, extra=[("in/other.txt", 0, "1\tx")])
+    with pytest.raises(Exception, match="in/other.txt"):
+        joins.tag_lines(lines).select("line_no").count()
