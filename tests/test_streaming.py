@@ -224,3 +224,35 @@ def test_upsert_writes_only_touched_subscribers_and_snapshots(spark, workdir, mo
     # Replaying the last version by hand leaves the table unchanged.
     upsert.apply_batch(spark, spark.createDataFrame(files[5], jobs.TRAFFIC_SCHEMA), 5, root)
     assert {r.subscriber: tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()} == expected
+
+
+def test_stream_join_waits_for_a_late_partner(spark, workdir):
+    landing, ckpt, table, bad = (os.path.join(workdir, p) for p in ("landing", "ckpt", "cogroup", "bad"))
+    # Made-up names and values.
+    land(spark, [("in/file1-a.txt", 0, "7\tIlse"), ("in/file2-a.txt", 0, "8\t80"), ("in/file2-a.txt", 1, "x\t1")], landing, 0)
+    run(spark, landing, lambda s: jobs.start_two_file_join(s, ckpt, table, bad))
+    assert jobs.current_two_file_join_matched(spark, table).count() == 0
+    land(spark, [("in/file2-b.txt", 0, "007\t70"), ("in/file1-b.txt", 0, "+8\tEmil")], landing, 1)
+    run(spark, landing, lambda s: jobs.start_two_file_join(s, ckpt, table, bad))
+    got = sorted(tuple(r) for r in jobs.current_two_file_join_matched(spark, table).collect())
+    assert got == [(7, "Ilse", "70"), (8, "Emil", "80")]
+    assert [r.reason for r in spark.read.parquet(bad).collect()] == ["bad_id"]
+
+
+def test_stream_minima_and_two_source_weights(spark, workdir):
+    landing, ckpt, table, bad = (os.path.join(workdir, p) for p in ("landing", "ckpt", "minima", "bad"))
+    land(spark, [("p.txt", 0, "1\t5"), ("p.txt", 1, "2\t9"), ("p.txt", 2, "1\tx")], landing, 0)
+    run(spark, landing, lambda s: jobs.start_group_min_second(s, ckpt, table, bad))
+    land(spark, [("p.txt", 3, "1\t-4"), ("p.txt", 4, "2\t+10"), ("p.txt", 5, "1\t5")], landing, 1)
+    run(spark, landing, lambda s: jobs.start_group_min_second(s, ckpt, table, bad))
+    assert sorted(tuple(r) for r in jobs.current_group_min_second(spark, table).collect()) == [(1, -4), (2, 9)]
+
+    kv, csv = os.path.join(workdir, "kv"), os.path.join(workdir, "csv")
+    ckpt2, counts = os.path.join(workdir, "ckpt2"), os.path.join(workdir, "counts")
+    for phase, (kv_rows, csv_rows) in enumerate([([("k", 0, "a\tb")], [("c", 0, "a,,b,")]), ([("k", 1, "solo")], [("c", 1, "")])]):
+        land(spark, kv_rows, kv, phase)
+        land(spark, csv_rows, csv, phase)
+        streams = (jobs.line_stream(spark, os.path.join(kv, "*")), jobs.line_stream(spark, os.path.join(csv, "*")))
+        jobs.await_all(jobs.start_token_count_two_sources(*streams, ckpt2, counts))
+    got = {r.token: r.n for r in jobs.current_token_counts(spark, counts).collect()}
+    assert got == {"a": 2, "b": 2, "": 3, "solo": 1}
