@@ -115,3 +115,16 @@ def test_secondary_sort_range_partitions_on_the_full_key(spark, sf001):
     ranged = re.search(r"rangepartitioning\((.*?), \d+\)", plan).group(1)
     assert [key.split("#")[0] for key in ranged.split(", ")] == ["first", "second", "file_name", "line_no"]
     assert "BroadcastExchange" in plan
+
+
+def test_needle_metric_equals_needle_line_count(spark, sf001, workdir):
+    from pyspark.sql import Observation
+
+    observation = Observation("needle")
+    out = f"{workdir}/wc"
+    words.word_count_needle(spark, sf001, output=out, observation=observation)
+    assert observation.get["needle_lines"] == words.needle_line_count(spark, sf001).first().lines
+    lines = [r.value for r in spark.read.text(out).collect()]
+    tokens = [line.rsplit("\t", 1)[0] for line in lines]
+    assert tokens == sorted(tokens, key=lambda t: t.encode("utf-8"))
+    assert len(lines) == words.word_count(spark, sf001).count()
