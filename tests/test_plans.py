@@ -128,3 +128,17 @@ def test_needle_metric_equals_needle_line_count(spark, sf001, workdir):
     tokens = [line.rsplit("\t", 1)[0] for line in lines]
     assert tokens == sorted(tokens, key=lambda t: t.encode("utf-8"))
     assert len(lines) == words.word_count(spark, sf001).count()
+
+
+def test_traffic_outputs_are_ordered_routed_and_quarantined(spark, sf001, workdir):
+    out, bad, routed = f"{workdir}/totals", f"{workdir}/bad", f"{workdir}/routed"
+    totals = traffic.traffic_totals(spark, sf001, output=out, quarantine=bad)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    subscribers = [line.split("\t")[0] for line in lines]
+    assert subscribers == sorted(subscribers, key=lambda s: s.encode("utf-8")) and len(lines) == totals.count()
+    assert spark.read.parquet(bad).count() == traffic.traffic_invalid_lines(spark, sf001).count()
+    traffic.traffic_totals_routed(spark, sf001, output=routed)
+    for bucket in (0, 1):
+        rows = [r.value.split("\t")[0] for r in spark.read.text(f"{routed}/bucket={bucket}").collect()]
+        assert rows == sorted(rows, key=lambda s: s.encode("utf-8"))
+        assert all((len(s) == 11) == (bucket == 0) for s in rows)
