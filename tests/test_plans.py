@@ -142,3 +142,32 @@ def test_traffic_outputs_are_ordered_routed_and_quarantined(spark, sf001, workdi
         rows = [r.value.split("\t")[0] for r in spark.read.text(f"{routed}/bucket={bucket}").collect()]
         assert rows == sorted(rows, key=lambda s: s.encode("utf-8"))
         assert all((len(s) == 11) == (bucket == 0) for s in rows)
+
+
+WRITERS = [
+    (pairs.sort_pairs_distinct, lambda v: tuple(int(x) for x in v.split("\t")), False),
+    (pairs.sort_triples_distinct_desc, lambda v: tuple(int(x) for x in v.split("\t")), True),
+    (pairs.group_min_second, lambda v: int(v.split("\t")[0]), False),
+    (pairs.group_min_first, lambda v: int(v.split("\t")[1]), False),
+    (keyed_tokens.token_count_two_sources, lambda v: v.rsplit("\t", 1)[0].encode("utf-8"), False),
+    (keyed_tokens.fourth_field_token_count, lambda v: v.rsplit("\t", 1)[0].encode("utf-8"), False),
+    (keyed_tokens.fourth_field_initial_count, lambda v: v.rsplit("\t", 1)[0].encode("utf-8"), False),
+    (words.word_count_tab, lambda v: v.rsplit("\t", 1)[0].encode("utf-8"), False),
+]
+
+
+@pytest.mark.parametrize("job,key,descending", WRITERS, ids=[w[0].__name__ for w in WRITERS])
+def test_text_outputs_hold_every_row_in_order(spark, sf001, workdir, job, key, descending):
+    out = f"{workdir}/out"
+    rows = job(spark, sf001, output=out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert len(lines) == rows.count()
+    keys = [key(v) for v in lines]
+    assert keys == sorted(keys, reverse=descending)
+
+
+def test_unpivot_output_keeps_two_rows_per_line(spark, sf001, workdir):
+    out = f"{workdir}/out"
+    keyed_tokens.key_value_unpivot(spark, sf001, output=out)
+    lines = spark.read.text(out).count()
+    assert lines == 2 * spark.read.parquet(f"{sf001}/kv_lines.parquet").count()
