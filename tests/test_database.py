@@ -22,6 +22,7 @@ def test_partitioned_read_asks_for_id_ranges(spark, monkeypatch):
         return spark.createDataFrame([(3, "a", "x"), (None, "b", "y"), (90, None, "z")], "id int, name string, extra string")
 
     monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    # Made-up connection details; nothing is contacted.
     df = database.read_users_jdbc(spark, "jdbc:example://db/app", {"user": "reader"}, num_partitions=4)
     assert df.columns == ["id", "name"] and df.count() == 3
     bounds, read = calls
