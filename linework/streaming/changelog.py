@@ -92,14 +92,22 @@ def _latest_rows(spark: SparkSession, table: str, keys: Sequence[str], as_of: in
     return rows, values
 
 
-def read_current(spark: SparkSession, table: str, keys: Sequence[str], as_of: int | None = None) -> DataFrame:
+def read_current(
+    spark: SparkSession, table: str, keys: Sequence[str], as_of: int | None = None, schema: str | None = None
+) -> DataFrame:
     """Current value per key: the row written by the latest batch for that key.
 
     Starts from the newest snapshot, if any, and reads only the batches
     written after it. With ``as_of`` the view is the one right after that
     batch: later batches and snapshots are ignored. With no ``keys`` the
-    table holds one logical row (a global aggregate).
+    table holds one logical row (a global aggregate). A table that no batch
+    has written to yet reads as empty when its ``schema`` is given.
     """
+    if schema is not None:
+        try:
+            spark.read.parquet(table)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
     rows, values = _latest_rows(spark, table, keys, as_of)
     return rows.select(*keys, *values)
 

@@ -102,7 +102,7 @@ def start_word_count(stream: DataFrame, checkpoint: str, table: str, trigger: di
 
 def current_word_count(spark: SparkSession, table: str) -> DataFrame:
     """``token, n`` as of the last committed batch."""
-    return read_current(spark, table, ["token"])
+    return read_current(spark, table, ["token"], schema="token string, n bigint")
 
 
 def start_needle_line_count(stream: DataFrame, checkpoint: str, table: str, needle: str = "hello", trigger: dict | None = None) -> list[StreamingQuery]:
@@ -113,7 +113,8 @@ def start_needle_line_count(stream: DataFrame, checkpoint: str, table: str, need
 
 def current_needle_line_count(spark: SparkSession, table: str) -> DataFrame:
     """One row, ``lines``, as of the last committed batch."""
-    return read_current(spark, table, [])
+    current = read_current(spark, table, [], schema="lines bigint")
+    return current.agg(F.coalesce(F.max("lines"), F.lit(0)).cast("bigint").alias("lines"))
 
 
 # -- key/value and comma tokens ------------------------------------------------
@@ -134,7 +135,7 @@ def start_token_count_two_sources(
 
 def current_token_counts(spark: SparkSession, table: str) -> DataFrame:
     """``token, n`` as of the last committed batch."""
-    return read_current(spark, table, ["token"])
+    return read_current(spark, table, ["token"], schema="token string, n bigint")
 
 
 # -- validated records with a quarantine ---------------------------------------
@@ -176,7 +177,8 @@ def start_traffic_totals(stream: DataFrame, checkpoint: str, table: str, quarant
 
 def current_traffic_totals(spark: SparkSession, table: str) -> DataFrame:
     """``subscriber`` and the four sums as of the last committed batch."""
-    return read_current(spark, table, ["subscriber"]).select("subscriber", *aggregates.TRAFFIC_MEASURES)
+    schema = "subscriber string, " + ", ".join(f"{m} bigint" for m in aggregates.TRAFFIC_MEASURES)
+    return read_current(spark, table, ["subscriber"], schema=schema).select("subscriber", *aggregates.TRAFFIC_MEASURES)
 
 
 def start_trade_totals(stream: DataFrame, checkpoint: str, table: str, quarantine: str, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -191,7 +193,7 @@ def start_trade_totals(stream: DataFrame, checkpoint: str, table: str, quarantin
 
 def current_trade_totals(spark: SparkSession, table: str) -> DataFrame:
     """``id, total, trades`` as of the last committed batch."""
-    return read_current(spark, table, ["id"]).select("id", "total", "trades")
+    return read_current(spark, table, ["id"], schema="id string, total bigint, trades bigint").select("id", "total", "trades")
 
 
 def current_user_trade_totals(spark: SparkSession, users: DataFrame, table: str) -> DataFrame:
@@ -212,7 +214,7 @@ def start_group_min_second(stream: DataFrame, checkpoint: str, table: str, quara
 
 def current_group_min_second(spark: SparkSession, table: str) -> DataFrame:
     """``first, min_second`` as of the last committed batch."""
-    return read_current(spark, table, ["first"]).select("first", "min_second")
+    return read_current(spark, table, ["first"], schema="first bigint, min_second bigint").select("first", "min_second")
 
 
 def start_two_file_join(stream: DataFrame, checkpoint: str, table: str, quarantine: str, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -227,4 +229,5 @@ def start_two_file_join(stream: DataFrame, checkpoint: str, table: str, quaranti
 
 def current_two_file_join_matched(spark: SparkSession, table: str) -> DataFrame:
     """``id, name, value`` for every id seen on both sides so far."""
-    return joins.matched(read_current(spark, table, ["id"])).select("id", "name", "value")
+    current = read_current(spark, table, ["id"], schema="id bigint, name string, value string")
+    return joins.matched(current).select("id", "name", "value")

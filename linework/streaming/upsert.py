@@ -68,7 +68,7 @@ def current_totals(spark: SparkSession, root: str) -> DataFrame:
     """The totals table as of the newest committed version."""
     version = last_version(spark, root)
     schema = "subscriber string, up_packets bigint, down_packets bigint, up_payload bigint, down_payload bigint"
-    if version is None:
+    if version is None or _read_or_none(spark, _paths(root)["totals"]) is None:
         return spark.createDataFrame([], schema)
     return read_current(spark, _paths(root)["totals"], ["subscriber"], as_of=version).select("subscriber", *MEASURES)
 
@@ -110,7 +110,8 @@ def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str)
         batch_totals = aggregates.traffic_totals(valid)
 
         previous = last_version(spark, root, before=batch_id)
-        if previous is None:
+        if previous is None or _read_or_none(spark, paths["totals"]) is None:
+            # Nothing committed yet, or only batches without valid lines.
             merged = batch_totals
         else:
             # Previous totals of the touched subscribers only: the semi join is

@@ -256,3 +256,21 @@ def test_stream_minima_and_two_source_weights(spark, workdir):
         jobs.await_all(jobs.start_token_count_two_sources(*streams, ckpt2, counts))
     got = {r.token: r.n for r in jobs.current_token_counts(spark, counts).collect()}
     assert got == {"a": 2, "b": 2, "": 3, "solo": 1}
+
+
+def test_upsert_starting_with_a_batch_of_invalid_lines(spark, workdir):
+    root = os.path.join(workdir, "table")
+    bad = spark.createDataFrame(traffic_rows("kpi/bad.log", ["#header", ""], 1), jobs.TRAFFIC_SCHEMA)
+    good = spark.createDataFrame(traffic_rows("kpi/good.log", [log_line("s1", 1, 1, 1, 1)], 2), jobs.TRAFFIC_SCHEMA)
+    assert upsert.merge_landed(spark, bad, root) == 0
+    assert upsert.current_totals(spark, root).count() == 0
+    assert upsert.merge_landed(spark, good, root) == 1
+    assert [tuple(r) for r in upsert.current_totals(spark, root).collect()] == [("s1", 1, 1, 1, 1)]
+
+
+def test_current_views_of_tables_without_batches_are_empty(spark, workdir):
+    missing = os.path.join(workdir, "never-written")
+    assert jobs.current_word_count(spark, missing).count() == 0
+    assert jobs.current_traffic_totals(spark, missing).columns == ["subscriber", "up_packets", "down_packets", "up_payload", "down_payload"]
+    assert jobs.current_two_file_join_matched(spark, missing).count() == 0
+    assert [tuple(r) for r in jobs.current_needle_line_count(spark, missing).collect()] == [(0,)]
