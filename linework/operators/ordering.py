@@ -11,6 +11,10 @@ the full sort key, so a large group is cut across many partitions, numbered
 inside each ``(partition, group)`` piece, and shifted by the number of rows
 of the same group in earlier partitions. Those shifts come from a summary
 with one row per partition, which is the only data broadcast.
+
+Partition numbers are only meaningful while every reader of the range
+shuffle sees the same partitions, which is why the range partitioning is
+given an explicit partition count.
 """
 
 from __future__ import annotations
@@ -33,30 +37,36 @@ def secondary_sort(
     order: str,
     tiebreak: Sequence[str] = (),
     position: str = "position",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Number rows within each ``group`` by ``order`` (1-based), keeping duplicates.
 
     ``tiebreak`` columns make the order total so that equal ``order`` values
     can also be spread over partitions; rows equal in ``order`` still take
     consecutive positions. Output: ``group``, ``position``, ``order``.
+
+    The range partitioning uses an explicit number of partitions
+    (``partitions``, by default ``spark.sql.shuffle.partitions``), which
+    adaptive execution leaves as it is, so every reader of that shuffle sees
+    the same partition numbers. The per-partition summary is then two
+    linear aggregates over the shuffle output, and only the numbering itself
+    sorts.
     """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, order, *tiebreak]
-    ranged = df.select(*keys).repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
-    piece = Window.partitionBy("_part", group).orderBy(order, *tiebreak)
-    local = ranged.withColumn("_pos", F.row_number().over(piece))
+    ranged = df.select(*keys).repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
 
-    # One row per partition: its first group with that group's row count,
-    # and its last group with that group's row count.
-    summary = local.groupBy("_part").agg(
-        F.min(F.struct(F.col(group).alias("g"), (-F.col("_pos")).alias("c"))).alias("_head"),
-        F.max(F.struct(F.col(group).alias("g"), F.col("_pos").alias("c"))).alias("_tail"),
-    )
-    summary = summary.select(
-        "_part",
-        F.col("_head.g").alias("head_group"),
-        F.col("_tail.g").alias("tail_group"),
-        F.col("_tail.c").cast("bigint").alias("tail_count"),
+    # One row per partition: its first and last group, and how many rows the
+    # last group has in it.
+    bounds = ranged.groupBy("_part").agg(F.min(group).alias("head_group"), F.max(group).alias("tail_group"))
+    tails = (
+        ranged.join(F.broadcast(bounds), "_part")
+        .filter(F.col(group) == F.col("tail_group"))
+        .groupBy("_part")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("tail_count"))
     )
+    summary = bounds.join(tails, "_part")
     # Rows of a group in the run of partitions that end with it, up to here.
     same_tail = Window.partitionBy("tail_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
     summary = summary.withColumn("tail_run", F.sum("tail_count").over(same_tail))
@@ -70,6 +80,8 @@ def secondary_sort(
         .alias("carry"),
     )
 
+    piece = Window.partitionBy("_part", group).orderBy(order, *tiebreak)
+    local = ranged.withColumn("_pos", F.row_number().over(piece))
     shifted = local.join(F.broadcast(carry), "_part")
     pos = F.col("_pos") + F.when(F.col(group) == F.col("head_group"), F.col("carry")).otherwise(F.lit(0))
     return shifted.select(group, pos.cast("bigint").alias(position), order)
