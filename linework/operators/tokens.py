@@ -146,4 +146,8 @@ def semi_join_initial_count(lines: DataFrame, position: int = 3, line_col: str =
     """
     counts = _counts_with_flag(lines, position, line_col, sep).filter(F.col("token") != "")
     initials = counts.filter("at_position").select(first_char("token").alias("initial")).distinct()
-    return counts.join(F.broadcast(initials), first_char(counts["token"]) == initials["initial"], "left_semi").select("token", "n")
+    # The condition also names the count (always positive), which keeps the
+    # semi join above the aggregate: each distinct token is probed once,
+    # instead of every occurrence before the partial aggregation.
+    matches = (first_char(counts["token"]) == initials["initial"]) & (counts["n"] > 0)
+    return counts.join(F.broadcast(initials), matches, "left_semi").select("token", "n")
