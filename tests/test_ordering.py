@@ -65,3 +65,12 @@ def test_secondary_sort_keeps_duplicates(spark):
     df = spark.createDataFrame([("f", i, f, s) for i, (f, s) in enumerate(PAIRS_ADDED)], "file_name string, line_no bigint, first bigint, second bigint")
     got = sorted(tuple(r) for r in ordering.secondary_sort(df, "first", "second", ("file_name", "line_no")).collect())
     assert [r for r in got if r[0] == 2] == [(2, 1, 5), (2, 2, 7), (2, 3, 7)]
+
+
+def test_secondary_sort_with_one_and_with_many_range_partitions(spark):
+    rows = [("f", i, 1 if i % 2 else i % 7, (i * 7919) % 13) for i in range(500)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, first bigint, second bigint")
+    expected = brute_force_positions(df)
+    for parts in (1, 50, 400):
+        got = sorted(tuple(r) for r in ordering.secondary_sort(df, "first", "second", ("file_name", "line_no"), partitions=parts).collect())
+        assert got == expected, parts
