@@ -93,3 +93,23 @@ def test_refuses_relative_output_over_input(spark, workdir, monkeypatch):
     monkeypatch.chdir(workdir)
     with pytest.raises(OutputOverlapsInput):
         write_lines(spark.read.text(folder), "rel data", ["value"])
+
+
+def test_line_numbers_without_the_split_broadcast(spark, workdir, monkeypatch):
+    from linework.sources import lines as line_source
+
+    folder = os.path.join(workdir, "in")
+    write_file(os.path.join(folder, "n.txt"), "".join(f"{i}\n" for i in range(3000)))
+    monkeypatch.setattr(line_source, "MAX_BROADCAST_SPLITS", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = read_text_lines(spark, folder)
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+            spark.conf.unset(key)
+    assert "BroadcastHashJoin" not in plan
+    assert len(rows) == 3000 and all(int(r.value) == r.line_no for r in rows)
