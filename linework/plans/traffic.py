@@ -77,6 +77,15 @@ FROM r WHERE reason IS NULL GROUP BY 1, 2
 """
 
 
+TRAFFIC_PEAK_DAY_SQL = f"""
+WITH d AS ({TRAFFIC_TOTALS_BY_DAY_SQL}),
+p AS (SELECT subscriber, day, (up_payload + down_payload)::BIGINT AS payload FROM d)
+SELECT subscriber, day, payload FROM (
+  SELECT *, row_number() OVER (PARTITION BY subscriber ORDER BY payload DESC, day ASC) AS rn FROM p
+) WHERE rn = 1
+"""
+
+
 def read_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw traffic line table: ``file_name, line_no, line, arrived_at``."""
     return read_line_table(spark, tables_dir, "traffic_lines", ["file_name", "line_no", "line", "arrived_at"])
@@ -168,6 +177,21 @@ def traffic_totals_by_day(spark: SparkSession, tables_dir: str, output: str | No
     return daily
 
 
+def traffic_peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscriber, the UTC arrival day with the largest payload (up plus down) and that payload.
+
+    Built on the daily totals; a tie goes to the earliest day. The choice is
+    a ``max`` over ``(payload, earliness)`` per subscriber, so it aggregates
+    map-side like the totals themselves.
+    """
+    daily = traffic_totals_by_day(spark, tables_dir)
+    payload = F.try_add(F.col("up_payload"), F.col("down_payload"))
+    payload = F.coalesce(payload, F.raise_error(F.lit("64-bit overflow while adding payloads")).cast("bigint"))
+    ranked = F.struct(payload.alias("payload"), (-F.unix_date("day")).alias("earliness"), F.col("day").alias("day"))
+    peaks = daily.groupBy("subscriber").agg(F.max(ranked).alias("_peak"))
+    return peaks.select("subscriber", F.col("_peak.day").alias("day"), F.col("_peak.payload").cast("bigint").alias("payload"))
+
+
 def approx_distinct_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct subscribers of valid lines per UTC arrival day, plus an overall row (day NULL)."""
     valid = parse_traffic(read_traffic(spark, tables_dir)).filter(F.col("reason").isNull())

@@ -44,6 +44,7 @@ JOBS = [
     (trades.trade_totals, trades.TRADE_TOTALS_SQL),
     (trades.trade_invalid_lines, trades.TRADE_INVALID_LINES_SQL),
     (traffic.traffic_totals_by_day, traffic.TRAFFIC_TOTALS_BY_DAY_SQL),
+    (traffic.traffic_peak_day, traffic.TRAFFIC_PEAK_DAY_SQL),
     (trades.user_trade_totals, trades.USER_TRADE_TOTALS_SQL),
     (trades.users_read, trades.USERS_READ_SQL),
     (trades.users_export, trades.USERS_EXPORT_SQL),
