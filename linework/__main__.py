@@ -50,6 +50,7 @@ WITH_USERS = {"user_trade_totals", "users_export"}
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Parse the runner's command line."""
     parser = argparse.ArgumentParser(prog="python -m linework", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", default=DEFAULT_JOB, choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
@@ -85,6 +86,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
 
 
 def main() -> None:
+    """Console entry point: run with the process arguments and exit with the status."""
     sys.exit(run(sys.argv[1:]))
 
 

@@ -65,6 +65,7 @@ def word_count_cli(spark: SparkSession, tables_dir: str, output: str | None = No
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Parse the word count's command line."""
     parser = argparse.ArgumentParser(prog="linework-wordcount", description=__doc__.splitlines()[0])
     parser.add_argument("--input", "-i", required=True, action="append", help="input path; repeat for several")
     parser.add_argument("--output", "-o", required=True, help="output folder, replaced")
@@ -89,6 +90,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
 
 
 def main() -> None:
+    """Console entry point: run with the process arguments and exit with the status."""
     sys.exit(run(sys.argv[1:]))
 
 
