@@ -50,3 +50,38 @@ def test_minima_sorts_and_positions_match_models(spark, pairs, partitions):
         for pos, b in enumerate(sorted(b for x, b in pairs if x == a), start=1):
             expected.append((a, pos, b))
     assert positions == sorted(expected)
+
+
+FIELD = st.sampled_from(["", "7", "+7", "-0", "007", " 7", "7 ", "7.0", "1e3", "0x1F", "７", "-", "NaN",
+                         "9223372036854775807", "9223372036854775808", "-9223372036854775808", "a\x0bb", "s"])
+
+
+def model_reason(line: str, width: int, numeric: list[int]) -> str | None:
+    fields = line.split("\t")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if line == "":
+        fields = [""]
+    if len(fields) < width:
+        return "too_few_fields"
+    for pos in numeric:
+        text = fields[pos]
+        if not re.fullmatch(r"[+-]?[0-9]+", text) or not -(2**63) <= int(text) < 2**63:
+            return "bad_number"
+    return None
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(FIELD, min_size=0, max_size=12), min_size=1, max_size=40))
+def test_traffic_validation_matches_model(spark, rows):
+    from linework.operators import records
+
+    lines = ["\t".join(fields) for fields in rows]
+    df = spark.createDataFrame([("f", i, s) for i, s in enumerate(lines)], "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.reason, r.subscriber, r.up_packets, r.down_payload) for r in records.parse_lines(df, records.TRAFFIC).collect()}
+    for i, line in enumerate(lines):
+        reason = model_reason(line, 10, [6, 7, 8, 9])
+        assert got[i][0] == reason, (line, got[i])
+        if reason is None:
+            fields = line.split("\t")
+            assert got[i][1:] == (fields[1], int(fields[6]), int(fields[9]))
