@@ -83,3 +83,9 @@ def test_needle_metric_counts_lines_once(spark):
         rows = counts.collect()
         assert obs.get["needle_lines"] == 3
         assert sum(r.n for r in rows) == sum(len(t) for t in [["hello", "you", "hello"], ["othello", "me"], ["Hello"], [""], ["", "", "hello"]])
+
+
+def test_initials_are_code_points_and_case_sensitive(spark):
+    df = lines_df(spark, ["x,y,z,😀a", "😀b,Dog,dog,q", " s,t,u, v"])
+    got = as_dict(tokens.semi_join_initial_count(df))
+    assert got == {"😀a": 1, "😀b": 1, "q": 1, " s": 1, " v": 1}
