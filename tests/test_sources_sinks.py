@@ -113,3 +113,21 @@ def test_line_numbers_without_the_split_broadcast(spark, workdir, monkeypatch):
             spark.conf.unset(key)
     assert "BroadcastHashJoin" not in plan
     assert len(rows) == 3000 and all(int(r.value) == r.line_no for r in rows)
+
+
+def test_compressed_files_are_numbered_too(spark, workdir):
+    import gzip
+
+    folder = os.path.join(workdir, "gz")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "a.txt.gz"), "wt", encoding="utf-8", newline="") as handle:
+        handle.write("".join(f"{i}\n" for i in range(5000)))
+    write_file(os.path.join(folder, "b.txt"), "x\ny\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_text_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    numbers = [r for r in rows if r.file_name == "a.txt.gz"]
+    assert len(numbers) == 5000 and all(int(r.value) == r.line_no for r in numbers)
+    assert sorted((r.line_no, r.value) for r in rows if r.file_name == "b.txt") == [(0, "x"), (1, "y")]
