@@ -160,15 +160,19 @@ def line_batches(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     return batches.line_batches(lines, n)
 
 
-def word_count_line_batches(spark: SparkSession, tables_dir: str, n: int = 2, output: str | None = None) -> DataFrame:
+def word_count_line_batches(
+    spark: SparkSession, tables_dir: str, n: int = 2, output: str | None = None, distribute: bool = True
+) -> DataFrame:
     """Word count whose unit of work is a batch of ``n`` consecutive lines of one file.
 
     Batches are handed out whole to tasks (one hash exchange on
     ``(file_name, batch)``); counting then proceeds as in :func:`word_count`,
-    so batching never changes a count.
+    so batching never changes a count. ``distribute=False`` keeps the input
+    splits as they are and skips that exchange.
     """
     lines = read_line_table(spark, tables_dir, "word_lines")
-    handed_out = batches.distribute_batches(batches.line_batches(lines, n))
+    batched = batches.line_batches(lines, n)
+    handed_out = batches.distribute_batches(batched) if distribute else batched
     counts = tokens.word_count(handed_out, line_col="value")
     if output:
         write_counts(counts, output)

@@ -172,3 +172,11 @@ def test_unpivot_output_keeps_two_rows_per_line(spark, sf001, workdir):
     keyed_tokens.key_value_unpivot(spark, sf001, output=out)
     lines = spark.read.text(out).count()
     assert lines == 2 * spark.read.parquet(f"{sf001}/kv_lines.parquet").count()
+
+
+def test_line_batches_hand_out_or_keep_the_splits(spark, sf001):
+    handed = words.word_count_line_batches(spark, sf001)
+    kept = words.word_count_line_batches(spark, sf001, distribute=False)
+    assert "hashpartitioning(file_name" in physical(handed)
+    assert "hashpartitioning(file_name" not in physical(kept)
+    assert sorted(tuple(r) for r in handed.collect()) == sorted(tuple(r) for r in kept.collect())
