@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linework.operators import aggregates, joins, records, tokens
 from linework.plans.traffic import QUARANTINE_COLUMNS, RECORD_COLUMNS, parse_traffic
 from linework.sinks.tables import write_outcomes
+from linework.sinks.text import write_routed
 from linework.streaming.changelog import changelog_writer, read_current
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
@@ -181,6 +182,16 @@ def current_traffic_totals(spark: SparkSession, table: str) -> DataFrame:
     return read_current(spark, table, ["subscriber"], schema=schema).select("subscriber", *aggregates.TRAFFIC_MEASURES)
 
 
+def export_traffic_totals_routed(spark: SparkSession, table: str, output: str) -> None:
+    """Write the current traffic totals to ``output/bucket=<n>/``, routed by subscriber length and sorted.
+
+    The same layout as the batch routed job, taken from the running table,
+    so a stream can refresh the routed report whenever it is wanted.
+    """
+    current = current_traffic_totals(spark, table).withColumn("bucket", aggregates.route_by_length("subscriber"))
+    write_routed(current, output, ["subscriber", *aggregates.TRAFFIC_MEASURES], route="bucket", order_by=["subscriber"])
+
+
 def start_trade_totals(stream: DataFrame, checkpoint: str, table: str, quarantine: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Per text id trade sums and counts kept current; invalid lines quarantined."""
     parsed = records.parse_lines(stream, records.TRADES)

@@ -274,3 +274,23 @@ def test_current_views_of_tables_without_batches_are_empty(spark, workdir):
     assert jobs.current_traffic_totals(spark, missing).columns == ["subscriber", "up_packets", "down_packets", "up_payload", "down_payload"]
     assert jobs.current_two_file_join_matched(spark, missing).count() == 0
     assert [tuple(r) for r in jobs.current_needle_line_count(spark, missing).collect()] == [(0,)]
+
+
+def test_routed_export_of_the_running_totals(spark, workdir):
+    from linework.operators import aggregates
+    from linework.sinks.text import write_routed
+
+    landing, ckpt, table, bad = (os.path.join(workdir, p) for p in ("landing", "ckpt", "totals", "bad"))
+    rows = traffic_rows("kpi/a.log", [log_line("10000000001", 1, 2, 3, 4), log_line("0042", 5, 6, 7, 8),
+                                      log_line("10000000001", 1, 1, 1, 1), "#x"], 1)
+    land(spark, rows, landing, 0, jobs.TRAFFIC_SCHEMA)
+    run(spark, landing, lambda s: jobs.start_traffic_totals(s, ckpt, table, bad), jobs.TRAFFIC_SCHEMA)
+    out, expected_out = os.path.join(workdir, "routed"), os.path.join(workdir, "expected")
+    jobs.export_traffic_totals_routed(spark, table, out)
+    batch = spark.createDataFrame(rows, jobs.TRAFFIC_SCHEMA)
+    totals = aggregates.traffic_totals(traffic.parse_traffic(batch).filter("reason IS NULL"))
+    write_routed(totals.withColumn("bucket", aggregates.route_by_length("subscriber")), expected_out,
+                 ["subscriber", *aggregates.TRAFFIC_MEASURES], route="bucket", order_by=["subscriber"])
+    for bucket in (0, 1):
+        got = [r.value for r in spark.read.text(os.path.join(out, f"bucket={bucket}")).collect()]
+        assert got == [r.value for r in spark.read.text(os.path.join(expected_out, f"bucket={bucket}")).collect()]
