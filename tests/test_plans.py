@@ -180,3 +180,11 @@ def test_line_batches_hand_out_or_keep_the_splits(spark, sf001):
     assert "hashpartitioning(file_name" in physical(handed)
     assert "hashpartitioning(file_name" not in physical(kept)
     assert sorted(tuple(r) for r in handed.collect()) == sorted(tuple(r) for r in kept.collect())
+
+
+def test_distinct_sorts_drop_copies_before_shuffling(spark, sf001):
+    plan = physical(pairs.sort_pairs_distinct(spark, sf001))
+    lines = plan.splitlines()
+    hash_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    below = "\n".join(lines[hash_exchange + 1:])
+    assert "HashAggregate" in below and "rangepartitioning" in "\n".join(lines[:hash_exchange])
