@@ -85,3 +85,16 @@ def test_traffic_validation_matches_model(spark, rows):
         if reason is None:
             fields = line.split("\t")
             assert got[i][1:] == (fields[1], int(fields[6]), int(fields[9]))
+
+
+KV_LINE = st.text(alphabet="ab \t#", max_size=10)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(KV_LINE, min_size=1, max_size=40))
+def test_key_value_split_matches_partition(spark, lines):
+    from linework.operators import tokens as token_ops
+
+    df = spark.createDataFrame([("f", i, s) for i, s in enumerate(lines)], "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.key, r.value) for r in token_ops.key_value_split(df).collect()}
+    assert got == {i: (s.partition("\t")[0], s.partition("\t")[2]) for i, s in enumerate(lines)}
