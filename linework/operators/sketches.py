@@ -49,7 +49,8 @@ def approx_distinct_by(df: DataFrame, group: str, column: str, alias: str, lg_k:
     overall row. The per-group table has one row per group value.
     """
     per_group = df.groupBy(group).agg(F.hll_sketch_agg(F.col(column), lg_k).alias("_sketch"))
-    overall = per_group.agg(F.hll_union_agg("_sketch").alias("_sketch")).select(F.lit(None).cast(df.schema[group].dataType).alias(group), "_sketch")
+    no_group = F.lit(None).cast(df.schema[group].dataType).alias(group)
+    overall = per_group.agg(F.hll_union_agg("_sketch").alias("_sketch")).select(no_group, "_sketch")
     both = per_group.unionByName(overall)
     return both.select(group, F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("bigint").alias(alias))
 

@@ -55,7 +55,9 @@ def word_count_tab(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return word_count(lines, line_col, TAB)
 
 
-def key_value_split(lines: DataFrame, line_col: str = "line", keep: Iterable[str] = ("file_name", "line_no"), sep: str = TAB) -> DataFrame:
+def key_value_split(
+    lines: DataFrame, line_col: str = "line", keep: Iterable[str] = ("file_name", "line_no"), sep: str = TAB
+) -> DataFrame:
     """Split each line at its first ``sep`` into ``key`` and ``value``.
 
     No separator: the whole line is the key and the value is ``""``.
@@ -94,7 +96,8 @@ def union_weighted(frames: Iterable[DataFrame]) -> DataFrame:
     typed = []
     for frame in frames:
         weight = F.col("n").try_cast("bigint")
-        weight = F.coalesce(weight, F.raise_error(F.concat(F.lit("token weight is not an integer: "), F.col("n").cast("string"))).cast("bigint"))
+        failure = F.raise_error(F.concat(F.lit("token weight is not an integer: "), F.col("n").cast("string")))
+        weight = F.coalesce(weight, failure.cast("bigint"))
         typed.append(frame.select(F.col("token").cast("string").alias("token"), weight.alias("n")))
     out = typed[0]
     for frame in typed[1:]:
@@ -110,7 +113,8 @@ def field_count(lines: DataFrame, line_col: str = "line", sep: str = COMMA) -> D
 def short_lines(lines: DataFrame, min_fields: int = 4, line_col: str = "line", sep: str = COMMA) -> DataFrame:
     """Lines with fewer than ``min_fields`` tokens: ``file_name, line_no, line, fields``."""
     counted = field_count(lines.select("file_name", "line_no", line_col), line_col, sep)
-    return counted.filter(F.col("fields") < min_fields).select("file_name", "line_no", line_col, F.col("fields").cast("int").alias("fields"))
+    short = counted.filter(F.col("fields") < min_fields)
+    return short.select("file_name", "line_no", line_col, F.col("fields").cast("int").alias("fields"))
 
 
 def _positioned_tokens(lines: DataFrame, position: int, line_col: str, sep: str) -> DataFrame:

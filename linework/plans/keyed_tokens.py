@@ -144,11 +144,15 @@ def _fourth_field_job(spark, tables_dir, counter, output, quarantine) -> DataFra
     return counts
 
 
-def fourth_field_token_count(spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
+def fourth_field_token_count(
+    spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
     """For each token ever in the fourth comma field, its count over all fields of valid lines."""
     return _fourth_field_job(spark, tables_dir, tokens.semi_join_token_count, output, quarantine)
 
 
-def fourth_field_initial_count(spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
+def fourth_field_initial_count(
+    spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
     """Count every non-empty token whose first character starts some fourth comma field."""
     return _fourth_field_job(spark, tables_dir, tokens.semi_join_initial_count, output, quarantine)
