@@ -40,3 +40,14 @@ def assert_same_rows(df, tables_dir: str, sql: str) -> None:
         raise AssertionError(
             f"{len(got)} rows vs {len(expected)} expected; only in result: {only_got}; only expected: {only_expected}"
         )
+
+
+def physical_plan(df) -> str:
+    """The physical plan as ``DataFrame.explain`` prints it."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()

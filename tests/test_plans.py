@@ -7,7 +7,7 @@ import re
 import pytest
 
 from linework.plans import cli, id_joins, keyed_tokens, pairs, trades, traffic, words
-from oracle import assert_same_rows
+from oracle import assert_same_rows, physical_plan
 
 JOBS = [
     (words.word_count, words.WORD_COUNT_SQL),
@@ -71,7 +71,7 @@ def test_two_file_join_fails_naming_an_unmatched_id(spark, sf001):
 
 
 def physical(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 def test_map_only_jobs_do_not_shuffle(spark, sf001):

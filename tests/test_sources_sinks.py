@@ -9,6 +9,7 @@ import pytest
 from linework.operators.batches import line_batches
 from linework.sinks.text import OutputOverlapsInput, write_lines
 from linework.sources.lines import read_text_lines
+from oracle import physical_plan
 
 
 def write_file(path, text):
@@ -107,7 +108,7 @@ def test_line_numbers_without_the_split_broadcast(spark, workdir, monkeypatch):
     try:
         df = read_text_lines(spark, folder)
         rows = df.collect()
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(df)
     finally:
         for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
             spark.conf.unset(key)
