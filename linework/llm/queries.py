@@ -7,7 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import mixing, packing, secrets
+from linework.llm import fingerprints, mixing, packing, quality, rules, secrets
+from linework.llm.columns import hash_sample, whole_text
+from linework.llm.statistics import text_shares, text_statistics
+
+#: Labelled documents on which the quality models are fitted, at most (about).
+LABELLED_ROWS = 20_000
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,3 +53,68 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """The place of every document when sources are interleaved by their flattened sizes."""
     return mixing.mix(_documents(spark, tables))
+
+
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents of about ``LABELLED_ROWS`` rows of ``labels``, with their ``quality``."""
+    chosen = hash_sample(labels.select("doc_id", "quality").dropna(), "doc_id", LABELLED_ROWS)
+    return docs.join(F.broadcast(chosen), "doc_id")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    docs = _documents(spark, tables).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out)
+    samples = quality.features(_labelled(docs, labels)).withColumnRenamed("quality", "label")
+    scored = quality.score(docs, quality.train(samples))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Text statistics of every document and the verdict of fixed and learned quality rules."""
+    docs = _documents(spark, tables).select("doc_id", "text")
+    labelled = _labelled(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    counted = labelled.select((F.col("quality") == 1).alias("keep"), text_statistics(whole_text()).alias("counts"))
+    learned = rules.learn(counted.select("keep", *_rule_features()), list(text_shares("counts")) + ["repeats"])
+    judged = docs.select("doc_id", text_statistics(whole_text()).alias("counts"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return (
+        judged.select("doc_id", *[F.col(f"counts.{c}") for c in counts], *_rule_features())
+        .withColumn("base_failed", failed)
+        .select("doc_id", *counts, "base_failed", (~F.col("base_failed") & ~rules.caught_by(learned)).alias("kept"))
+    )
+
+
+def _rule_features() -> list[Column]:
+    repeats = F.col("counts.n_repeat_words") / F.greatest("counts.n_words", F.lit(1))
+    return [c.alias(name) for name, c in text_shares("counts").items()] + [repeats.alias("repeats")]
+
+
+def revision_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they and the next document are.
+
+    The edited version ends with the beginning of the next document.
+    """
+    docs = _documents(spark, tables).select("doc_id", whole_text().alias("text"))
+    pairs = fingerprints.with_next(fingerprints.fingerprint(docs), ["text", "passages", "sketch"])
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(
+        F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)
+    )
+    compared = pairs.withColumn("edited", edited).withColumn("edited_passages", fingerprints.passages(F.col("edited")))
+    sizes = fingerprints.SIZES
+    compared = compared.withColumn("edited_sketch", fingerprints.sketch(F.col("edited_passages"), sizes[0]))
+    own = F.col("passages"), F.col("sketch")
+    return compared.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        fingerprints.likeness(*own, F.col("edited_passages"), F.col("edited_sketch")).alias("near_edited"),
+        fingerprints.likeness(*own, F.col("next_passages"), F.col("next_sketch")).alias("near_next"),
+    )
