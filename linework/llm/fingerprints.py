@@ -1,6 +1,6 @@
 """Document fingerprints: invertible Bloom lookup sketches of a text's passages.
 
-A sketch is a table of cells. Every passage (a sentence or line) is hashed, and
+A sketch is a table of cells. Every passage (a line, or part of a long one) is hashed, and
 its digest is added to one cell in each of three parts of the table: the cell
 counts its digests and keeps the XOR of the digests and of their checks. Two
 sketches can be subtracted cell by cell, which leaves only the passages in which
@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 
 from linework.llm.columns import let, whole_text
 
-#: A passage is a sentence within a line, or 200 characters of a longer one.
-PASSAGE = r"[^\n]{1,200}?(?:[.!?](?=\x20)|(?=\n|\z))|[^\n]{200}"
+#: A passage is a line; longer ones are cut every 500 characters.
+PASSAGE = r"[^\n]{1,500}"
 #: Cells in each of the three parts: the stored sketch, then what a failed comparison tries next.
 SIZES = (8, 64, 1024, 16_384)
 PARTS, PEELING_ROUNDS = 3, 24
 #: Documents in one slice of the order by id.
 SLICE_ROWS = 2000
 
+_MOST_ENTRIES = 1 << 31
 _CELL = "struct<cell:int,n:int,key:bigint,check:int>"
 
 
@@ -54,30 +55,35 @@ def _entries(key: Column, n: Column, size: int) -> Column:
 
 
 def _merged(entries: Column) -> Column:
-    """Entries sorted by cell, those of one cell added up, empty cells left out."""
+    """Entries by cell, those of one cell added up, empty cells left out."""
     none = F.array().cast(f"array<{_CELL}>")
     start = F.struct(F.lit(None).cast(_CELL).alias("open"), none.alias("done"))
 
     def closed(state: Column) -> Column:
         last = state["open"]
-        used = last.isNotNull() & ((last["n"] != 0) | (last["key"] != 0) | (last["check"] != 0))
+        used = last.isNotNull() & ((last["n"] != 0) | (last["key"] != 0))
         return F.when(used, F.concat(state["done"], F.array(last))).otherwise(state["done"])
 
-    def step(state: Column, entry: Column) -> Column:
-        last = state["open"]
-        same = last["cell"].eqNullSafe(entry["cell"])
-        total = F.struct(
-            entry["cell"].alias("cell"),
-            (last["n"] + entry["n"]).alias("n"),
-            last["key"].bitwiseXOR(entry["key"]).alias("key"),
-            last["check"].bitwiseXOR(entry["check"]).alias("check"),
-        )
-        return F.struct(
-            F.when(same, total).otherwise(entry).alias("open"),
-            F.when(same, state["done"]).otherwise(closed(state)).alias("done"),
-        )
+    def merge(all_entries: Column) -> Column:
+        # Sorting numbers is much faster than sorting the entries themselves.
+        places = F.transform(all_entries, lambda e, i: e["cell"].cast("long") * _MOST_ENTRIES + i)
+
+        def step(state: Column, place: Column) -> Column:
+            last, entry = state["open"], F.get(all_entries, (place % _MOST_ENTRIES).cast("int"))
+            total = F.struct(
+                last["cell"].alias("cell"),
+                (last["n"] + entry["n"]).alias("n"),
+                last["key"].bitwiseXOR(entry["key"]).alias("key"),
+                last["check"].bitwiseXOR(entry["check"]).alias("check"),
+            )
+            return F.when(
+                last["cell"].eqNullSafe((place / _MOST_ENTRIES).cast("int")),
+                F.struct(total.alias("open"), state["done"].alias("done")),
+            ).otherwise(F.struct(entry.alias("open"), closed(state).alias("done")))
 
-    return F.aggregate(F.sort_array(entries), start, step, closed)
+        return F.aggregate(F.sort_array(places), start, step, closed)
+
+    return let(entries, merge)
 
 
 def sketch(keys: Column, size: int) -> Column:
@@ -90,7 +96,9 @@ def differing(a: Column, b: Column, size: int) -> Column:
     negative = F.transform(b, lambda c: c.withField("n", -c["n"]))
 
     def peel(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.hash(c["key"])))
+        single = F.filter(
+            state["cells"], lambda c: ((c["n"] == 1) | (c["n"] == -1)) & (c["check"] == F.hash(c["key"]))
+        )
         found = F.array_distinct(F.transform(single, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
 
         def taken_out(keys: Column) -> Column:
@@ -98,11 +106,19 @@ def differing(a: Column, b: Column, size: int) -> Column:
             return F.struct(
                 _merged(F.concat(state["cells"], out)).alias("cells"),
                 F.concat(state["keys"], F.transform(keys, lambda k: k["key"])).alias("keys"),
+                F.lit(False).alias("stuck"),
             )
 
-        return let(found, lambda keys: F.when(F.size(keys) > 0, taken_out(keys)).otherwise(state))
+        stuck = F.struct(state["cells"].alias("cells"), state["keys"].alias("keys"), F.lit(True).alias("stuck"))
+        return F.when(state["stuck"] | (F.size(state["cells"]) == 0), state).otherwise(
+            let(found, lambda keys: F.when(F.size(keys) > 0, taken_out(keys)).otherwise(stuck))
+        )
 
-    start = F.struct(_merged(F.concat(a, negative)).alias("cells"), F.array().cast("array<bigint>").alias("keys"))
+    start = F.struct(
+        _merged(F.concat(a, negative)).alias("cells"),
+        F.array().cast("array<bigint>").alias("keys"),
+        F.lit(False).alias("stuck"),
+    )
     rounds = F.sequence(F.lit(1), F.lit(PEELING_ROUNDS))
     return F.aggregate(rounds, start, peel, lambda s: F.when(F.size(s["cells"]) == 0, s["keys"]))
 
@@ -114,12 +130,11 @@ def likeness(keys_a: Column, sketch_a: Column, keys_b: Column, sketch_b: Column)
     fail, the digests are compared themselves.
     """
     first, *larger = SIZES
-    attempts = [F.size(differing(sketch_a, sketch_b, first))]
-    attempts += [F.size(differing(sketch(keys_a, size), sketch(keys_b, size), size)) for size in larger]
+    attempts = [F.array_size(differing(sketch_a, sketch_b, first))]
+    attempts += [F.array_size(differing(sketch(keys_a, size), sketch(keys_b, size), size)) for size in larger]
     exact = F.size(F.array_except(keys_a, keys_b)) + F.size(F.array_except(keys_b, keys_a))
-    tried = [F.when(n >= 0, n) for n in attempts]
     both = F.size(keys_a) + F.size(keys_b)
-    shared = let(F.coalesce(*tried, exact), lambda n: (both - n) / (both + n))
+    shared = let(F.coalesce(*attempts, exact), lambda n: (both - n) / (both + n))
     return F.when(both == 0, 1.0).otherwise(shared)
 
 
