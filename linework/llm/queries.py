@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import fingerprints, mixing, packing, quality, rules, secrets
+from linework.llm import fingerprints, mixing, packing, passages, quality, rules, secrets, suffixes
 from linework.llm.columns import hash_sample, whole_text
 from linework.llm.statistics import text_shares, text_statistics
 
@@ -118,3 +118,15 @@ def revision_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         fingerprints.likeness(*own, F.col("edited_passages"), F.col("edited_sketch")).alias("near_edited"),
         fingerprints.likeness(*own, F.col("next_passages"), F.col("next_sketch")).alias("near_next"),
     )
+
+
+def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without passages of 13 words and more that an earlier document has."""
+    kept = passages.remove_repeated_passages(_documents(spark, tables))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def strings_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without strings of 200 bytes and more that occur anywhere else."""
+    kept = suffixes.remove_repeated_strings(_documents(spark, tables))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
