@@ -1,0 +1,17 @@
+"""Lineage cuts that survive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, computed and written to the session's shared checkpoint folder.
+
+    That is ``spark.checkpoint.dir``; where it is unset, a folder in the warehouse.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", f"{warehouse}/checkpoints"))
+    return df.checkpoint()
