@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import fingerprints, mixing, packing, passages, quality, rules, secrets, suffixes
+from linework.llm import fingerprints, mixing, packing, passages, quality, rules, scoring, secrets, similar, suffixes
 from linework.llm.columns import hash_sample, whole_text
 from linework.llm.statistics import text_shares, text_statistics
 
@@ -130,3 +130,13 @@ def strings_removed(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without strings of 200 bytes and more that occur anywhere else."""
     kept = suffixes.remove_repeated_strings(_documents(spark, tables))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word runs, with each one's number of links."""
+    return similar.similar_documents(_documents(spark, tables))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How usual every document's wording is, by a model of the whole corpus."""
+    return scoring.score_documents(_documents(spark, tables))
