@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df``, computed and written to the session's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that all executors share: ``spark.checkpoint.dir``, or one in the warehouse where that is unset."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints"
+
 
-    That is ``spark.checkpoint.dir``; where it is unset, a folder in the warehouse.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", f"{warehouse}/checkpoints"))
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, computed and written to the session's checkpoint folder."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()

@@ -41,10 +41,14 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def tokenizer_file() -> str:
+    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Every document cut and packed into sequences of 4096 tokens, with a checksum of each piece."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack(_documents(spark, tables), tokenizer)
+    pieces = packing.pack(_documents(spark, tables), tokenizer_file())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -55,7 +59,7 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     return mixing.mix(_documents(spark, tables))
 
 
-def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents of about ``LABELLED_ROWS`` rows of ``labels``, with their ``quality``."""
     chosen = hash_sample(labels.select("doc_id", "quality").dropna(), "doc_id", LABELLED_ROWS)
     return docs.join(F.broadcast(chosen), "doc_id")
@@ -66,7 +70,7 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = _documents(spark, tables).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out)
-    samples = quality.features(_labelled(docs, labels)).withColumnRenamed("quality", "label")
+    samples = quality.features(labelled(docs, labels)).withColumnRenamed("quality", "label")
     scored = quality.score(docs, quality.train(samples))
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -76,7 +80,7 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics of every document and the verdict of fixed and learned quality rules."""
     docs = _documents(spark, tables).select("doc_id", "text")
-    labelled = _labelled(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    labelled = labelled(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     counted = labelled.select((F.col("quality") == 1).alias("keep"), text_statistics(whole_text()).alias("counts"))
     learned = rules.learn(counted.select("keep", *_rule_features()), list(text_shares("counts")) + ["repeats"])
     judged = docs.select("doc_id", text_statistics(whole_text()).alias("counts"))
