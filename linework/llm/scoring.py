@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.checkpoints import checkpointed
-from linework.llm.hashing import NO_ID, Words, blocks, deflated, inflated, mixed, runs
+from linework.llm.hashing import NO_ID, Words, blocks, deflated, forty_bits, from_forty_bits, inflated, mixed, runs
 
 BACKOFF = 0.4
 #: A word is frequent when it makes up more than one in so many words; so there are no more of them.
@@ -58,16 +58,6 @@ def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
-def _forty_bits(values: np.ndarray) -> bytes:
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
-
-
-def _from_forty_bits(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 5, 8), np.uint8)
-    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return wide.view("<u8").ravel()
-
-
 def _pairs(batches: Iterator[pa.RecordBatch], buckets: int, frequent: dict[int, int]) -> Iterator[pa.RecordBatch]:
     """The word pairs of every block, packed by bucket and sorted by first word."""
     common = np.array(sorted(frequent), np.uint64)
@@ -86,7 +76,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], buckets: int, frequent: dict[int,
             part = slice(edges[b], edges[b + 1])
             begin, end = runs(np.diff(first[part], prepend=np.uint64(0)) != 0)
             arrays = [first[part][begin].astype("<u8").tobytes(), deflated(end - begin, "<u4")]
-            rows.append((b, *arrays, _forty_bits(second[part]), deflated(text[part], "<u4"), doc_ids))
+            rows.append((b, *arrays, forty_bits(second[part]), deflated(text[part], "<u4"), doc_ids))
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)]
         yield pa.RecordBatch.from_arrays(columns, ["bucket", "firsts", "times", "seconds", "texts", "ids"])
 
@@ -111,7 +101,7 @@ def _score_pairs(pairs: pa.Table, buckets: int, frequent: dict[int, int]) -> pa.
     firsts, seconds, docs = [], [], []
     for row in pairs.to_pylist():
         firsts.append(np.repeat(np.frombuffer(row["firsts"], "<u8"), inflated(row["times"], "<u4")))
-        seconds.append(_from_forty_bits(row["seconds"]))
+        seconds.append(from_forty_bits(row["seconds"]))
         docs.append(inflated(row["ids"], "<i8")[inflated(row["texts"], "<u4")])
     first, second, doc = map(np.concatenate, (firsts, seconds, docs))
     found, place, times = np.unique(first, return_inverse=True, return_counts=True)

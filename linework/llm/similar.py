@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.checkpoints import checkpointed
-from linework.llm.hashing import NO_ID, RangeHash, Words, blocks, mixed
+from linework.llm.hashing import NO_ID, RangeHash, Words, blocks, forty_bits, from_forty_bits, mixed
 
 SHINGLE, RUNS = 5, 8
 #: Members that a set picks at each level, on average.
 PICKS = 1.5
 #: Sets that are compared in one go; larger buckets are split by further picks, then into parts.
-BUCKET_SETS = 400
+BUCKET_SETS = 1000
 
 SETS_SCHEMA = "doc long, low long, high long, paths array<struct<node:bigint,leaves:array<bigint>>>"
 
@@ -108,13 +108,13 @@ def _buckets(sets: DataFrame) -> DataFrame:
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the text (second column) by the sorted hashes of its shingles."""
+    """Replace the text (second column) by 40 bits of the hash of each shingle, which tell a pair's shingles apart."""
     for batch in batches:
         texts = batch.column(1).fill_null("").cast(pa.large_binary()).to_pylist()
         packed = []
         for text in texts:
             values, _ = _sets(Words(np.frombuffer(text, np.uint8), np.zeros(1, np.int64)), 1)
-            packed.append(values.tobytes())
+            packed.append(forty_bits(values))
         columns = [batch.column(0), pa.array(packed, pa.binary()), *batch.columns[2:]]
         yield pa.RecordBatch.from_arrays(columns, ["doc", "shingles", *batch.schema.names[2:]])
 
@@ -134,7 +134,7 @@ def _incidence(lists: list[np.ndarray]) -> np.ndarray:
 def _compare(bucket: pa.Table, threshold: float) -> pa.Table:
     """Number of links that each document of a bucket has there, and the least document it is tied to."""
     docs = bucket.column("doc").to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in bucket.column("shingles").to_pylist()]
+    sets = [from_forty_bits(x) for x in bucket.column("shingles").to_pylist()]
     sizes = np.array([len(s) for s in sets], np.float32)
     matrix = _incidence(sets)
     common = matrix @ matrix.T
