@@ -23,7 +23,7 @@ from linework.llm.columns import let, whole_text
 #: A passage is a line; longer ones are cut every 500 characters.
 PASSAGE = r"[^\n]{1,500}"
 #: Cells in each of the three parts: the stored sketch, then what a failed comparison tries next.
-SIZES = (8, 64, 1024, 16_384)
+SIZES = (16, 128, 1024, 16_384)
 PARTS, PEELING_ROUNDS = 3, 24
 #: Documents in one slice of the order by id.
 SLICE_ROWS = 2000

@@ -30,7 +30,7 @@ from linework.llm.hashing import (
     sliding_minimum,
 )
 
-WINDOW, SEED = 200, 16
+WINDOW, SEED = 200, 32
 #: Ends a piece in a shard's text; the byte occurs nowhere in UTF-8.
 SEPARATOR = b"\xff"
 PIECES_SCHEMA = (
@@ -44,51 +44,29 @@ def _induce(text: np.ndarray, falls: np.ndarray, order: np.ndarray, counts: np.n
 
     A suffix tells the place of the one that begins a character earlier. Scanning
     forwards places those that are larger than their successor, scanning backwards
-    the others. Each step takes as many suffixes as can't influence one another.
+    the others. Each place depends on the ones before, so these are plain loops.
     """
-    size = len(text)
-    array = np.full(size, -1, np.int64)
-    ends = np.cumsum(counts)
     first = text[order]
     if len(order) > 1 and (first[1:] < first[:-1]).any():
         by_char = np.argsort(first, kind="stable")
         order, first = order[by_char], first[by_char]
-    from_end = np.searchsorted(first, first, "right") - np.arange(len(order))
-    array[ends[first] - from_end] = order
-    _scan(array, text, falls, ends - counts)
-    sentinel = array[0]
-    array[(array >= 0) & ~falls[array]] = -1
-    array[0] = sentinel
-    _scan(array[::-1], text, ~falls, size - ends)
-    return array
-
-
-def _scan(array: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.ndarray) -> None:
-    """Place the predecessors of ``wanted`` type; ``free`` is each character's next place in scan order."""
-    at, reach, size = 0, 1024, len(array)
-    while at < size:
-        stop = min(size, at + reach)
-        while True:
-            before = array[at:stop] - 1
-            places = np.flatnonzero(before >= 0)
-            places = places[wanted[before[places]]]
-            before = before[places]
-            chars = text[before]
-            grouped = np.argsort(chars, kind="stable")
-            ordered = chars[grouped]
-            new = np.ones(len(ordered), bool)
-            new[1:] = ordered[1:] != ordered[:-1]
-            heads = np.flatnonzero(new)
-            lengths = np.diff(heads, append=len(ordered))
-            target = np.repeat(free[ordered[heads]] - heads, lengths) + np.arange(len(ordered))
-            nearest = int(target.min()) if len(target) else size
-            if nearest >= stop:
-                break
-            stop = nearest
-        array[target] = before[grouped]
-        free[ordered[heads]] += lengths
-        reach = max(256, 2 * (stop - at))
-        at = stop
+    ends = np.cumsum(counts)
+    start = np.full(len(text), -1, np.int64)
+    start[ends[first] - np.searchsorted(first, first, "right") + np.arange(len(order))] = order
+    array, chars, larger = start.tolist(), text.tolist(), falls.tolist()
+    free = (ends - counts).tolist()
+    for suffix in array:  # places ahead are filled on the way
+        if suffix > 0 and larger[suffix - 1]:
+            char = chars[suffix - 1]
+            array[free[char]] = suffix - 1
+            free[char] += 1
+    free = (ends - 1).tolist()
+    for suffix in reversed(array):
+        if suffix > 0 and not larger[suffix - 1]:
+            char = chars[suffix - 1]
+            array[free[char]] = suffix - 1
+            free[char] -= 1
+    return np.array(array)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -250,10 +228,12 @@ def _repeats_in_shard(shard: pa.Table, group_bytes: int) -> pa.Table:
     known.clear()
     if copies:
         found.append(_table(doc[copies], first[copies], first[copies] + size[copies]))
-    if not single:
+    chosen = np.array(single, np.int64)
+    others = np.bincount(group[chosen], minlength=len(times))
+    chosen = chosen[(others[group[chosen]] > 1) | loop[chosen]]
+    if not len(chosen):
         return pa.concat_tables(found)
-    chosen = np.array(single)
-    # Pieces with one minimiser stay in one suffix array; many small arrays need less memory than a large one.
+    # Pieces with one minimiser stay in one suffix array; small arrays stay in the processor cache.
     batch = np.cumsum(size[chosen], dtype=np.int64) // group_bytes
     new_key = np.append(True, np.diff(group[chosen]) != 0)
     batch = batch[np.maximum.accumulate(np.where(new_key, np.arange(len(chosen)), 0))]
@@ -270,7 +250,7 @@ def _repeats_in_shard(shard: pa.Table, group_bytes: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def repeated_strings(docs: DataFrame, block_bytes: int = BLOCK_BYTES, group_bytes: int = 1 << 20) -> DataFrame:
+def repeated_strings(docs: DataFrame, block_bytes: int = BLOCK_BYTES, group_bytes: int = 1 << 15) -> DataFrame:
     """Byte ranges ``(doc, first, last)`` of texts that ``WINDOW``-byte strings cover which occur elsewhere too.
 
     Elsewhere may be the same text, and occurrences may overlap; ranges may overlap
