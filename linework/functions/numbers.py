@@ -30,13 +30,13 @@ def is_strict_long(field: Column | str) -> Column:
 
 
 def sum_or_fail(column: Column | str, what: str) -> Column:
-    """``sum`` that fails the job on 64-bit overflow whatever the ANSI setting.
+    """``sum`` that fails the job if the total leaves 64 bits, whatever the ANSI setting.
 
-    ``try_sum`` gives NULL on overflow; the NULL is turned into an error
-    naming the measure. Partial (map-side) aggregation is preserved.
+    The sum is taken in 38 decimal digits, so only the total counts, not the
+    order in which rows arrive. Partial (map-side) aggregation is preserved.
     """
     column = F.col(column) if isinstance(column, str) else column
-    total = F.try_sum(column)
+    total = F.sum(column.cast("decimal(28,0)")).try_cast("bigint")
     return F.when(F.count(column) == 0, F.lit(None).cast("bigint")).otherwise(
         F.coalesce(total, F.raise_error(F.lit(f"64-bit overflow while summing {what}")).cast("bigint"))
     )

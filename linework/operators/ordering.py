@@ -12,9 +12,9 @@ inside each ``(partition, group)`` piece, and shifted by the number of rows
 of the same group in earlier partitions. Those shifts come from a summary
 with one row per partition, which is the only data broadcast.
 
-Partition numbers are only meaningful while every reader of the range
-shuffle sees the same partitions, which is why the range partitioning is
-given an explicit partition count.
+Partition numbers only mean something while every reader sees the same
+partitions, so the partitioned rows are written to the session's checkpoint
+folder once, with their partition number, and read from there.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.sinks.checkpoints import checkpointed
+
 
 def sort_distinct(df: DataFrame, columns: Sequence[str], descending: bool = False) -> DataFrame:
     """Distinct rows of ``columns`` in ascending (or descending) order of all columns."""
@@ -45,17 +47,15 @@ def secondary_sort(
     can also be spread over partitions; rows equal in ``order`` still take
     consecutive positions. Output: ``group``, ``position``, ``order``.
 
-    The range partitioning uses an explicit number of partitions
-    (``partitions``, by default ``spark.sql.shuffle.partitions``), which
-    adaptive execution leaves as it is, so every reader of that shuffle sees
-    the same partition numbers. The per-partition summary is then two
-    linear aggregates over the shuffle output, and only the numbering itself
-    sorts.
+    The rows are cut into ``partitions`` ranges (by default
+    ``spark.sql.shuffle.partitions``). The per-partition summary is two linear
+    aggregates over the stored rows, and only the numbering itself sorts.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, order, *tiebreak]
     ranged = df.select(*keys).repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
+    ranged = checkpointed(ranged)
 
     # One row per partition: its first and last group, and how many rows the
     # last group has in it.

@@ -27,13 +27,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LG_K = 14
+#: Sets of scan tasks whose sketches are merged before the last step.
+MERGE_GROUPS = 256
 SUMMARY_SCHEMA = pa.schema([("token", pa.string()), ("n", pa.int64())])
 
 
+def _never_empty(column: str) -> Column:
+    """The value as text with a letter in front, because sketches leave out empty strings."""
+    return F.concat(F.lit("v"), F.col(column).cast("string"))
+
+
 def approx_distinct(df: DataFrame, column: str, alias: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """One row: estimated number of distinct values of ``column``."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
-    return df.agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(alias))
+    """One row: estimated number of distinct values of ``column``, the empty string included.
+
+    Sketches are merged in groups of scan tasks first, so the last task gets
+    few of them however many tasks there are.
+    """
+    groups = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group")
+    sketches = df.select(_never_empty(column).alias("_v"), groups).groupBy("_group").agg(
+        F.hll_sketch_agg("_v", lg_k).alias("_sketch")
+    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("_sketch"))
+    return sketches.agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(alias))
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -45,10 +60,15 @@ def utc_date(ts: str | Column) -> Column:
 def approx_distinct_by(df: DataFrame, group: str, column: str, alias: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct ``column`` values per ``group`` plus one overall row with ``group`` NULL.
 
-    One pass: a sketch per group, then the union of those sketches for the
-    overall row. The per-group table has one row per group value.
+    One pass: sketches per group and per set of scan tasks, merged to one per
+    group, then the union of those for the overall row. The per-group table
+    has one row per group value.
     """
-    per_group = df.groupBy(group).agg(F.hll_sketch_agg(F.col(column), lg_k).alias("_sketch"))
+    tasks = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_tasks")
+    parts = df.select(group, _never_empty(column).alias("_v"), tasks).groupBy(group, "_tasks").agg(
+        F.hll_sketch_agg("_v", lg_k).alias("_part")
+    )
+    per_group = parts.groupBy(group).agg(F.hll_union_agg("_part").alias("_sketch"))
     no_group = F.lit(None).cast(df.schema[group].dataType).alias(group)
     overall = per_group.agg(F.hll_union_agg("_sketch").alias("_sketch")).select(no_group, "_sketch")
     both = per_group.unionByName(overall)

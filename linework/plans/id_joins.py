@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linework.operators import joins, records
 from linework.plans.duckdb_sql import split_sql, strict_int_sql
 from linework.sinks.tables import write_table
-from linework.sinks.text import write_lines
+from linework.sinks.text import refuse_nested_outputs, write_lines
 from linework.sources.lines import read_line_table
 
 _PARSED_SQL = f"""
@@ -80,6 +80,7 @@ def two_file_join(spark: SparkSession, tables_dir: str, output: str | None = Non
 
     With ``output`` the rows are written as ``name<TAB>value`` lines in id order.
     """
+    refuse_nested_outputs(output, quarantine)
     joined = joins.require_matched(_cogrouped(spark, tables_dir, quarantine)).select("id", "name", "value")
     if output:
         write_lines(joined, output, ["name", "value"], order_by=["id"])
@@ -88,6 +89,7 @@ def two_file_join(spark: SparkSession, tables_dir: str, output: str | None = Non
 
 def two_file_join_matched(spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
     """One row per id present in both kinds of file; ids on one side only are dropped."""
+    refuse_nested_outputs(output, quarantine)
     joined = joins.matched(_cogrouped(spark, tables_dir, quarantine)).select("id", "name", "value")
     if output:
         write_lines(joined, output, ["name", "value"], order_by=["id"])

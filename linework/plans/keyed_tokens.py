@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linework.operators import tokens
 from linework.plans.duckdb_sql import split_sql
 from linework.sinks.tables import write_table
-from linework.sinks.text import write_lines
+from linework.sinks.text import refuse_nested_outputs, write_lines
 from linework.sources.lines import read_line_table
 
 FOURTH = 3  # zero-based position of the fourth comma field
@@ -135,6 +135,7 @@ def csv_short_lines(spark: SparkSession, tables_dir: str, output: str | None = N
 
 
 def _fourth_field_job(spark, tables_dir, counter, output, quarantine) -> DataFrame:
+    refuse_nested_outputs(output, quarantine)
     lines = _csv(spark, tables_dir, ("file_name", "line_no", "line"))
     counts = counter(lines, FOURTH)
     if quarantine:
@@ -148,6 +149,7 @@ def fourth_field_token_count(
     spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """For each token ever in the fourth comma field, its count over all fields of valid lines."""
+    refuse_nested_outputs(output, quarantine)
     return _fourth_field_job(spark, tables_dir, tokens.semi_join_token_count, output, quarantine)
 
 
@@ -155,4 +157,5 @@ def fourth_field_initial_count(
     spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Count every non-empty token whose first character starts some fourth comma field."""
+    refuse_nested_outputs(output, quarantine)
     return _fourth_field_job(spark, tables_dir, tokens.semi_join_initial_count, output, quarantine)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linework.operators import aggregates, ordering, records
 from linework.plans.duckdb_sql import split_sql, strict_int_sql
 from linework.sinks.tables import write_table
-from linework.sinks.text import write_lines
+from linework.sinks.text import refuse_nested_outputs, write_lines
 from linework.sources.lines import read_line_table
 
 
@@ -81,6 +81,7 @@ def _valid(parsed: DataFrame, quarantine: str | None) -> DataFrame:
 
 def group_min_second(spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Smallest second value per first value: ``first, min_second``."""
+    refuse_nested_outputs(output, quarantine)
     result = aggregates.group_min(_valid(parse_pairs(spark, tables_dir), quarantine), "first", "second")
     if output:
         write_lines(result, output, ["first", "min_second"], order_by=["first"])
@@ -89,6 +90,7 @@ def group_min_second(spark: SparkSession, tables_dir: str, output: str | None =
 
 def group_min_first(spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Smallest first value per second value, minimum first: ``min_first, second``."""
+    refuse_nested_outputs(output, quarantine)
     result = aggregates.group_min_by_second(_valid(parse_pairs(spark, tables_dir), quarantine))
     if output:
         write_lines(result, output, ["min_first", "second"], order_by=["second"])
@@ -97,6 +99,7 @@ def group_min_first(spark: SparkSession, tables_dir: str, output: str | None = N
 
 def sort_pairs_distinct(spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Distinct pairs in ascending order of first, then second."""
+    refuse_nested_outputs(output, quarantine)
     result = ordering.sort_distinct(_valid(parse_pairs(spark, tables_dir), quarantine), ["first", "second"])
     if output:
         write_lines(result, output, ["first", "second"])
@@ -105,6 +108,7 @@ def sort_pairs_distinct(spark: SparkSession, tables_dir: str, output: str | None
 
 def sort_triples_distinct_desc(spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Distinct triples in descending order of first, second, third."""
+    refuse_nested_outputs(output, quarantine)
     result = ordering.sort_distinct(_valid(parse_triples(spark, tables_dir), quarantine), ["first", "second", "third"], descending=True)
     if output:
         write_lines(result, output, ["first", "second", "third"])

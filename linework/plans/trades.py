@@ -19,7 +19,7 @@ from linework.functions.text import format_line
 from linework.operators import aggregates, joins, records
 from linework.plans.duckdb_sql import split_sql, strict_int_sql
 from linework.sinks.tables import write_table
-from linework.sinks.text import refuse_output_over_input, write_lines
+from linework.sinks.text import refuse_nested_outputs, refuse_output_over_input, write_lines
 from linework.sources.lines import read_line_table, read_table
 
 _PARSED_SQL = f"""
@@ -118,6 +118,7 @@ def user_trade_totals(
     live table. With ``output`` the rows are written as ``name<TAB>total``
     lines in id byte order.
     """
+    refuse_nested_outputs(output, quarantine)
     users = users if users is not None else read_users(spark, tables_dir)
     result = join_users_trades(users, _valid(parse_trades(spark, tables_dir), quarantine))
     if output:

@@ -20,7 +20,7 @@ from linework.functions.numbers import sum_or_fail
 from linework.operators import aggregates, records, sketches
 from linework.plans.duckdb_sql import split_sql, strict_int_sql
 from linework.sinks.tables import write_outcomes, write_table
-from linework.sinks.text import write_lines, write_routed
+from linework.sinks.text import refuse_nested_outputs, write_lines, write_routed
 from linework.sources.lines import read_line_table
 
 RECORD_COLUMNS = ("file_name", "line_no", "arrived_at", "subscriber", *aggregates.TRAFFIC_MEASURES)
@@ -131,6 +131,7 @@ def traffic_totals(spark: SparkSession, tables_dir: str, output: str | None = No
     subscriber byte order; with ``quarantine`` the invalid lines (with
     ``file_name`` and ``line_no``) are written as a table.
     """
+    refuse_nested_outputs(output, quarantine)
     totals = _totals(spark, tables_dir, quarantine)
     if output:
         write_lines(totals, output, list(TOTAL_COLUMNS), order_by=["subscriber"])
@@ -143,6 +144,7 @@ def traffic_totals_routed(spark: SparkSession, tables_dir: str, output: str | No
     Routing happens after summing. With ``output`` each bucket is written to
     ``output/bucket=<n>/`` sorted by subscriber bytes.
     """
+    refuse_nested_outputs(output, quarantine)
     totals = _totals(spark, tables_dir, quarantine).withColumn("bucket", aggregates.route_by_length("subscriber"))
     if output:
         write_routed(totals, output, list(TOTAL_COLUMNS), route="bucket", order_by=["subscriber"])

@@ -135,17 +135,16 @@ def word_count_needle(
 ) -> DataFrame:
     """Word count plus the number of lines containing ``needle`` as a job metric.
 
-    Pass an :class:`~pyspark.sql.Observation`; after the first action on the
-    result (or after the write, with ``output``)
-    ``observation.get["needle_lines"]`` holds the line count. Without one
-    the rows are computed alone.
+    After the first action on the result (or after the write, with
+    ``output``) ``observation.get["needle_lines"]`` holds the line count. The
+    observation is the one given, or a new one; the result carries it as its
+    attribute ``observation``.
     """
-    lines = _words(spark, tables_dir)
-    if observation is None:
-        return tokens.word_count(lines)
-    counts = observed_word_count(lines, observation, needle, ordered=bool(output))
+    observation = observation or Observation()
+    counts = observed_word_count(_words(spark, tables_dir), observation, needle, ordered=bool(output))
     if output:
         write_lines(counts, output, ["token", "n"])
+    counts.observation = observation
     return counts
 
 

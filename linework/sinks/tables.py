@@ -16,12 +16,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.sinks.text import refuse_output_over_input
+
 RECORD = "record"
 QUARANTINE = "quarantine"
 
 
 def write_table(df: DataFrame, output: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as Parquet to ``output``, replacing what was there."""
+    """Write ``df`` as Parquet to ``output``, replacing what was there.
+
+    Refuses an output folder that holds files which ``df`` reads.
+    """
+    refuse_output_over_input(df, output)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

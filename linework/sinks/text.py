@@ -44,6 +44,15 @@ def refuse_output_over_input(df: DataFrame, output: str) -> None:
             raise OutputOverlapsInput(f"output {output!r} contains input file {path!r}")
 
 
+def refuse_nested_outputs(*outputs: str | None) -> None:
+    """Raise :class:`OutputOverlapsInput` when one output of a job lies in another, which would replace it."""
+    places = [_normalise(o, uri=False) + "/" for o in outputs if o]
+    for i, place in enumerate(places):
+        for other in places[:i] + places[i + 1 :]:
+            if place.startswith(other):
+                raise OutputOverlapsInput(f"output {place!r} lies in output {other!r} of the same job")
+
+
 def write_lines(
     df: DataFrame,
     output: str,

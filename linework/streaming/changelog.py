@@ -41,6 +41,20 @@ def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     )
 
 
+def _refuse_new_checkpoint(spark: SparkSession, table: str) -> None:
+    """Fail when a stream begins at batch 0 over a table that has later batches.
+
+    Its batches would replace the table's own, so either the stream must go on
+    from its old checkpoint or the table must be a new one.
+    """
+    try:
+        newest = read_changes(spark, table).agg(F.max(BATCH_COLUMN)).first()[0]
+    except AnalysisException:
+        return
+    if newest:
+        raise ValueError(f"table {table!r} has batches up to {newest}, but the stream starts with a new checkpoint")
+
+
 def changelog_writer(table: str, keys: Sequence[str] = (), compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch's changed rows to ``table``.
 
@@ -49,6 +63,8 @@ def changelog_writer(table: str, keys: Sequence[str] = (), compact_every: int |
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            _refuse_new_checkpoint(batch.sparkSession, table)
         write_batch(batch, batch_id, table)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact(batch.sparkSession, table, keys, upto=batch_id)

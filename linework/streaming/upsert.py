@@ -2,25 +2,25 @@
 
 Each micro-batch of landed lines is merged into the totals table:
 
-1. lines of files already applied by an earlier batch are dropped (the
-   *applied files* ledger), and copies of the same ``(file_name, line_no)``
-   inside the batch collapse to one, so a re-delivered file adds nothing;
+1. lines already applied by an earlier version are dropped (the *applied lines*
+   ledger keeps the line ranges of every file), and copies of the same
+   ``(file_name, line_no)`` inside the batch collapse to one, so a re-delivered
+   file adds nothing and a file that arrives in parts adds every part once;
 2. the remaining lines are validated; invalid ones go to the quarantine;
 3. the batch's per-subscriber sums are added to the previous totals of the
    subscribers it touches, and only those subscribers' new totals are
-   written, as the batch's partition of a changelog table
+   written, as the next version of a changelog table
    (:mod:`linework.streaming.changelog`); every ``COMPACT_EVERY`` versions a
    snapshot of the whole table is written so that reading it stays bounded;
-4. the batch's file names go to the ledger, and a commit row marks the
+4. the batch's line ranges go to the ledger, and a commit row marks the
    version complete.
 
-A batch therefore writes in proportion to what it touches, not to the size
-of the table. Every write replaces only the partition of its own batch id,
-and a batch reads only versions older than itself, so replaying a batch after
-a crash rewrites exactly the same data: the table is safe to rerun and
-restart.
-Files are assumed to land whole (all lines of a delivery in the same batch),
-which holds when they are picked up by the streaming file source.
+A batch therefore writes in proportion to what it touches, not to the size of
+the table. The version is the one after the last commit, whoever made it, so
+streams with different checkpoints and merges outside a stream can follow one
+another. A batch that failed before its commit left a version that the next
+one replaces; a batch that is replayed after its commit finds its lines in the
+ledger and adds nothing. Only one writer may work on a table at a time.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -44,7 +44,7 @@ COMPACT_EVERY = 24
 
 
 def _paths(root: str) -> dict[str, str]:
-    return {name: os.path.join(root, name) for name in ("totals", "applied_files", "quarantine", "commits")}
+    return {name: os.path.join(root, name) for name in ("totals", "applied_lines", "quarantine", "commits")}
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -54,13 +54,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def last_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Newest committed version (batch id), optionally older than ``before``."""
+def last_version(spark: SparkSession, root: str) -> int | None:
+    """Newest committed version."""
     commits = _read_or_none(spark, _paths(root)["commits"])
     if commits is None:
         return None
-    if before is not None:
-        commits = commits.filter(F.col(BATCH_COLUMN) < before)
     return commits.agg(F.max(BATCH_COLUMN)).first()[0]
 
 
@@ -79,25 +77,36 @@ def _add(left: str, right: str, name: str) -> F.Column:
     return F.coalesce(total, F.raise_error(F.lit(f"64-bit overflow while adding {name}")).cast("bigint")).alias(name)
 
 
-def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one batch of landed traffic lines into the table under ``root`` as version ``batch_id``.
+def _line_ranges(lines: DataFrame) -> DataFrame:
+    """``(file_name, first_line, last_line)``: the runs of consecutive lines that ``lines`` holds of each file."""
+    order = Window.partitionBy("file_name").orderBy("line_no")
+    runs = lines.select("file_name", "line_no").distinct().withColumn("_run", F.col("line_no") - F.row_number().over(order))
+    ranges = runs.groupBy("file_name", "_run").agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+    return ranges.drop("_run")
 
-    The batch is parsed once and kept (memory, then disk) while it feeds the
-    quarantine, the totals and the ledger; valid rows keep only their typed
-    columns. Copies of a ``(file_name, line_no)`` are collapsed after
-    parsing, on those narrow rows, so the de-duplication shuffle never
+
+def merge_landed(spark: SparkSession, lines: DataFrame, root: str) -> int:
+    """Merge a batch of landed traffic lines into the table under ``root``; returns the new version.
+
+    Lines that an earlier version has applied add nothing, so a batch may be
+    merged again. The batch is parsed once and kept (memory, then disk) while
+    it feeds the quarantine, the totals and the ledger; valid rows keep only
+    their typed columns. Copies of a ``(file_name, line_no)`` are collapsed
+    after parsing, on those narrow rows, so the de-duplication shuffle never
     carries whole log lines.
     """
     paths = _paths(root)
+    previous = last_version(spark, root)
+    version = 0 if previous is None else previous + 1
     lines = lines.select("file_name", "line_no", "line", "arrived_at")
-    applied = _read_or_none(spark, paths["applied_files"])
+    applied = _read_or_none(spark, paths["applied_lines"])
     if applied is not None:
-        # The ledger only meets the batch's distinct file names; the lines then
-        # meet the (small) set of new names, which adaptive execution
-        # broadcasts, so the lines are not shuffled for the check.
-        earlier = applied.filter(F.col(BATCH_COLUMN) < batch_id).select("file_name")
-        new_files = lines.select("file_name").distinct().join(earlier, "file_name", "left_anti")
-        lines = lines.join(new_files, "file_name", "left_semi")
+        # Only the ranges of the batch's own files meet its lines; they are few,
+        # and adaptive execution broadcasts them when they are small.
+        known = applied.filter(F.col(BATCH_COLUMN) < version).withColumnRenamed("file_name", "_file")
+        known = known.join(lines.select(F.col("file_name").alias("_file")).distinct(), "_file", "left_semi")
+        done = (F.col("file_name") == F.col("_file")) & F.col("line_no").between(F.col("first_line"), F.col("last_line"))
+        lines = lines.join(known, done, "left_anti")
     parsed = parse_traffic(lines)
     kept = parsed.select(
         "file_name", "line_no", "subscriber", *MEASURES, "reason",
@@ -105,11 +114,10 @@ def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str)
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         once = ["file_name", "line_no"]
-        write_batch(records.quarantined(kept).dropDuplicates(once), batch_id, paths["quarantine"])
+        write_batch(records.quarantined(kept).dropDuplicates(once), version, paths["quarantine"])
         valid = kept.filter(F.col("reason").isNull()).select(*once, "subscriber", *MEASURES).dropDuplicates(once)
         batch_totals = aggregates.traffic_totals(valid)
 
-        previous = last_version(spark, root, before=batch_id)
         if previous is None or _read_or_none(spark, paths["totals"]) is None:
             # Nothing committed yet, or only batches without valid lines.
             merged = batch_totals
@@ -121,32 +129,21 @@ def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str)
             new = batch_totals.select("subscriber", *[F.col(m).alias(f"_new_{m}") for m in MEASURES])
             joined = new.join(touched, "subscriber", "left")
             merged = joined.select("subscriber", *[_add(m, f"_new_{m}", m) for m in MEASURES])
-        write_batch(merged, batch_id, paths["totals"])
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            compact(spark, paths["totals"], ["subscriber"], upto=batch_id)
-        write_batch(kept.select("file_name").distinct(), batch_id, paths["applied_files"])
-        write_batch(spark.range(1).select(F.lit(True).alias("committed")), batch_id, paths["commits"])
+        write_batch(merged, version, paths["totals"])
+        if version > 0 and version % COMPACT_EVERY == 0:
+            compact(spark, paths["totals"], ["subscriber"], upto=version)
+        write_batch(_line_ranges(kept), version, paths["applied_lines"])
+        write_batch(spark.range(1).select(F.lit(True).alias("committed")), version, paths["commits"])
     finally:
         kept.unpersist()
-
-
-def merge_landed(spark: SparkSession, lines: DataFrame, root: str) -> int:
-    """Merge a batch of landed lines outside a stream, as the next version; returns that version.
-
-    Running it again over files already applied adds nothing, because the
-    ledger of applied files filters them out.
-    """
-    previous = last_version(spark, root)
-    version = 0 if previous is None else previous + 1
-    apply_batch(spark, lines, version, root)
     return version
 
 
 def start_traffic_totals_upsert(stream: DataFrame, checkpoint: str, root: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Merge every micro-batch of landed traffic lines into the totals table under ``root``."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, batch, batch_id, root)
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_landed(batch.sparkSession, batch, root)
 
     query = (
         stream.writeStream.queryName("traffic_totals_upsert")

@@ -10,8 +10,8 @@ from linework.operators import joins, records
 from linework.plans.trades import join_users_trades
 
 # Made-up names and values for a small join.
-FILE1 = [("1", "zhangsan"), ("2", "lisi"), ("3", "wangwu")]
-FILE2 = [("1", "45"), ("2", "56"), ("3", "89")]
+FILE1 = [("1", "Ines Okafor"), ("2", "Bo Lindqvist"), ("3", "Tamar Reyes")]
+FILE2 = [("1", "310"), ("2", "27"), ("3", "604")]
 
 
 def join_lines(spark, file1, file2, extra=()):
@@ -33,20 +33,20 @@ def names_values(df):
 
 def test_given_join(spark):
     result = joins.require_matched(cogroup(join_lines(spark, FILE1, FILE2)))
-    assert names_values(result) == [("zhangsan", "45"), ("lisi", "56"), ("wangwu", "89")]
+    assert names_values(result) == [("Ines Okafor", "310"), ("Bo Lindqvist", "27"), ("Tamar Reyes", "604")]
 
 
 def test_numeric_ids_duplicates_and_markers(spark):
-    file2 = [("01", "#45"), ("2", "56"), ("2", "57"), ("3", "89\tmore")]
+    file2 = [("01", "#310"), ("2", "27"), ("2", "28"), ("3", "604\tmore")]
     result = joins.require_matched(cogroup(join_lines(spark, FILE1, file2)))
-    assert names_values(result) == [("zhangsan", "#45"), ("lisi", "57"), ("wangwu", "89")]
+    assert names_values(result) == [("Ines Okafor", "#310"), ("Bo Lindqvist", "28"), ("Tamar Reyes", "604")]
 
 
 def test_unmatched_id_fails_naming_it_or_is_dropped(spark):
     lines = join_lines(spark, FILE1 + [("4", "solo")], FILE2)
     with pytest.raises(Exception, match="join id 4 has a name but no value"):
         joins.require_matched(cogroup(lines)).collect()
-    assert names_values(joins.matched(cogroup(lines))) == [("zhangsan", "45"), ("lisi", "56"), ("wangwu", "89")]
+    assert names_values(joins.matched(cogroup(lines))) == [("Ines Okafor", "310"), ("Bo Lindqvist", "27"), ("Tamar Reyes", "604")]
 
 
 def test_untagged_path_fails_naming_it(spark):
@@ -69,11 +69,11 @@ def test_join_quarantine_reasons(spark):
 
 def test_users_with_trades_full_outer(spark):
     # Made-up users and trades.
-    users = spark.createDataFrame([(1, "Allen"), (2, "martin"), (3, "Bryant"), (4, "Dana"), (5, None), (None, "ghost"), (2, "adam")], "id int, name string")
-    trades = spark.createDataFrame([("1", 12), ("2", 24), ("2", 12), ("3", 45), ("9", 7), ("01", 5)], "id string, amount bigint")
+    users = spark.createDataFrame([(1, "Priya"), (2, "otto"), (3, "Noor"), (4, "Dana"), (5, None), (None, "ghost"), (2, "adam")], "id int, name string")
+    trades = spark.createDataFrame([("1", 31), ("2", 8), ("2", 9), ("3", 70), ("9", 7), ("01", 5)], "id string, amount bigint")
     got = {r.id: (r.name, r.total) for r in join_users_trades(users, trades).collect()}
     assert got == {
-        "1": ("Allen", 12), "2": ("martin", 36), "3": ("Bryant", 45), "4": ("Dana", 0),
+        "1": ("Priya", 31), "2": ("otto", 17), "3": ("Noor", 70), "4": ("Dana", 0),
         "5": (None, 0), "9": ("", 7), "01": ("", 5),
     }
 
@@ -91,10 +91,10 @@ def test_users_export_prints_null_and_keeps_every_row(spark, workdir):
     from linework.plans.trades import export_users
 
     # Made-up users, including a NULL name, a NULL id and a repeated id.
-    users = spark.createDataFrame([(1, "Allen"), (5, None), (None, "x"), (1, "Allen\tB")], "id int, name string")
+    users = spark.createDataFrame([(1, "Priya"), (5, None), (None, "x"), (1, "Priya\tB")], "id int, name string")
     out = os.path.join(workdir, "users")
     export_users(users, out)
-    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(["1\tAllen", "5\tnull", "null\tx", "1\tAllen\tB"])
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(["1\tPriya", "5\tnull", "null\tx", "1\tPriya\tB"])
 
 
 def test_untagged_path_fails_even_when_the_tag_is_not_selected(spark):

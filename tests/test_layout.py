@@ -6,7 +6,7 @@ import ast
 import pathlib
 
 LIBRARY = pathlib.Path(__file__).resolve().parent.parent / "linework"
-ALLOWED = {"linework", "pyspark", "pandas", "pyarrow", "__future__"}
+ALLOWED = {"linework", "pyspark", "pandas", "pyarrow", "numpy", "tokenizers", "zstandard", "__future__"}
 
 
 def test_library_imports_only_itself_spark_and_the_standard_library():

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from linework.operators import ordering
 from linework.plans import cli, id_joins, keyed_tokens, pairs, trades, traffic, words
 from oracle import assert_same_rows, physical_plan
 
@@ -111,11 +112,13 @@ def test_users_trades_join_reuses_the_aggregate_partitioning(spark, sf001):
     assert len(found) == 2 and all("hashpartitioning" in e for e in found)
 
 
-def test_secondary_sort_range_partitions_on_the_full_key(spark, sf001):
-    plan = physical(pairs.pairs_secondary_sort(spark, sf001))
+def test_secondary_sort_range_partitions_on_the_full_key(spark, sf001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordering, "checkpointed", lambda df: stored.append(df) or df)
+    pairs.pairs_secondary_sort(spark, sf001)
+    plan = physical(stored[0])
     ranged = re.search(r"rangepartitioning\((.*?), \d+\)", plan).group(1)
     assert [key.split("#")[0] for key in ranged.split(", ")] == ["first", "second", "file_name", "line_no"]
-    assert "BroadcastExchange" in plan
 
 
 def test_needle_metric_equals_needle_line_count(spark, sf001, workdir):

@@ -119,10 +119,9 @@ def test_upsert_ignores_redelivered_files_and_replays(spark, workdir):
     expected = {"s1": (21, 21, 21, 21), "s2": (2, 2, 2, 2)}
     assert {r.subscriber: tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()} == expected
 
-    # Replaying the newest batch by hand changes nothing.
-    last = upsert.last_version(spark, root)
+    # Merging an applied batch once more changes nothing.
     batch = spark.read.parquet(os.path.join(landing, "phase-1"))
-    upsert.apply_batch(spark, batch, last, root)
+    upsert.merge_landed(spark, batch, root)
     assert {r.subscriber: tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()} == expected
     quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
     assert quarantined.count() == 1
@@ -221,8 +220,8 @@ def test_upsert_writes_only_touched_subscribers_and_snapshots(spark, workdir, mo
     totals = os.path.join(root, "totals")
     assert spark.read.parquet(totals).filter("batch_id = 5").count() == 2
     assert sorted({r.upto for r in spark.read.parquet(os.path.join(totals, "_snapshots")).collect()}) == [2, 4]
-    # Replaying the last version by hand leaves the table unchanged.
-    upsert.apply_batch(spark, spark.createDataFrame(files[5], jobs.TRAFFIC_SCHEMA), 5, root)
+    # Merging the last file once more leaves the totals unchanged.
+    upsert.merge_landed(spark, spark.createDataFrame(files[5], jobs.TRAFFIC_SCHEMA), root)
     assert {r.subscriber: tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()} == expected
 
 
@@ -294,3 +293,35 @@ def test_routed_export_of_the_running_totals(spark, workdir):
     for bucket in (0, 1):
         got = [r.value for r in spark.read.text(os.path.join(out, f"bucket={bucket}")).collect()]
         assert got == [r.value for r in spark.read.text(os.path.join(expected_out, f"bucket={bucket}")).collect()]
+
+
+def test_upsert_applies_every_line_once_across_parts_merges_and_checkpoints(spark, workdir):
+    root, landing, ckpt = (os.path.join(workdir, p) for p in ("table", "landing", "ckpt"))
+    # Made-up log lines; one file arrives in two parts.
+    rows = traffic_rows("kpi/f1.log", [log_line("s1", n, n, n, n) for n in (1, 2, 4, 8)], 1)
+    other = traffic_rows("kpi/f2.log", [log_line("s2", 5, 5, 5, 5)], 2)
+    later = traffic_rows("kpi/f3.log", [log_line("s1", 100, 100, 100, 100)], 3)
+
+    def totals():
+        return {r.subscriber: r.up_packets for r in upsert.current_totals(spark, root).collect()}
+
+    upsert.merge_landed(spark, spark.createDataFrame(other, jobs.TRAFFIC_SCHEMA), root)
+    land(spark, rows[:2], landing, 0, jobs.TRAFFIC_SCHEMA)
+    run(spark, landing, lambda s: upsert.start_traffic_totals_upsert(s, ckpt, root), jobs.TRAFFIC_SCHEMA)
+    assert totals() == {"s1": 3, "s2": 5}
+    upsert.merge_landed(spark, spark.createDataFrame(rows[1:3], jobs.TRAFFIC_SCHEMA), root)
+    land(spark, rows[2:], landing, 1, jobs.TRAFFIC_SCHEMA)
+    run(spark, landing, lambda s: upsert.start_traffic_totals_upsert(s, ckpt, root), jobs.TRAFFIC_SCHEMA)
+    assert totals() == {"s1": 15, "s2": 5}
+    land(spark, later, landing, 2, jobs.TRAFFIC_SCHEMA)
+    run(spark, landing, lambda s: upsert.start_traffic_totals_upsert(s, ckpt + "-new", root), jobs.TRAFFIC_SCHEMA)
+    assert totals() == {"s1": 115, "s2": 5}
+
+
+def test_changelog_refuses_a_new_checkpoint_over_a_kept_table(spark, workdir):
+    landing, ckpt, table = (os.path.join(workdir, p) for p in ("landing", "ckpt", "counts"))
+    for phase in range(2):
+        land(spark, word_rows(f"p{phase}", ["a b"]), landing, phase)
+        run(spark, landing, lambda s: jobs.start_word_count(s, ckpt, table))
+    with pytest.raises(Exception, match="new checkpoint"):
+        run(spark, landing, lambda s: jobs.start_word_count(s, ckpt + "-new", table))
