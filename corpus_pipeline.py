@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm import mixing, packing, quality, queries, secrets, similar
-from linework.llm.checkpoints import shared_folder
+from linework.sinks.checkpoints import shared_folder
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
