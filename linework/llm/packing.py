@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -24,7 +24,9 @@ PIECES_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 )
 #: Distinct words whose token ids a worker keeps; the store is emptied when it is full.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+#: Marks that end a word; the tokenizer treats them apart from the letters before them.
+MARKS = ".,;:!?*%&$#|"
 
 
 class WordEncoder:
@@ -41,21 +43,40 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def _add(self, words: set[str]) -> None:
+        """Encode words; those of letters and closing marks by their lower-case letters and marks."""
         import numpy as np
 
+        split = {}
+        for word in words:
+            letters = word.rstrip(MARKS)
+            plain = letters.lower() if letters.isascii() else letters
+            if plain != word and letters.isalpha():
+                split[word] = plain, word[len(letters) :]
+        whole = {part for parts in split.values() for part in parts}.union(words.difference(split))
+        new = list(whole.difference(self._known))
+        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        self._known.update((w, self._known[a] + self._known[b]) for w, (a, b) in split.items())
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            new = list(set(words).difference(self._known))
+            new = set(words).difference(self._known)
             if new:
                 if len(self._known) + len(new) > CACHED_WORDS:
                     self._known.clear()
-                    new = list(set(words))
-                encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+                    new = set(words)
+                self._add(new)
             yield b"".join(map(self._known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(tokenizer_json)
+
+
 def cut_lengths(tokens: int, capacity: int) -> Iterator[int]:
     """Lengths of the pieces of a document: whole sequences, then halves, quarters and so on."""
     for _ in range(tokens // capacity):
@@ -110,7 +131,7 @@ class Bins:
 def _pack_partition(
     batches: Iterator[pa.RecordBatch], tokenizer_json: str, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer_json)
+    encoder = _encoder(tokenizer_json)
     end = end_id.to_bytes(4, "little")
     bins = Bins(capacity, TaskContext.get().partitionId() << 40)
     for batch in batches:

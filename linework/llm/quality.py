@@ -110,7 +110,7 @@ def train(samples: DataFrame, waves: int = 256, ridge: float = 1e-3, width: floa
     if not known or moments.share in (0.0, 1.0):
         rows.unpersist()
         return model
-    parts = rows.where("fit").select("x", "label").repartition(TRAINING_PARTS, "x")
+    parts = rows.where("fit").select("x", "label").repartition(TRAINING_PARTS)
     sums = parts.mapInArrow(partial(_normal_equations, model=model), "sums binary").collect()
     total = sum(np.frombuffer(r.sums).reshape(waves + 1, waves + 2) for r in sums)
     penalty = ridge * max(total[0, 0], 1.0) / waves * np.eye(waves + 1)

@@ -80,8 +80,8 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics of every document and the verdict of fixed and learned quality rules."""
     docs = _documents(spark, tables).select("doc_id", "text")
-    labelled = labelled(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    counted = labelled.select((F.col("quality") == 1).alias("keep"), text_statistics(whole_text()).alias("counts"))
+    known = labelled(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    counted = known.select((F.col("quality") == 1).alias("keep"), text_statistics(whole_text()).alias("counts"))
     learned = rules.learn(counted.select("keep", *_rule_features()), list(text_shares("counts")) + ["repeats"])
     judged = docs.select("doc_id", text_statistics(whole_text()).alias("counts"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
