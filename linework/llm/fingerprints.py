@@ -8,23 +8,26 @@ the texts differ; a cell with a single digest gives it away, and taking that
 digest out of its other cells frees the next. If the table is too small for the
 difference, the comparison is repeated with larger ones.
 
-A sketch is held as the sorted array of its non-empty cells, so adding,
-subtracting and peeling are all the same step: put entries together, sort them
-by cell and merge those of one cell. All of it runs as column expressions.
+A stored sketch is the sorted array of its non-empty cells. Comparisons hold the
+cells of all pairs as rows, so that subtracting and peeling are the same step for
+all of them at once: put entries together and add up those of one cell.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.llm.columns import let, whole_text
+from linework.sinks.checkpoints import checkpointed
 
 #: A passage is a line; longer ones are cut every 500 characters.
 PASSAGE = r"[^\n]{1,500}"
 #: Cells in each of the three parts: the stored sketch, then what a failed comparison tries next.
 SIZES = (16, 128, 1024, 16_384)
-PARTS, PEELING_ROUNDS = 3, 24
+PARTS, PEELING_ROUNDS = 3, 4
 #: Documents in one slice of the order by id.
 SLICE_ROWS = 2000
 
@@ -38,20 +41,17 @@ def passages(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
+def _cells(key: Column, size: int) -> list[Column]:
+    """The cell of the digest ``key`` in each part."""
+    return [
+        (F.pmod(F.shiftrightunsigned(key, 20 * part), F.lit(size)) + part * size).cast("int") for part in range(PARTS)
+    ]
+
+
 def _entries(key: Column, n: Column, size: int) -> Column:
     """What adding ``n`` times the digest ``key`` changes: one entry in each part."""
-    check = F.hash(key)
-    return F.array(
-        *[
-            F.struct(
-                (F.pmod(F.shiftrightunsigned(key, 20 * part), F.lit(size)) + part * size).cast("int").alias("cell"),
-                n.cast("int").alias("n"),
-                key.alias("key"),
-                check.alias("check"),
-            )
-            for part in range(PARTS)
-        ]
-    )
+    fields = n.cast("int").alias("n"), key.alias("key"), F.hash(key).alias("check")
+    return F.array(*[F.struct(cell.alias("cell"), *fields) for cell in _cells(key, size)])
 
 
 def _merged(entries: Column) -> Column:
@@ -91,57 +91,82 @@ def sketch(keys: Column, size: int) -> Column:
     return _merged(F.flatten(F.transform(keys, lambda key: _entries(key, F.lit(1), size))))
 
 
-def differing(a: Column, b: Column, size: int) -> Column:
-    """The digests that only one of two sketches holds, or NULL if they can't be recovered."""
-    negative = F.transform(b, lambda c: c.withField("n", -c["n"]))
+def _merge(cells: DataFrame) -> DataFrame:
+    """Add up the entries of each cell and leave out empty cells; recovered digests stay apart."""
+    total = cells.groupBy("pair", "digest", "cell").agg(
+        F.sum("n").cast("int").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check")
+    )
+    return total.where("n != 0 OR key != 0")
 
-    def peel(state: Column, _: Column) -> Column:
-        single = F.filter(
-            state["cells"], lambda c: ((c["n"] == 1) | (c["n"] == -1)) & (c["check"] == F.hash(c["key"]))
-        )
-        found = F.array_distinct(F.transform(single, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
-
-        def taken_out(keys: Column) -> Column:
-            out = F.flatten(F.transform(keys, lambda k: _entries(k["key"], -k["n"], size)))
-            return F.struct(
-                _merged(F.concat(state["cells"], out)).alias("cells"),
-                F.concat(state["keys"], F.transform(keys, lambda k: k["key"])).alias("keys"),
-                F.lit(False).alias("stuck"),
-            )
 
-        stuck = F.struct(state["cells"].alias("cells"), state["keys"].alias("keys"), F.lit(True).alias("stuck"))
-        return F.when(state["stuck"] | (F.size(state["cells"]) == 0), state).otherwise(
-            let(found, lambda keys: F.when(F.size(keys) > 0, taken_out(keys)).otherwise(stuck))
-        )
+def _peel(cells: DataFrame, part: int, size: int) -> DataFrame:
+    """Move digests that are alone in a cell of one part out of the table.
 
-    start = F.struct(
-        _merged(F.concat(a, negative)).alias("cells"),
-        F.array().cast("array<bigint>").alias("keys"),
-        F.lit(False).alias("stuck"),
+    A digest has one cell in each part, so none is taken out twice.
+    """
+    alone = F.col("digest").isNull() & F.col("n").isin(1, -1) & (F.col("check") == F.hash("key"))
+    alone &= F.col("cell").between(part * size, (part + 1) * size - 1)
+    none, fields = F.lit(None).cast("bigint").alias("digest"), ["n", "key", "check"]
+    elsewhere = [
+        F.struct(none, cell.alias("cell"), (-F.col("n")).alias("n"), "key", "check")
+        for other, cell in enumerate(_cells(F.col("key"), size))
+        if other != part
+    ]
+    recovered = F.struct(F.col("key").alias("digest"), F.lit(-1).alias("cell"), *fields)
+    moved = F.when(alone, F.array(recovered, *elsewhere)).otherwise(F.array(F.struct("digest", "cell", *fields)))
+    return _merge(cells.select("pair", F.inline(moved)))
+
+
+def differing(pairs: DataFrame, size: int) -> DataFrame:
+    """Subtract the sketches of ``b`` from those of ``a`` and peel what is left.
+
+    ``pairs`` has a unique ``pair`` and the digests ``a`` and ``b``. The result has a row
+    ``(pair, digest, n)`` for each digest that only ``a`` (``n`` = 1) or only ``b`` (-1) holds. Rows with
+    a NULL digest are cells that could not be peeled: the table is too small for that pair.
+    """
+    sides = F.array(
+        F.struct(F.lit(1).alias("n"), F.col("a").alias("keys")), F.struct(F.lit(-1).alias("n"), F.col("b").alias("keys"))
     )
-    rounds = F.sequence(F.lit(1), F.lit(PEELING_ROUNDS))
-    return F.aggregate(rounds, start, peel, lambda s: F.when(F.size(s["cells"]) == 0, s["keys"]))
+    # All cells of a pair stay in one task from here on, so none of the steps below shuffles.
+    digests = pairs.repartition("pair").select("pair", F.inline(sides)).select("pair", "n", F.explode("keys").alias("key"))
+    entries = digests.select("pair", F.inline(_entries(F.col("key"), F.col("n"), size)))
+    cells = _merge(entries.withColumn("digest", F.lit(None).cast("bigint")))
+    for turn in range(PEELING_ROUNDS * PARTS):
+        cells = _peel(cells, turn % PARTS, size)
+    return cells.select("pair", "digest", "n")
 
 
-def likeness(keys_a: Column, sketch_a: Column, keys_b: Column, sketch_b: Column) -> Column:
-    """Shared passages as a part of all passages of two texts, by their sketches; 1 for two texts without any.
+def likeness(pairs: DataFrame) -> DataFrame:
+    """``(pair, likeness)``: shared passages as a part of all passages of two texts; 1 for two texts without any.
 
-    The stored sketches are tried first, then larger ones. Should even the largest
-    fail, the digests are compared themselves.
+    ``pairs`` is as in :func:`differing`, and is read several times. Pairs whose
+    difference can't be recovered from small sketches are compared by larger ones.
+    Should even the largest fail, the digests are compared themselves.
     """
-    first, *larger = SIZES
-    attempts = [F.array_size(differing(sketch_a, sketch_b, first))]
-    attempts += [F.array_size(differing(sketch(keys_a, size), sketch(keys_b, size), size)) for size in larger]
-    exact = F.size(F.array_except(keys_a, keys_b)) + F.size(F.array_except(keys_b, keys_a))
-    both = F.size(keys_a) + F.size(keys_b)
-    shared = let(F.coalesce(*attempts, exact), lambda n: (both - n) / (both + n))
-    return F.when(both == 0, 1.0).otherwise(shared)
-
-
-def as_text(cells: Column) -> Column:
-    """A sketch in printable form: cell, count, digest and check of each cell, in hexadecimal."""
+    waiting, solved = pairs, []
+    for size in SIZES:
+        counts = differing(waiting, size).groupBy("pair").agg(
+            F.count("digest").alias("found"), (F.count("*") > F.count("digest")).alias("stuck")
+        )
+        counts = checkpointed(counts)
+        solved.append(counts.where("NOT stuck").select("pair", "found"))
+        stuck = counts.where("stuck").select("pair")
+        waiting = waiting.join(stuck, "pair", "left_semi")
+        if stuck.isEmpty():
+            break
+    else:
+        exact = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
+        solved.append(waiting.select("pair", exact.cast("long").alias("found")))
+    both, found = F.size("a") + F.size("b"), F.coalesce("found", F.lit(0))
+    sizes = pairs.select("pair", both.alias("both"))
+    shared = F.when(F.col("both") == 0, 1.0).otherwise((F.col("both") - found) / (F.col("both") + found))
+    return sizes.join(reduce(DataFrame.union, solved), "pair", "left").select("pair", shared.alias("likeness"))
+
+
+def fingerprint(keys: Column) -> Column:
+    """The stored sketch in printable form: cell, count, digest and check of each cell, in hexadecimal."""
     return F.array_join(
-        F.transform(cells, lambda c: F.concat_ws(".", c["cell"], c["n"], F.hex(c["key"]), F.hex(c["check"]))), " "
+        F.transform(sketch(keys, SIZES[0]), lambda c: F.concat_ws(".", c["cell"], c["n"], F.hex(c["key"]), F.hex(c["check"]))), " "
     )
 
 
@@ -172,8 +197,3 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     order = Window.partitionBy("place.slice").orderBy("place.copy", F.asc_nulls_first("doc_id"), "text")
     following = {f"next_{c}": F.lead(c).over(order) for c in columns}
     return placed.withColumns(following).where("NOT place.copy").drop("place")
-
-
-def fingerprint(docs: DataFrame) -> DataFrame:
-    """Add to ``docs`` its digests ``passages`` and its stored ``sketch``. A NULL text counts as empty."""
-    return docs.withColumn("passages", passages(whole_text())).withColumn("sketch", sketch(F.col("passages"), SIZES[0]))

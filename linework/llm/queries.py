@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linework.llm import fingerprints, mixing, packing, passages, quality, rules, scoring, secrets, similar, suffixes
 from linework.llm.columns import hash_sample, whole_text
 from linework.llm.statistics import text_shares, text_statistics
+from linework.sinks.checkpoints import checkpointed
 
 #: Labelled documents on which the quality models are fitted, at most (about).
 LABELLED_ROWS = 20_000
@@ -104,23 +105,37 @@ def revision_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     The edited version ends with the beginning of the next document.
     """
     docs = _documents(spark, tables).select("doc_id", whole_text().alias("text"))
-    pairs = fingerprints.with_next(fingerprints.fingerprint(docs), ["text", "passages", "sketch"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(
         F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)
     )
-    compared = pairs.withColumn("edited", edited).withColumn("edited_passages", fingerprints.passages(F.col("edited")))
-    sizes = fingerprints.SIZES
-    compared = compared.withColumn("edited_sketch", fingerprints.sketch(F.col("edited_passages"), sizes[0]))
-    own = F.col("passages"), F.col("sketch")
-    return compared.select(
+    digests = docs.withColumn("passages", fingerprints.passages(F.col("text")))
+    versions = fingerprints.with_next(digests, ["text", "passages"]).withColumn("edited", edited).select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        fingerprints.likeness(*own, F.col("edited_passages"), F.col("edited_sketch")).alias("near_edited"),
-        fingerprints.likeness(*own, F.col("next_passages"), F.col("next_sketch")).alias("near_next"),
+        "passages",
+        fingerprints.passages(F.col("edited")).alias("edited_passages"),
+        "next_passages",
+    )
+    versions = checkpointed(versions).withColumn("row", F.monotonically_increasing_id())
+    others = F.array(
+        F.struct((2 * F.col("row")).alias("pair"), F.col("edited_passages").alias("b")),
+        F.struct((2 * F.col("row") + 1).alias("pair"), F.col("next_passages").alias("b")),
+    )
+    alike = fingerprints.likeness(versions.select(F.col("passages").alias("a"), F.inline(others)))
+    near = alike.groupBy(F.shiftright("pair", 1).alias("row")).agg(
+        F.max(F.when(F.col("pair") % 2 == 0, F.col("likeness"))).alias("near_edited"),
+        F.max(F.when(F.col("pair") % 2 == 1, F.col("likeness"))).alias("near_next"),
+    )
+    return versions.join(near, "row").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.fingerprint(F.col("passages")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("edited_passages")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
     )
 
 

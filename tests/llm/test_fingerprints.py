@@ -23,31 +23,39 @@ def test_difference_recovers_the_changed_passages(spark, size):
         a = [_text(rng, 1) for _ in range(100)]
         b = a[changed:] + [_text(rng, 1) for _ in range(changed)]
         rows.append((changed, "\n".join(a), "\n".join(b)))
-    keys = [fp.passages(F.col(c)) for c in "ab"]
-    df = spark.createDataFrame(rows, "changed int, a string, b string")
-    found = df.select(
-        "changed",
-        fp.differing(*[fp.sketch(k, size) for k in keys], size).alias("found"),
-        F.concat(F.array_except(keys[0], keys[1]), F.array_except(keys[1], keys[0])).alias("expected"),
-    )
-    for row in found.collect():
-        assert len(row.expected) == 2 * row.changed
-        assert sorted(row.found) == sorted(row.expected)
+    df = spark.createDataFrame(rows, "pair long, a string, b string")
+    pairs = df.select("pair", fp.passages(F.col("a")).alias("a"), fp.passages(F.col("b")).alias("b"))
+    found = {(r.pair, r.digest, r.n) for r in fp.differing(pairs, size).collect()}
+    expected = set()
+    for r in pairs.collect():
+        assert len(set(r.a) - set(r.b)) == r.pair
+        expected |= {(r.pair, key, 1) for key in set(r.a) - set(r.b)}
+        expected |= {(r.pair, key, -1) for key in set(r.b) - set(r.a)}
+    assert found == expected
 
 
-def test_likeness_equals_the_share_of_common_passages(documents):
+@pytest.mark.parametrize("sizes", [fp.SIZES, (2, 16)])
+def test_likeness_equals_the_share_of_common_passages(spark, monkeypatch, sizes):
+    """Also where even the largest sketch is too small."""
+    monkeypatch.setattr(fp, "SIZES", sizes)
     rng = random.Random(2)
     base = [_text(rng, 1) for _ in range(900)]
-    texts = [None, "", "One.", "One.", " ".join(base), " ".join(base[:600]), " ".join(base[:600] + base[:5]), "x" * 5000]
-    docs = fp.fingerprint(documents(list(enumerate(texts))))
-    pairs = fp.with_next(docs, ["text", "passages", "sketch"])
-    alike = fp.likeness(*[F.col(c) for c in ("passages", "sketch", "next_passages", "next_sketch")])
-    union, common = F.array_union("passages", "next_passages"), F.array_intersect("passages", "next_passages")
-    rows = pairs.select("doc_id", "next_text", alike.alias("alike"), F.try_divide(F.size(common), F.size(union)).alias("exact")).collect()
-    assert len(rows) == len(texts)
-    for r in rows:
-        assert r.next_text == texts[(r.doc_id + 1) % len(texts)]
-        assert r.alike == pytest.approx(1.0 if r.exact is None else r.exact)
+    texts = ["", "", "One.", "One.", "\n".join(base), "\n".join(base[:600]), "\n".join(base[:600] + base[-5:]), "x" * 5000]
+    rows = [(i, text, texts[(i + 1) % len(texts)]) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "pair long, a string, b string")
+    pairs = df.select("pair", fp.passages(F.col("a")).alias("a"), fp.passages(F.col("b")).alias("b"))
+    found = {r.pair: r.likeness for r in fp.likeness(pairs).collect()}
+    assert len(found) == len(texts)
+    for r in pairs.collect():
+        a, b = set(r.a), set(r.b)
+        assert found[r.pair] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+
+
+def test_equal_texts_have_equal_fingerprints(documents):
+    docs = documents([(1, "One.\nTwo."), (2, "One.\nTwo."), (3, "One."), (4, None), (5, "")])
+    rows = docs.orderBy("doc_id").select(fp.fingerprint(fp.passages(whole_text())).alias("f")).collect()
+    one, same, other, null, empty = [r.f for r in rows]
+    assert one == same != other and null == empty == ""
 
 
 def test_next_document_over_many_slices(documents, monkeypatch):
