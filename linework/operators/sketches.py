@@ -6,30 +6,18 @@ per-day sketch can be unioned into an overall one without reading the data
 twice. With ``lg_k = 14`` the relative standard error is about 0.8 %, so the
 5 % tolerance is more than six standard errors away.
 
-Heavy hitters use the Misra-Gries summary with ``k`` counters. Each task
-summarises its own partition with at most ``k`` counters (Arrow batches
-counted with ``pyarrow.compute.value_counts``, merged with pandas), only those counters are shuffled, and the
-per-token sums are the estimates. Every estimate undercounts by at most
-``N / (k + 1)``, where ``N`` is the number of tokens, because each pruning
-step that lowers a counter by ``d`` removes at least ``(k + 1) * d`` from the
-total count. Summaries are mergeable, so the result does not depend on how
-the input is partitioned.
+Heavy hitters use Spark's frequent-items sketches (``approx_top_k_accumulate``),
+which track a bounded number of tokens and are merged in the same two steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LG_K = 14
 #: Sets of scan tasks whose sketches are merged before the last step.
 MERGE_GROUPS = 256
-SUMMARY_SCHEMA = pa.schema([("token", pa.string()), ("n", pa.int64())])
 
 
 def _never_empty(column: str) -> Column:
@@ -75,31 +63,19 @@ def approx_distinct_by(df: DataFrame, group: str, column: str, alias: str, lg_k:
     return both.select(group, F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("bigint").alias(alias))
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counted = pc.value_counts(batch.column(0))
-            seen = pd.Series(counted.field("counts").to_numpy(zero_copy_only=False), index=counted.field("values").to_pandas())
-            counters = counters.add(seen, fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        summary = pd.DataFrame({"token": counters.index.astype(object), "n": counters.to_numpy(dtype="int64")})
-        yield pa.RecordBatch.from_pandas(summary, schema=SUMMARY_SCHEMA, preserve_index=False)
-
-    return summarise
-
-
-def heavy_hitters(tokens: DataFrame, column: str = "token", k: int = 10_000, report_share: float = 0.00075) -> DataFrame:
+def heavy_hitters(tokens: DataFrame, column: str = "token", tracked: int = 100_000, report_share: float = 0.00075) -> DataFrame:
     """Tokens whose estimated count is at least ``report_share`` of all tokens.
 
-    Estimates undercount by at most ``N / (k + 1)``. With the defaults every
-    token with a true share of at least 0.1 % is reported, none below
-    0.05 %, and each estimate is within 0.01 % of ``N``. ``N`` comes from a
-    separate JVM-side count of the tokens, so the Python summaries run once.
+    With the defaults every token with a true share of at least 0.1 % is
+    reported, none below 0.05 %, and each estimate is within 0.01 % of the
+    number of tokens. Tokens and their number are counted in one pass. An
+    empty table gives no rows.
     """
-    summaries = tokens.select(F.col(column)).mapInArrow(_misra_gries(k), "token string, n bigint")
-    merged = summaries.groupBy("token").agg(F.sum("n").alias("n"))
-    total = tokens.agg(F.count(F.lit(1))).scalar()
-    return merged.filter(F.col("n") >= F.lit(report_share) * total).select("token", F.col("n").cast("bigint").alias("n"))
+    groups = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group")
+    parts = tokens.select(F.col(column).alias("_token"), groups).groupBy("_group").agg(
+        F.expr(f"approx_top_k_accumulate(_token, {tracked})").alias("_part"), F.count(F.lit(1)).alias("_n")
+    )
+    merged = parts.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(_part, {tracked})").alias("_sketch"), F.sum("_n").alias("_total"))
+    most = int(2 / report_share)  # more tokens than this can't reach the share, even if overestimated
+    found = merged.select("_total", F.expr(f"inline(approx_top_k_estimate(_sketch, {most}))").alias("token", "n"))
+    return found.where(F.col("n") >= F.lit(report_share) * F.col("_total")).select("token", F.col("n").cast("bigint").alias("n"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linework.operators import tokens
 from linework.plans.words import write_counts
 from linework.sinks.text import OutputOverlapsInput
-from linework.sources.lines import read_line_table, read_text_lines
+from linework.sources.lines import read_line_table
 
 
 def _plain(path: str) -> str:
@@ -44,7 +44,7 @@ def count_words(spark: SparkSession, inputs: list[str], output: str | None, fmt:
     if fmt == "parquet":
         lines = spark.read.parquet(*inputs).select("line")
     elif fmt == "text":
-        lines = read_text_lines(spark, inputs).withColumnRenamed("value", "line")
+        lines = spark.read.option("recursiveFileLookup", "true").text(inputs).withColumnRenamed("value", "line")
     else:
         raise ValueError(f"unknown input format {fmt!r}")
     counts = tokens.word_count(lines)

@@ -191,6 +191,6 @@ def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_heavy_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frequent tokens with estimated counts, from Misra-Gries summaries of bounded size."""
+    """Frequent tokens with estimated counts, from sketches of bounded size."""
     toks = tokens.explode_tokens(_words(spark, tables_dir))
     return sketches.heavy_hitters(toks)

@@ -15,6 +15,8 @@ offset within its file.
 from __future__ import annotations
 
 import os
+import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,14 +49,6 @@ def _decoded_path() -> F.Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def _strip_scheme(path: str) -> str:
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 # Largest split table (one row per input split, about 100 bytes each) that is
 # broadcast to the line numbering join: 1M splits, about 128 TB of 128 MB splits.
 MAX_BROADCAST_SPLITS = 1_000_000
@@ -88,11 +82,11 @@ def read_text_lines(
 ) -> DataFrame:
     """Read text files as ``(file_name, line_no, value)``, one row per line.
 
-    ``paths`` may be a file, a folder or a list of both. Blank lines are
-    rows with value ``""``; LF, CRLF and CR all end a line. ``file_name`` is
-    the path relative to ``relative_to`` (by default the single folder
-    given, or the file's own folder), and ``line_no`` counts from 0 in
-    each file.
+    ``paths`` may be a file, a folder, a pattern or a list of these. Blank
+    lines are rows with value ``""``; LF, CRLF and CR all end a line.
+    ``file_name`` is the path relative to ``relative_to``, by default the
+    deepest folder that holds all inputs, so files of equal name in two
+    input folders stay apart. ``line_no`` counts from 0 in each file.
 
     The per-split offsets are joined back to the lines. That table has one
     row per input split; it is broadcast when the planned scan bounds it by
@@ -120,18 +114,26 @@ def read_text_lines(
     numbered = raw.join(blocks, ["_path", "_block"]).select(
         "_path", (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("line_no"), "value"
     )
-    return numbered.select(_relative_name(paths, relative_to).alias("file_name"), "line_no", "value")
-
-
-def _relative_name(paths: list[str], relative_to: str | None) -> F.Column:
-    path = F.col("_path")
-    own_name = F.substring_index(path, "/", -1)
-    base = relative_to if relative_to is not None else (paths[0] if len(paths) == 1 else None)
-    if base is None:
-        # Several inputs: name each file relative to its own folder.
-        return own_name
-    # Files under the base folder are named relative to it; a base that is
-    # itself a file leaves just the file's own name.
-    marker = _strip_scheme(base).rstrip("/") + "/"
-    at = F.instr(path, marker)
-    return F.when(at > 0, F.substring(path, at + len(marker), F.lit(2**31 - 1))).otherwise(own_name)
+    return numbered.select(_relative_name(spark, [relative_to] if relative_to else paths).alias("file_name"), "line_no", "value")
+
+
+def _location(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The file system of ``path``, and the full path there of the folder that holds what it names."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    folder = system.makeQualified(given)
+    while re.search(r"[*?\[{]", folder.toString()):
+        folder = folder.getParent()
+    if system.exists(folder) and system.getFileStatus(folder).isFile():
+        folder = folder.getParent()
+    return system.getUri().toString(), folder.toUri().getPath()
+
+
+def _relative_name(spark: SparkSession, bases: list[str]) -> F.Column:
+    """File names relative to the deepest folder common to ``bases``; full ones over several file systems."""
+    systems, folders = zip(*[_location(spark, base) for base in bases])
+    if len(set(systems)) > 1:
+        return F.col("_path")
+    folder = posixpath.commonpath(folders).rstrip("/") + "/"
+    path = F.regexp_replace("_path", "^[^/:]+:(//[^/]*)?", "")
+    return F.when(F.startswith(path, F.lit(folder)), F.substring(path, len(folder) + 1, 2**31 - 1)).otherwise(path)

@@ -52,25 +52,27 @@ def test_heavy_hitters_with_small_summaries_on_a_skewed_stream(spark):
     exact = {}
     for v in values:
         exact[v] = exact.get(v, 0) + 1
-    # k = 200 counters: estimates may undercount by at most N / 201.
-    result = sketches.heavy_hitters(df, k=200, report_share=0.01)
+    # 200 tracked tokens take a table of 512 entries, whose estimates may overcount by 3.5 / 512 of all tokens.
+    result = sketches.heavy_hitters(df, tracked=200, report_share=0.01)
     total = len(values)
+    error = 3.5 / 512 * total
     reported = {r.token: r.n for r in result.collect()}
     for token, n in reported.items():
-        assert exact[token] - total / 201 <= n <= exact[token]
+        assert exact[token] <= n <= exact[token] + error
     for token, c in exact.items():
-        if c >= 0.01 * total + total / 201:
+        if c >= 0.01 * total:
             assert token in reported
 
 
 def test_heavy_hitters_with_empty_partitions(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",)], "token string").repartition(20)
-    got = {r.token: r.n for r in sketches.heavy_hitters(df, k=10, report_share=0.5).collect()}
+    got = {r.token: r.n for r in sketches.heavy_hitters(df, tracked=10, report_share=0.5).collect()}
     assert got == {"a": 2}
 
 
 def test_distinct_estimates_of_empty_input_are_zero(spark):
     empty = spark.createDataFrame([], "day date, token string")
     assert sketches.approx_distinct(empty, "token", "n").first().n == 0
+    assert sketches.heavy_hitters(empty).collect() == []
     rows = sketches.approx_distinct_by(empty, "day", "token", "n").collect()
     assert [(r.day, r.n) for r in rows] == [(None, 0)]

@@ -33,6 +33,21 @@ def test_lines_are_numbered_within_each_file_across_many_splits(spark, workdir):
     assert small == [(0, "l0"), (1, "l1"), (2, "l2"), (3, ""), (4, "l4")]
 
 
+def test_equal_file_names_in_several_inputs_stay_apart(spark, workdir):
+    for folder in "AB":
+        write_file(os.path.join(workdir, folder, "sub", "x.txt"), f"{folder}0\n{folder}1\n")
+
+    def names(paths):
+        return {(r.file_name, r.line_no, r.value) for r in read_text_lines(spark, paths).collect()}
+
+    both = {(f"{f}/sub/x.txt", i, f"{f}{i}") for f in "AB" for i in range(2)}
+    a, b = os.path.join(workdir, "A"), os.path.join(workdir, "B")
+    assert names([a, b]) == names([f"file://{a}", f"file:{b}"]) == names(f"{workdir}/*/sub/x.txt") == both
+    relative = os.path.relpath(a)
+    assert names(f"./{relative}") == names(f"{a}/sub/../") == {("sub/x.txt", i, f"A{i}") for i in range(2)}
+    assert names(f"{a}/sub/x.txt") == {("x.txt", i, f"A{i}") for i in range(2)}
+
+
 def test_line_batches_of_two(spark, workdir):
     path = os.path.join(workdir, "in", "a.txt")
     write_file(path, "l0\nl1\nl2\n\nl4\n")
