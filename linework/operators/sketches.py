@@ -75,7 +75,10 @@ def heavy_hitters(tokens: DataFrame, column: str = "token", tracked: int = 100_0
     parts = tokens.select(F.col(column).alias("_token"), groups).groupBy("_group").agg(
         F.expr(f"approx_top_k_accumulate(_token, {tracked})").alias("_part"), F.count(F.lit(1)).alias("_n")
     )
-    merged = parts.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(_part, {tracked})").alias("_sketch"), F.sum("_n").alias("_total"))
+    # Grouped by a constant, because the sketches can't be combined when there are none.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(_part, {tracked})").alias("_sketch"), F.sum("_n").alias("_total")
+    )
     most = int(2 / report_share)  # more tokens than this can't reach the share, even if overestimated
     found = merged.select("_total", F.expr(f"inline(approx_top_k_estimate(_sketch, {most}))").alias("token", "n"))
     return found.where(F.col("n") >= F.lit(report_share) * F.col("_total")).select("token", F.col("n").cast("bigint").alias("n"))
