@@ -1,17 +1,21 @@
-"""Proportionate-fair interleaving of sources towards target weights.
-
-Each source's documents form a queue of blocks of about equal length. A source
-with ``a`` of every ``n`` slots may place its block ``i`` (from 0) no sooner than
-slot ``i * n / a`` and must have placed it by slot ``(i + 1) * n / a``. Taking
-the released block with the earliest deadline keeps every source less than one
-block away from its weight at every point, for as long as all sources last.
-
-The timetable repeats every ``n`` slots, so it is worked out once for the few
-sources, and Spark gives every document its slot by a join with it.
+"""Proportionate interleaving of sources towards target weights.
+
+Each source's documents form a queue of blocks of about equal length. The sources
+are the leaves of a binary tree in which the lightest are joined first. Where two
+branches meet, block ``i`` of a branch with a part ``f`` of their weight is due at
+``(i + 1/2) / f``, and the blocks of both are numbered in the order in which they are
+due. Numbered up to the root, a block has its slot in the whole mixture.
+
+Every step rounds by half a block at most, and further up a source is at most half
+as heavy a part at every second step. So each source stays less than two blocks
+away from its exact weight at every point, for as long as all sources last, however
+many blocks and sources there are. A slot depends on nothing but the weights and the
+block's number, so Spark works it out for each document by itself.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Mapping
 
@@ -22,30 +26,48 @@ from linework.llm.columns import whole_text
 
 #: Parts into which each source's queue is split to number its blocks without one long window.
 QUEUE_PARTS = 1024
+#: The sum of all weights once they are whole numbers.
+WHOLE = 1 << 50
 
 
-def timetable(slots: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """``(source, turn, slot)`` for one period: earliest deadline first among released blocks."""
-    period = sum(slots.values())
-    placed = dict.fromkeys(slots, 0)
-    table = []
-    for slot in range(period):
-        ready = [s for s, share in slots.items() if placed[s] < share and placed[s] * period // share <= slot]
-        source = min(ready, key=lambda s: (-(-(placed[s] + 1) * period // slots[s]), s))
-        table.append((source, placed[source], slot))
-        placed[source] += 1
-    return table
-
+def whole_weights(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, int]:
+    """The weights as whole parts of ``WHOLE``, so that slots are exact.
 
-def whole_slots(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Split ``period`` slots by weight (largest remainders); every source gets one at least."""
+    A source without weight gets just enough for its ``blocks`` to have slots, far behind all others.
+    If none has any, all weigh the same.
+    """
+    if not any(weights.values()):
+        weights = dict.fromkeys(weights, 1.0)
     total = sum(weights.values())
-    exact = {s: w / total * period if total else period / len(weights) for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for source in rest[: max(0, period - sum(slots.values()))]:
-        slots[source] += 1
-    return slots
+    return {s: max(round(w / total * WHOLE), 1 + blocks[s] // 1024) for s, w in weights.items()}
+
+
+def merge_paths(weights: Mapping[str, int]) -> dict[str, list[tuple[int, int, int]]]:
+    """``(own, other, first)`` for each branching from a source to the root: the weights of
+    its branch and of the one that joins it, and whether its branch goes first when both are due."""
+    paths: dict[str, list[tuple[int, int, int]]] = {s: [] for s in weights}
+    branches = [(weights[s], i, [s]) for i, s in enumerate(sorted(weights))]
+    heapq.heapify(branches)
+    for number in range(len(branches), 2 * len(branches) - 1):
+        (a, _, left), (b, _, right) = heapq.heappop(branches), heapq.heappop(branches)
+        for source in left:
+            paths[source].append((a, b, 1))
+        for source in right:
+            paths[source].append((b, a, 0))
+        heapq.heappush(branches, (a + b, number, left + right))
+    return paths
+
+
+def slot_of(block: int, path: list[tuple[int, int, int]]) -> int:
+    """The slot of a source's ``block``: at each branching, the other branch's blocks due before it are added."""
+    for own, other, first in path:
+        block += ((2 * block + 1) * other + own - first) // (2 * own)
+    return block
+
+
+#: :func:`slot_of` for the columns ``block`` and ``path``; decimals hold the products exactly.
+_SLOT = """aggregate(path, block, (at, step) -> at + (
+    cast(2 * at + 1 as decimal(19, 0)) * step.other + step.own - step.first) div (2 * step.own))"""
 
 
 def _source_key(column: Column) -> Column:
@@ -57,7 +79,6 @@ def mix(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     block_chars: int = 65_536,
-    period: int = 1000,
     flatten: float = 0.7,
 ) -> DataFrame:
     """Give every document its place in the mixture: ``doc_id, source, n_chars, block, slot, place``.
@@ -65,7 +86,7 @@ def mix(
     ``slot`` orders blocks, ``place`` (characters of the source before the document)
     orders the documents of a block. ``weights`` maps sources to target weights by
     length; without it a source weighs its length to the power ``flatten``, which
-    lifts small sources. A source missing from ``weights`` gets the smallest share.
+    lifts small sources. A source missing from ``weights`` has weight 0 and comes after the others.
     ``on_target`` is true up to the slot at which the first source runs out; after
     it the others go on in their own proportions, so no document is lost.
 
@@ -87,15 +108,13 @@ def mix(
     else:
         given = {"" if s is None else f"={s}": w for s, w in weights.items()}
         wanted = {key: given.get(key, 0.0) for key in lengths}
-    slots = whole_slots(wanted, period) if wanted else {}
-    table = timetable(slots)
-    period = max(1, len(table))
-    full_rounds = min((lengths[k] // block_chars // slots[k] for k in slots), default=0)
-
-    entries = [{"key": k, "turn": turn, "turn_slot": slot, "share": slots[k]} for k, turn, slot in table]
-    entry_type = "array<struct<key:string,turn:long,turn_slot:long,share:long>>"
-    turns = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), entry_type)))
-    shares = turns.where("turn = 0").select("key", "share")
+    blocks = {key: chars // block_chars for key, chars in lengths.items()}
+    paths = merge_paths(whole_weights(wanted, blocks))
+    end = min((slot_of(blocks[key], path) for key, path in paths.items()), default=0)
+
+    entries = [{"key": k, "path": [dict(zip(("own", "other", "first"), step)) for step in p]} for k, p in paths.items()]
+    entry_type = "array<struct<key:string,path:array<struct<own:decimal(18,0),other:decimal(18,0),first:int>>>>"
+    merges = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), entry_type)))
     before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("key", "part", F.coalesce(F.sum("part_chars").over(before), F.lit(0)).alias("part_start"))
     within = Window.partitionBy("key", "part").orderBy("shuffled", "doc_id", "n_chars")
@@ -104,11 +123,8 @@ def mix(
         queue.join(starts, ["key", "part"])
         .withColumn("place", F.col("part_start") + F.coalesce(F.sum("n_chars").over(within), F.lit(0)))
         .withColumn("block", F.floor(F.col("place") / block_chars))
-        .join(F.broadcast(shares), "key")
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .withColumn("round", F.floor(F.col("block") / F.col("share")))
-        .join(F.broadcast(turns.drop("share")), ["key", "turn"])
-        .withColumn("slot", F.col("round") * period + F.col("turn_slot"))
-        .withColumn("on_target", F.col("round") < full_rounds)
+        .join(F.broadcast(merges), "key")
+        .withColumn("slot", F.expr(_SLOT))
+        .withColumn("on_target", F.col("slot") < end)
         .select("doc_id", "source", "n_chars", "block", "slot", "place", "on_target")
     )

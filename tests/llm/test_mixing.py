@@ -1,36 +1,72 @@
-"""The interleaving keeps every source within one block of its weight and loses no document."""
+"""The interleaving keeps every source close to its exact weight and loses no document."""
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linework.llm.mixing import mix, timetable, whole_slots
+from linework.llm.mixing import merge_paths, mix, slot_of, whole_weights
+
+
+def _paths(weights):
+    return merge_paths(whole_weights(weights, dict.fromkeys(weights, 0)))
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.dictionaries(st.text(max_size=3), st.integers(1, 40), min_size=1, max_size=8))
-def test_timetable_deviates_by_less_than_one_block(slots):
-    period, placed = sum(slots.values()), Counter()
-    table = timetable(slots)
-    assert sorted((s, t) for s, t, _ in table) == sorted((s, t) for s in slots for t in range(slots[s]))
-    for slot, (source, _, at) in enumerate(table):
-        assert at == slot
-        placed[source] += 1
-        for s, share in slots.items():
-            assert abs(placed[s] - share * (slot + 1) / period) < 1
+@given(st.dictionaries(st.text(max_size=3), st.floats(0.001, 40), min_size=1, max_size=8))
+def test_every_slot_is_taken_once_and_close_to_the_weights(weights):
+    paths, total, order = _paths(weights), sum(weights.values()), {}
+    for source, path in paths.items():
+        block = 0
+        while (slot := slot_of(block, path)) < 500:
+            assert slot not in order
+            order[slot] = source
+            block += 1
+    assert len(order) == 500
+    placed = Counter()
+    for slot in range(500):
+        placed[order[slot]] += 1
+        for s, weight in weights.items():
+            assert abs(placed[s] - weight / total * (slot + 1)) < 2
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 0.33333, "b": 0.66667},
+        {"a": 0.0001, "b": 0.9999},
+        {"large": 1000.0} | {f"small {i}": 1.0 for i in range(2000)},
+    ],
+)
+def test_no_deviation_builds_up(weights):
+    paths, total = _paths(weights), sum(weights.values())
+    for slots in (1000, 458_000, 10**9):
+        for source, path in list(paths.items())[:20]:
+            placed = bisect_left(range(slots + 1), slots, key=lambda block: slot_of(block, path))
+            assert abs(placed - weights[source] / total * slots) < 2
+
+
+def test_slots_of_documents_follow_exact_weights(documents):
+    rows = [(i, "x" * 10, "big" if i % 4 else "small") for i in range(4000)]
+    weights = {"big": 0.66667, "small": 0.33333}
+    paths = _paths(weights)
+    for r in mix(documents(rows), weights, block_chars=10).collect():
+        assert r.slot == slot_of(r.block, paths[f"{r.source}"])
 
 
-def test_whole_slots():
-    assert whole_slots({"a": 2.0, "b": 1.0}, 10) == {"a": 7, "b": 3}
-    assert whole_slots({"a": 0.0, "b": 1.0}, 4) == {"a": 1, "b": 4}
+def test_source_without_weight_comes_last(documents):
+    rows = [(i, "x" * 10, "abc"[i % 3]) for i in range(300)]
+    mixed = mix(documents(rows), {"a": 2.0, "b": 1.0}, block_chars=10).orderBy("slot").collect()
+    assert [r.source for r in mixed[200:]] == ["c"] * 100
 
 
 def test_mixture_follows_the_weights_and_keeps_all_documents(documents):
     rows = [(i, "x" * 10, "big" if i % 4 else "small") for i in range(4000)]
-    mixed = mix(documents(rows), {"big": 0.5, "small": 0.5}, block_chars=100, period=10).collect()
+    mixed = mix(documents(rows), {"big": 0.5, "small": 0.5}, block_chars=100).collect()
     assert sorted(r.doc_id for r in mixed) == list(range(4000))
     for upto in (20, 57, 150):
         chars = Counter()
@@ -43,6 +79,6 @@ def test_mixture_follows_the_weights_and_keeps_all_documents(documents):
 
 def test_odd_rows(documents):
     rows = [(1, None, None), (1, None, None), (2, "", ""), (3, "long " * 10_000, "a"), (None, "b", "a")]
-    mixed = mix(documents(rows), block_chars=10, period=3).collect()
+    mixed = mix(documents(rows), block_chars=10).collect()
     assert Counter((r.doc_id, r.source) for r in mixed) == Counter((r[0], r[2]) for r in rows)
     assert mix(documents([])).count() == 0
