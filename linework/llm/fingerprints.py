@@ -1,6 +1,6 @@
 """Document fingerprints: invertible Bloom lookup sketches of a text's passages.
 
-A sketch is a table of cells. Every passage (a line, or part of a long one) is hashed, and
+A sketch is a table of cells. Every passage (a sentence or a line) is hashed, and
 its digest is added to one cell in each of three parts of the table: the cell
 counts its digests and keeps the XOR of the digests and of their checks. Two
 sketches can be subtracted cell by cell, which leaves only the passages in which
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from linework.llm.columns import let, whole_text
 from linework.sinks.checkpoints import checkpointed
 
-#: A passage is a line; longer ones are cut every 500 characters.
-PASSAGE = r"[^\n]{1,500}"
+#: A passage is a sentence within a line, or 200 characters of a longer one, so that
+#: texts of a single line also share passages with their edited versions.
+PASSAGE = r"[^\n]{1,200}?(?:[.!?](?=\x20)|(?=\n|\z))|[^\n]{200}"
 #: Cells in each of the three parts: the stored sketch, then what a failed comparison tries next.
 SIZES = (16, 128, 1024, 16_384)
 PARTS, PEELING_ROUNDS = 3, 4

@@ -51,6 +51,14 @@ def test_likeness_equals_the_share_of_common_passages(spark, monkeypatch, sizes)
         assert found[r.pair] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
+def test_one_line_stays_like_its_half_edited_version(spark):
+    rng = random.Random(3)
+    kept, old, new = _text(rng, 4), _text(rng, 4), _text(rng, 4)
+    df = spark.createDataFrame([(0, f"{kept} {old}", f"{kept} {new}")], "pair long, a string, b string")
+    pairs = df.select("pair", fp.passages(F.col("a")).alias("a"), fp.passages(F.col("b")).alias("b"))
+    assert fp.likeness(pairs).first().likeness == pytest.approx(4 / 12)
+
+
 def test_equal_texts_have_equal_fingerprints(documents):
     docs = documents([(1, "One.\nTwo."), (2, "One.\nTwo."), (3, "One."), (4, None), (5, "")])
     rows = docs.orderBy("doc_id").select(fp.fingerprint(fp.passages(whole_text())).alias("f")).collect()
