@@ -39,6 +39,7 @@ JOBS = [
     (pairs.pairs_secondary_sort, pairs.PAIRS_SECONDARY_SORT_SQL),
     (pairs.pair_invalid_lines, pairs.PAIR_INVALID_LINES_SQL),
     (id_joins.join_lines_tagged, id_joins.JOIN_LINES_TAGGED_SQL),
+    (id_joins.two_file_join, id_joins.TWO_FILE_JOIN_SQL),
     (id_joins.two_file_join_matched, id_joins.TWO_FILE_JOIN_MATCHED_SQL),
     (id_joins.join_invalid_lines, id_joins.JOIN_INVALID_LINES_SQL),
     (trades.trade_records, trades.TRADE_RECORDS_SQL),
@@ -66,9 +67,13 @@ def test_sorted_outputs_keep_their_order(spark, sf001):
     assert got == sorted(got, reverse=True)
 
 
-def test_two_file_join_fails_naming_an_unmatched_id(spark, sf001):
-    with pytest.raises(Exception, match=r"join id \d+ has a"):
-        id_joins.two_file_join(spark, sf001).collect()
+def test_two_file_join_fails_naming_an_unmatched_id(spark, workdir):
+    # Made-up names and values; id 2 has no value.
+    rows = [("in/file1", 0, "1\tInes"), ("in/file1", 1, "2\tBo"), ("in/file2", 0, "1\t310")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    lines.write.parquet(f"{workdir}/paired_lines.parquet")
+    with pytest.raises(Exception, match="join id 2 has a name but no value"):
+        id_joins.two_file_join(spark, workdir).collect()
 
 
 def physical(df) -> str:
