@@ -27,10 +27,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the least id of every group of near copies, once."""
-    groups = similar.similar_documents(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the least id of every group of near copies, once.
+
+    Ids may be NULL or repeated, so rows are told apart by a key of their own. It is
+    stored with them, as a second reading could number them differently.
+    """
+    path = f"{shared_folder(spark)}/keyed-{uuid.uuid4().hex}"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = similar.similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    members = keyed.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "class_id"), "row_key")
+    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,9 +50,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Put the documents in the order in which their sources are interleaved."""
-    places = mixing.mix(docs).select(F.col("doc_id").alias("placed_id"), "slot", "place")
-    placed = docs.join(places, F.col("doc_id").eqNullSafe(F.col("placed_id")))
-    return placed.orderBy("slot", "place", "doc_id").select(docs.columns)
+    placed = mixing.mix(docs.withColumn("document", F.struct(*docs.columns)), keep=["document"])
+    return placed.orderBy("slot", "place", "doc_id").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,6 +80,7 @@ def mix(
     weights: Mapping[str | None, float] | None = None,
     block_chars: int = 65_536,
     flatten: float = 0.7,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give every document its place in the mixture: ``doc_id, source, n_chars, block, slot, place``.
 
@@ -91,7 +92,9 @@ def mix(
     it the others go on in their own proportions, so no document is lost.
 
     A NULL source is a source of its own, a NULL text has length 0, repeated rows
-    keep their own places, an empty table gives no rows. The number of sources
+    keep their own places, an empty table gives no rows. Columns named in ``keep``
+    stay with their rows, so no join by an id is needed to place documents whose
+    ids are NULL or repeated. The number of sources
     must fit the driver; nothing else is collected.
     """
     queue = docs.select(
@@ -100,6 +103,7 @@ def mix(
         F.length(whole_text()).cast("long").alias("n_chars"),
         _source_key(F.col("source")).alias("key"),
         F.xxhash64("doc_id").alias("shuffled"),
+        *keep,
     ).withColumn("part", F.pmod("shuffled", F.lit(QUEUE_PARTS)))
     parts = queue.groupBy("key", "part").agg(F.sum("n_chars").alias("part_chars"))
     lengths = {r.key: r.chars for r in parts.groupBy("key").agg(F.sum("part_chars").alias("chars")).collect()}
@@ -126,5 +130,5 @@ def mix(
         .join(F.broadcast(merges), "key")
         .withColumn("slot", F.expr(_SLOT))
         .withColumn("on_target", F.col("slot") < end)
-        .select("doc_id", "source", "n_chars", "block", "slot", "place", "on_target")
+        .select("doc_id", "source", "n_chars", "block", "slot", "place", "on_target", *keep)
     )
