@@ -54,9 +54,19 @@ def order_by_mixture(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     return placed.orderBy("slot", "place", "doc_id").select("document.*")
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of a written table in the order in which they were written.
+
+    Spark reads large files first. Names of files grow in length with their numbers,
+    and within a piece of a file rows are numbered as they are read.
+    """
+    place = {"_file": F.input_file_name(), "_start": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
+    return docs.withColumns(place).orderBy(F.length("_file"), "_file", "_start", "_row").drop(*place)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 4096 tokens."""
-    return packing.pack(docs, queries.tokenizer_file())
+    """Tokenise the documents and pack them, in the order of the mixture, into sequences of 4096 tokens."""
+    return packing.pack(in_written_order(docs.select("doc_id", "text")), queries.tokenizer_file())
 
 
 STAGES = [
