@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.operators import aggregates, ordering, records
+from linework.operators import aggregates, groups, ordering, records
 from linework.plans.duckdb_sql import split_sql, strict_int_sql
 from linework.sinks.tables import write_table
 from linework.sinks.text import refuse_nested_outputs, write_lines
@@ -62,6 +62,20 @@ SELECT * FROM (WITH {_parsed_sql('triple_lines', 3)}
   SELECT 'triple_lines' AS source, file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL)
 """
 
+PAIR_CONNECTED_GROUPS_SQL = f"""
+WITH RECURSIVE {_parsed_sql('pair_lines', 2)},
+links AS (
+  SELECT first AS a, second AS b FROM r WHERE reason IS NULL
+  UNION SELECT second, first FROM r WHERE reason IS NULL),
+groups(value, group_id) USING KEY (value) AS (
+  SELECT DISTINCT a, a FROM links
+  UNION
+  SELECT links.a, min(groups.group_id)
+  FROM groups JOIN links ON links.b = groups.value JOIN recurring.groups AS known ON known.value = links.a
+  WHERE groups.group_id < known.group_id GROUP BY links.a)
+SELECT value, group_id, count(*) OVER (PARTITION BY group_id) AS members FROM groups
+"""
+
 
 def parse_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated pair lines: ``file_name, line_no, line, first, second, reason``."""
@@ -121,6 +135,23 @@ def pairs_secondary_sort(spark: SparkSession, tables_dir: str, quarantine: str |
     return ordering.secondary_sort(valid, "first", "second", tiebreak=("file_name", "line_no"))
 
 
+def pair_connected_groups(
+    spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Numbers that pairs link, directly or through others: ``value, group_id, members``.
+
+    Each valid pair links its two numbers. ``group_id`` is the least number of the
+    group and ``members`` how many numbers it has. With ``output`` the rows are
+    written as a table, with ``quarantine`` the invalid lines.
+    """
+    refuse_nested_outputs(output, quarantine)
+    valid = _valid(parse_pairs(spark, tables_dir), quarantine)
+    found = groups.with_members(groups.connected_groups(valid, "first", "second"))
+    if output:
+        write_table(found, output)
+    return found.select("value", "group_id", "members")
+
+
 def pair_invalid_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Quarantined pair and triple lines: ``source, file_name, line_no, line, reason``."""
     pairs = records.quarantined(parse_pairs(spark, tables_dir)).select(F.lit("pair_lines").alias("source"), "*")

@@ -37,6 +37,7 @@ JOBS = [
     (pairs.sort_pairs_distinct, pairs.SORT_PAIRS_DISTINCT_SQL),
     (pairs.sort_triples_distinct_desc, pairs.SORT_TRIPLES_DISTINCT_DESC_SQL),
     (pairs.pairs_secondary_sort, pairs.PAIRS_SECONDARY_SORT_SQL),
+    (pairs.pair_connected_groups, pairs.PAIR_CONNECTED_GROUPS_SQL),
     (pairs.pair_invalid_lines, pairs.PAIR_INVALID_LINES_SQL),
     (id_joins.join_lines_tagged, id_joins.JOIN_LINES_TAGGED_SQL),
     (id_joins.two_file_join, id_joins.TWO_FILE_JOIN_SQL),
