@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import fingerprints, mixing, packing, passages, quality, rules, scoring, secrets, similar, suffixes
+from linework.llm import (
+    audit, fingerprints, mixing, neighbours, packing, passages, quality, rules, scoring, secrets, similar, suffixes,
+)
 from linework.llm.columns import hash_sample, whole_text
 from linework.llm.statistics import text_shares, text_statistics
 from linework.sinks.checkpoints import checkpointed
@@ -159,3 +161,13 @@ def similar_groups(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How usual every document's wording is, by a model of the whole corpus."""
     return scoring.score_documents(_documents(spark, tables))
+
+
+def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more, with each one's number of links and which one stays."""
+    return neighbours.near_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def filter_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What every order of five document filters removes at each step, by source and label."""
+    return audit.audit_filters(_documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
