@@ -15,10 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linework.llm.columns import whole_text
+from linework.llm.columns import let, number_table
 from linework.llm.statistics import text_shares, text_statistics
 
 #: Parts in which the normal equations are summed; each sends one matrix to the driver.
@@ -47,11 +47,13 @@ class Model:
         return np.clip(np.interp(self.lift(x) @ self.weights, self.knots, self.shares), 0, 1)
 
 
-def features(docs: DataFrame) -> DataFrame:
-    """``docs`` without its text but with ``x``, the statistics that the classifier sees."""
-    counted = docs.withColumn("counts", text_statistics(whole_text(), repeats=False)).drop("text")
-    length = F.log1p(F.col("counts.n_words"))
-    return counted.withColumn("x", F.array(length, *text_shares("counts").values())).drop("counts")
+def features(text: Column) -> Column:
+    """The statistics of ``text`` that the classifier sees; NULL is read as empty."""
+
+    def numbers(counts: Column) -> Column:
+        return F.array(F.log1p(counts["n_words"]), *text_shares(counts).values())
+
+    return let(text_statistics(F.coalesce(text, F.lit("")), repeats=False), numbers)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -126,18 +128,32 @@ def train(samples: DataFrame, waves: int = 256, ridge: float = 1e-3, width: floa
     return Model(**{**vars(fitted), "knots": knots, "shares": shares})
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            scores = pa.array(model.score(_matrix(batch.column("x"))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "score"])
+def score(text: Column, model: Model) -> Column:
+    """The chance that ``text`` is good, from 0 to 1: :meth:`Model.score` as a column expression.
+
+    Texts never leave the JVM. NULL and empty texts get the score of a text whose statistics are all 0.
+    """
+    size, waves = model.frequencies.shape
+    frequencies = number_table(model.frequencies.T.ravel())
+    heights = number_table(model.weights[1:] * np.sqrt(2 / waves))
+    phases, knots, shares = map(number_table, (model.phases, model.knots, model.shares))
 
+    def standard(x: Column) -> Column:
+        numbers = [(F.get(x, F.lit(i)) - float(m)) / float(s) for i, (m, s) in enumerate(zip(model.mean, model.scale))]
+        return F.array(*[F.greatest(F.lit(-8.0), F.least(F.lit(8.0), n)) for n in numbers])
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` without its text but with ``score``: the chance that the text is good, from 0 to 1.
+    def raw(z: Column) -> Column:
+        def wave(total: Column, i: Column) -> Column:
+            angle = sum((F.get(z, F.lit(j)) * F.get(frequencies, i * size + j) for j in range(size)), F.get(phases, i))
+            return total + F.get(heights, i) * F.cos(angle)
 
-    NULL and empty texts get the score of a text whose statistics are all 0.
-    """
-    rows = features(docs.drop("x", "score"))
-    schema = rows.drop("x").schema.add("score", "double")
-    return rows.mapInArrow(partial(_score_batches, model=model), schema)
+        return F.aggregate(F.sequence(F.lit(0), F.lit(waves - 1)), F.lit(float(model.weights[0])), wave)
+
+    def calibrated(value: Column) -> Column:
+        def between(i: Column) -> Column:
+            (low, high), (a, b) = ((F.get(t, i - 1), F.get(t, i)) for t in (knots, shares))
+            return F.when(i == 0, b).when(i == len(model.knots), a).otherwise(a + (b - a) * (value - low) / (high - low))
+
+        return let(F.size(F.filter(knots, lambda k: k <= value)), between)
+
+    return let(let(let(features(text), standard), raw), calibrated)

@@ -68,16 +68,19 @@ def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(chosen), "doc_id")
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
+    """The classifier trained on a bounded sample of ``labels``."""
+    samples = labelled(docs.select("doc_id", "text"), labels)
+    return quality.train(samples.select(quality.features(F.col("text")).alias("x"), F.col("quality").alias("label")))
+
+
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """A quality score for every document, learned from two thirds of the labels."""
     docs = _documents(spark, tables).select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out)
-    samples = quality.features(labelled(docs, labels)).withColumnRenamed("quality", "label")
-    scored = quality.score(docs, quality.train(samples))
-    return scored.select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), quality_model(docs, labels)).alias("score"))
+    return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:

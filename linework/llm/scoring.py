@@ -29,6 +29,8 @@ from linework.llm.hashing import NO_ID, Words, blocks, deflated, forty_bits, fro
 BACKOFF = 0.4
 #: A word is frequent when it makes up more than one in so many words; so there are no more of them.
 FREQUENT_SHARE = 2000
+#: Word pairs that a task holds at a time, on average.
+BUCKET_PAIRS = 500_000
 #: Words are told apart by 40 bits of their hash.
 WORD_BITS = np.uint64(24)
 BOUNDARY = np.uint64(1)
@@ -71,12 +73,13 @@ def _pairs(batches: Iterator[pa.RecordBatch], buckets: int, frequent: dict[int,
         bucket = _bucket_of(key[order], buckets)
         edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
         first, second, text = first[order], second[order], text[order]
-        rows, doc_ids = [], deflated(ids, "<i8")
+        rows = []
         for b in np.flatnonzero(np.diff(edges)).tolist():
             part = slice(edges[b], edges[b + 1])
             begin, end = runs(np.diff(first[part], prepend=np.uint64(0)) != 0)
             arrays = [first[part][begin].astype("<u8").tobytes(), deflated(end - begin, "<u4")]
-            rows.append((b, *arrays, forty_bits(second[part]), deflated(text[part], "<u4"), doc_ids))
+            texts, place = np.unique(text[part], return_inverse=True)
+            rows.append((b, *arrays, forty_bits(second[part]), deflated(place, "<u4"), deflated(ids[texts], "<i8")))
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)]
         yield pa.RecordBatch.from_arrays(columns, ["bucket", "firsts", "times", "seconds", "texts", "ids"])
 
@@ -169,9 +172,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     repeat an id are scored together.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = checkpointed(docs.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_PAIRS)
     # A word that passes the share takes part of the total, so the number of rows is bounded.
     common = counts.where(F.col("n") > total / FREQUENT_SHARE).collect()
     frequent = {r.word: r.n for r in common}

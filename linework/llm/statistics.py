@@ -96,11 +96,12 @@ def text_statistics(text: Column, repeats: bool = True) -> Column:
     return let(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)), counts)
 
 
-def text_shares(counts: str) -> dict[str, Column]:
+def text_shares(counts: str | Column) -> dict[str, Column]:
     """Length-independent features from a struct column of :func:`text_statistics`."""
+    counts = F.col(counts) if isinstance(counts, str) else counts
 
     def share(part: str, whole: str) -> Column:
-        return F.col(f"{counts}.{part}") / F.greatest(F.col(f"{counts}.{whole}"), F.lit(1))
+        return counts[part] / F.greatest(counts[whole], F.lit(1))
 
     return {
         "word_length": share("word_chars", "n_words"),

@@ -75,9 +75,19 @@ def test_isotonic_shares_rise(points):
 def test_classifier_without_or_with_one_label(spark, documents):
     docs = documents([(1, None), (2, "some words"), (2, "some words"), (None, "")])
     none = spark.createDataFrame([], "x array<double>, label int")
-    good = quality.features(docs).select("x", F.lit(1).alias("label"))
-    assert [r.score for r in quality.score(docs, quality.train(none)).collect()] == [0.5] * 4
-    assert [r.score for r in quality.score(docs, quality.train(good)).collect()] == [1.0] * 4
+    good = docs.select(quality.features(F.col("text")).alias("x"), F.lit(1).alias("label"))
+    assert [r.score for r in docs.select(quality.score(F.col("text"), quality.train(none)).alias("score")).collect()] == [0.5] * 4
+    assert [r.score for r in docs.select(quality.score(F.col("text"), quality.train(good)).alias("score")).collect()] == [1.0] * 4
+
+
+def test_column_scores_equal_the_models(spark, documents):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice(["some", "Word", "#1", "x."], rng.integers(0, 60))) for _ in range(200)] + [None]
+    rows = documents(list(enumerate(texts))).select("text", quality.features(F.col("text")).alias("x")).persist()
+    model = quality.train(rows.select("x", (F.length("text") % 3 != 1).cast("int").alias("label")))
+    assert len(model.knots) > 2
+    got = rows.select("x", quality.score(F.col("text"), model).alias("score")).collect()
+    assert np.allclose([r.score for r in got], model.score(np.array([r.x for r in got])))
 
 
 def test_held_out_accuracy(spark, data_root):
