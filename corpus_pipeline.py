@@ -18,12 +18,8 @@ from linework.sinks.checkpoints import shared_folder
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the classifier, trained on all labels, takes for bad ones."""
-    labels = spark.read.parquet(f"{tables}/labels.parquet")
-    samples = quality.features(queries.labelled(docs.select("doc_id", "text"), labels))
-    model = quality.train(samples.withColumnRenamed("quality", "label"))
-    scored = quality.score(docs.withColumn("whole_text", F.col("text")), model)
-    kept = scored.where("score >= 0.5").withColumnRenamed("whole_text", "text")
-    return kept.select(docs.columns)
+    model = queries.quality_model(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    return docs.where(quality.score(F.col("text"), model) >= 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -44,8 +40,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace every secret by a mark; the rest of the text stays as it is."""
     model = secrets.train(secrets.labelled_tokens(docs))
-    clean = secrets.redact(secrets.find_secrets(docs, model))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    # The row travels as one column, so that its other columns can have any names.
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    clean = secrets.redact(secrets.find_secrets(rows, model))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

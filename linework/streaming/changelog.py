@@ -31,14 +31,11 @@ SNAPSHOT_COLUMN = "upto"
 
 
 def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Write ``batch`` as partition ``batch_id`` of ``table``, replacing only that partition."""
-    (
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(table)
-    )
+    """Write ``batch`` as partition ``batch_id`` of ``table``, replacing only that partition.
+
+    An empty batch replaces it too, so nothing stays of an attempt that failed.
+    """
+    batch.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH_COLUMN}={batch_id}"))
 
 
 def _refuse_new_checkpoint(spark: SparkSession, table: str) -> None:
@@ -92,9 +89,11 @@ def read_changes(spark: SparkSession, table: str, after: int | None = None) -> D
     return changes if after is None else changes.filter(F.col(BATCH_COLUMN) > after)
 
 
-def _latest_rows(spark: SparkSession, table: str, keys: Sequence[str], as_of: int | None) -> tuple[DataFrame, list[str]]:
+def _latest_rows(
+    spark: SparkSession, table: str, keys: Sequence[str], as_of: int | None, newest_snapshot: int | None
+) -> tuple[DataFrame, list[str]]:
     """Latest row per key (with the ``batch_id`` that wrote it) as of batch ``as_of``, and the value columns."""
-    upto = _latest_snapshot(spark, table, as_of)
+    upto = _latest_snapshot(spark, table, newest_snapshot)
     changes = read_changes(spark, table, after=upto)
     if as_of is not None:
         changes = changes.filter(F.col(BATCH_COLUMN) <= as_of)
@@ -124,7 +123,7 @@ def read_current(
             spark.read.parquet(table)
         except AnalysisException:
             return spark.createDataFrame([], schema)
-    rows, values = _latest_rows(spark, table, keys, as_of)
+    rows, values = _latest_rows(spark, table, keys, as_of, newest_snapshot=as_of)
     return rows.select(*keys, *values)
 
 
@@ -133,13 +132,13 @@ def compact(spark: SparkSession, table: str, keys: Sequence[str], upto: int | No
 
     The snapshot rows keep the batch id that last changed each key, so
     readers combine them with later batches exactly as with the changes
-    they replace. The view is built from the newest snapshot at or before
-    ``upto`` plus the batches after it, and rewriting the snapshot for the
-    same ``upto`` gives the same rows, so a replayed batch may compact again.
+    they replace. The view is built from the newest snapshot before ``upto``
+    plus the batches after it, never from an earlier snapshot of ``upto``
+    itself, so a replayed batch may compact again.
     """
     if upto is None:
         upto = read_changes(spark, table).agg(F.max(BATCH_COLUMN)).first()[0]
-    rows, _ = _latest_rows(spark, table, keys, upto)
+    rows, _ = _latest_rows(spark, table, keys, upto, newest_snapshot=upto - 1)
     (
         rows.withColumn(SNAPSHOT_COLUMN, F.lit(upto).cast("bigint"))
         .write.mode("overwrite")

@@ -10,10 +10,11 @@ Each micro-batch of landed lines is merged into the totals table:
 3. the batch's per-subscriber sums are added to the previous totals of the
    subscribers it touches, and only those subscribers' new totals are
    written, as the next version of a changelog table
-   (:mod:`linework.streaming.changelog`); every ``COMPACT_EVERY`` versions a
-   snapshot of the whole table is written so that reading it stays bounded;
+   (:mod:`linework.streaming.changelog`);
 4. the batch's line ranges go to the ledger, and a commit row marks the
-   version complete.
+   version complete;
+5. every ``COMPACT_EVERY`` versions a snapshot of the whole table is written
+   after the commit, so that reading it stays bounded.
 
 A batch therefore writes in proportion to what it touches, not to the size of
 the table. The version is the one after the last commit, whoever made it, so
@@ -130,10 +131,11 @@ def merge_landed(spark: SparkSession, lines: DataFrame, root: str) -> int:
             joined = new.join(touched, "subscriber", "left")
             merged = joined.select("subscriber", *[_add(m, f"_new_{m}", m) for m in MEASURES])
         write_batch(merged, version, paths["totals"])
-        if version > 0 and version % COMPACT_EVERY == 0:
-            compact(spark, paths["totals"], ["subscriber"], upto=version)
         write_batch(_line_ranges(kept), version, paths["applied_lines"])
         write_batch(spark.range(1).select(F.lit(True).alias("committed")), version, paths["commits"])
+        if version > 0 and version % COMPACT_EVERY == 0:
+            # Only a committed version is final; one that failed may be replaced.
+            compact(spark, paths["totals"], ["subscriber"], upto=version)
     finally:
         kept.unpersist()
     return version

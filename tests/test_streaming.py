@@ -203,6 +203,33 @@ def test_upsert_recovers_from_a_crash_before_the_commit_row(spark, workdir, monk
     assert {r.subscriber: tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()} == expected
 
 
+@pytest.mark.parametrize("other", ["valid lines", "invalid lines"])
+@pytest.mark.parametrize("failing", ["applied_lines", "commits"])
+def test_a_version_that_failed_leaves_nothing_behind(spark, workdir, monkeypatch, failing, other):
+    monkeypatch.setattr(upsert, "COMPACT_EVERY", 1)
+    root = os.path.join(workdir, "table")
+    a, b = (spark.createDataFrame(traffic_rows(f"kpi/{n}.log", [log_line("s", v, v, v, v)], 1), jobs.TRAFFIC_SCHEMA) for n, v in (("a", 1), ("b", 10)))
+    line = log_line("s", 100, 100, 100, 100) if other == "valid lines" else "#bad"
+    c = spark.createDataFrame(traffic_rows("kpi/c.log", [line], 1), jobs.TRAFFIC_SCHEMA)
+    upsert.merge_landed(spark, a, root)
+    real_write = upsert.write_batch
+
+    def crash(df, batch_id, table):
+        if table.endswith(failing):
+            raise RuntimeError("simulated crash")
+        real_write(df, batch_id, table)
+
+    monkeypatch.setattr(upsert, "write_batch", crash)
+    with pytest.raises(RuntimeError):
+        upsert.merge_landed(spark, b, root)
+    monkeypatch.setattr(upsert, "write_batch", real_write)
+    # Another file takes the version that failed; then the first one is merged again.
+    more = 100 if other == "valid lines" else 0
+    for batch, total in ((c, 1 + more), (b, 11 + more), (b, 11 + more)):
+        upsert.merge_landed(spark, batch, root)
+        assert [tuple(r)[1:] for r in upsert.current_totals(spark, root).collect()] == [(total,) * 4]
+
+
 def test_upsert_writes_only_touched_subscribers_and_snapshots(spark, workdir, monkeypatch):
     monkeypatch.setattr(upsert, "COMPACT_EVERY", 2)
     root = os.path.join(workdir, "table")
