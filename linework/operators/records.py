@@ -18,7 +18,7 @@ Reasons:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,9 @@ TRAFFIC = LineLayout(
     texts=(("subscriber", 1),),
     integers=(("up_packets", 6), ("down_packets", 7), ("up_payload", 8), ("down_payload", 9)),
 )
+# The same log with the host, and for jobs that follow it in time with the report time in epoch milliseconds.
+TRAFFIC_HOSTS = replace(TRAFFIC, texts=(("subscriber", 1), ("host", 4)))
+TRAFFIC_EVENTS = replace(TRAFFIC_HOSTS, integers=(("report_ms", 0), *TRAFFIC.integers))
 # Integer pairs and triples.
 PAIRS = LineLayout(min_fields=2, integers=(("first", 0), ("second", 1)))
 TRIPLES = LineLayout(min_fields=3, integers=(("first", 0), ("second", 1), ("third", 2)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.text import WHITESPACE, split_tokens
-from linework.operators import batches, sketches, tokens
+from linework.operators import batches, search, sketches, tokens
 from linework.plans.duckdb_sql import split_sql
 from linework.sinks.tables import write_table
 from linework.sinks.text import write_lines
@@ -47,6 +47,27 @@ FROM (
 )
 """
 
+TEXT_SEARCH_INDEX_SQL = f"""
+WITH c AS (SELECT token, file_name, count(*) AS n
+  FROM (SELECT file_name, unnest({split_sql('line', 'ws')}) AS token FROM word_lines) WHERE token <> '' GROUP BY ALL),
+f AS (SELECT token, count(*) AS files FROM c GROUP BY token)
+SELECT token, file_name, n, files, n * ln((SELECT count(DISTINCT file_name) FROM word_lines) / files) AS weight
+FROM c JOIN f USING (token)
+"""
+
+TOKEN_SPELLING_SUGGESTIONS_SQL = f"""
+WITH c AS (SELECT token, count(*) AS n
+  FROM (SELECT unnest({split_sql('line', 'ws')}) AS token FROM word_lines) WHERE token <> '' GROUP BY token),
+k AS (SELECT token, n, i, substr(token, 1, i - 1) || substr(token, i + 1) AS rest
+  FROM (SELECT *, unnest(range(1, length(token) + 1)) AS i FROM c)),
+p AS (
+  SELECT a.token, a.n, b.token AS suggestion, b.n AS m FROM k a JOIN k b ON a.rest = b.rest AND a.i = b.i AND b.n > a.n
+  UNION ALL SELECT a.token, a.n, b.token, b.n FROM c a JOIN k b ON a.token = b.rest AND b.n > a.n
+  UNION ALL SELECT a.token, a.n, b.token, b.n FROM k a JOIN c b ON a.rest = b.token AND b.n > a.n)
+SELECT token, n, suggestion, m AS suggestion_n FROM (
+  SELECT *, row_number() OVER (PARTITION BY token ORDER BY m DESC, encode(suggestion)) AS place FROM p) WHERE place = 1
+"""
+
 NEEDLE_LINE_COUNT_SQL = f"""
 SELECT count(*) FILTER (WHERE contains(line, '{NEEDLE}'))::BIGINT AS lines FROM word_lines
 """
@@ -194,3 +215,27 @@ def approx_heavy_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent tokens with estimated counts, from sketches of bounded size."""
     toks = tokens.explode_tokens(_words(spark, tables_dir))
     return sketches.heavy_hitters(toks)
+
+
+def text_search_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every token with the files that hold it: ``token, file_name, n, files, weight``.
+
+    ``weight`` is high for tokens that occur often in a file and in few files, and 0
+    for those that every file holds. With ``output`` the index is written as a table
+    sorted by token, so that a search reads few row groups.
+    """
+    index = search.weighted_index(read_line_table(spark, tables_dir, "word_lines", ["file_name", "line"]))
+    if output:
+        write_table(index.orderBy("token", "file_name"), output)
+    return index
+
+
+def token_spelling_suggestions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """For each token, the most frequent token one edit away, if that is more frequent.
+
+    ``token, n, suggestion, suggestion_n``.
+    """
+    found = search.suggestions(tokens.word_count(_words(spark, tables_dir)).where("token <> ''"))
+    if output:
+        write_table(found, output)
+    return found

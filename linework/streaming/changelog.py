@@ -38,7 +38,7 @@ def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     batch.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH_COLUMN}={batch_id}"))
 
 
-def _refuse_new_checkpoint(spark: SparkSession, table: str) -> None:
+def refuse_new_checkpoint(spark: SparkSession, table: str) -> None:
     """Fail when a stream begins at batch 0 over a table that has later batches.
 
     Its batches would replace the table's own, so either the stream must go on
@@ -61,7 +61,7 @@ def changelog_writer(table: str, keys: Sequence[str] = (), compact_every: int |
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            _refuse_new_checkpoint(batch.sparkSession, table)
+            refuse_new_checkpoint(batch.sparkSession, table)
         write_batch(batch, batch_id, table)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact(batch.sparkSession, table, keys, upto=batch_id)
@@ -69,13 +69,13 @@ def changelog_writer(table: str, keys: Sequence[str] = (), compact_every: int |
     return write
 
 
-def _snapshots(table: str) -> str:
+def snapshots_folder(table: str) -> str:
     return os.path.join(table, "_snapshots")
 
 
-def _latest_snapshot(spark: SparkSession, table: str, as_of: int | None = None) -> int | None:
+def latest_snapshot(spark: SparkSession, table: str, as_of: int | None = None) -> int | None:
     try:
-        snapshots = spark.read.parquet(_snapshots(table))
+        snapshots = spark.read.parquet(snapshots_folder(table))
     except AnalysisException:
         return None
     if as_of is not None:
@@ -93,12 +93,12 @@ def _latest_rows(
     spark: SparkSession, table: str, keys: Sequence[str], as_of: int | None, newest_snapshot: int | None
 ) -> tuple[DataFrame, list[str]]:
     """Latest row per key (with the ``batch_id`` that wrote it) as of batch ``as_of``, and the value columns."""
-    upto = _latest_snapshot(spark, table, newest_snapshot)
+    upto = latest_snapshot(spark, table, newest_snapshot)
     changes = read_changes(spark, table, after=upto)
     if as_of is not None:
         changes = changes.filter(F.col(BATCH_COLUMN) <= as_of)
     if upto is not None:
-        snapshot = spark.read.parquet(_snapshots(table)).filter(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN)
+        snapshot = spark.read.parquet(snapshots_folder(table)).filter(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN)
         changes = snapshot.unionByName(changes)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_latest")
@@ -144,6 +144,6 @@ def compact(spark: SparkSession, table: str, keys: Sequence[str], upto: int | No
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SNAPSHOT_COLUMN)
-        .parquet(_snapshots(table))
+        .parquet(snapshots_folder(table))
     )
     return upto

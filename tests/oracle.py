@@ -20,7 +20,8 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _plain(value):
     if isinstance(value, datetime.datetime) and value.tzinfo is not None:
         return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    return value
+    # Two engines may round the last digits of a logarithm or quotient differently.
+    return float(f"{value:.9g}") if isinstance(value, float) else value
 
 
 def normalise(rows) -> list[tuple]:

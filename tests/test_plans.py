@@ -7,7 +7,7 @@ import re
 import pytest
 
 from linework.operators import ordering
-from linework.plans import cli, id_joins, keyed_tokens, pairs, trades, traffic, words
+from linework.plans import activity, cli, id_joins, keyed_tokens, pairs, trades, traffic, words
 from oracle import assert_same_rows, physical_plan
 
 JOBS = [
@@ -37,6 +37,11 @@ JOBS = [
     (pairs.sort_pairs_distinct, pairs.SORT_PAIRS_DISTINCT_SQL),
     (pairs.sort_triples_distinct_desc, pairs.SORT_TRIPLES_DISTINCT_DESC_SQL),
     (pairs.pairs_secondary_sort, pairs.PAIRS_SECONDARY_SORT_SQL),
+    (activity.subscriber_sessions, activity.SUBSCRIBER_SESSIONS_SQL),
+    (activity.host_peak_sessions, activity.HOST_PEAK_SESSIONS_SQL),
+    (activity.host_traffic_ranking, activity.HOST_TRAFFIC_RANKING_SQL),
+    (words.text_search_index, words.TEXT_SEARCH_INDEX_SQL),
+    (words.token_spelling_suggestions, words.TOKEN_SPELLING_SUGGESTIONS_SQL),
     (pairs.pair_connected_groups, pairs.PAIR_CONNECTED_GROUPS_SQL),
     (pairs.pair_invalid_lines, pairs.PAIR_INVALID_LINES_SQL),
     (id_joins.join_lines_tagged, id_joins.JOIN_LINES_TAGGED_SQL),
