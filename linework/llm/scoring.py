@@ -56,6 +56,15 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["word", "n"])
 
 
+def _steps(values: np.ndarray, kind: str) -> bytes:
+    """Mostly rising numbers as compressed steps from one to the next."""
+    return deflated(np.diff(values, prepend=values.dtype.type(0)), kind)
+
+
+def _from_steps(data: bytes, kind: str) -> np.ndarray:
+    return np.cumsum(inflated(data, kind), dtype=kind)
+
+
 def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
@@ -69,7 +78,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], buckets: int, frequent: dict[int,
             continue
         first, second, text = _token_pairs(ids, words)
         key = np.where(np.isin(first, common), mixed(first * np.uint64(31) + second), mixed(first))
-        order = np.argsort(key)
+        order = np.argsort(key, kind="stable")
         bucket = _bucket_of(key[order], buckets)
         edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
         first, second, text = first[order], second[order], text[order]
@@ -79,7 +88,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], buckets: int, frequent: dict[int,
             begin, end = runs(np.diff(first[part], prepend=np.uint64(0)) != 0)
             arrays = [first[part][begin].astype("<u8").tobytes(), deflated(end - begin, "<u4")]
             texts, place = np.unique(text[part], return_inverse=True)
-            rows.append((b, *arrays, forty_bits(second[part]), deflated(place, "<u4"), deflated(ids[texts], "<i8")))
+            rows.append((b, *arrays, forty_bits(second[part]), _steps(place, "<i4"), _steps(ids[texts], "<i8")))
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)]
         yield pa.RecordBatch.from_arrays(columns, ["bucket", "firsts", "times", "seconds", "texts", "ids"])
 
@@ -94,7 +103,8 @@ def _packed(rows: list[tuple]) -> pa.Table:
     kinds = {"bucket": None, "words": "<u8", "docs": "<i8", "counts": "<u4", "scores": "<f4"}
     columns = {}
     for i, (name, kind) in enumerate(kinds.items()):
-        packed = [r[i] if kind is None or r[i] is None else deflated(r[i], kind) for r in rows]
+        pack = _steps if name == "docs" else deflated
+        packed = [r[i] if kind is None or r[i] is None else pack(r[i], kind) for r in rows]
         columns[name] = pa.array(packed, pa.binary() if kind else pa.int32())
     return pa.table(columns)
 
@@ -105,7 +115,7 @@ def _score_pairs(pairs: pa.Table, buckets: int, frequent: dict[int, int]) -> pa.
     for row in pairs.to_pylist():
         firsts.append(np.repeat(np.frombuffer(row["firsts"], "<u8"), inflated(row["times"], "<u4")))
         seconds.append(from_forty_bits(row["seconds"]))
-        docs.append(inflated(row["ids"], "<i8")[inflated(row["texts"], "<u4")])
+        docs.append(_from_steps(row["ids"], "<i8")[_from_steps(row["texts"], "<i4")])
     first, second, doc = map(np.concatenate, (firsts, seconds, docs))
     found, place, times = np.unique(first, return_inverse=True, return_counts=True)
     follows = np.array([frequent.get(w, n) for w, n in zip(found.tolist(), times.tolist())], float)[place]
@@ -122,8 +132,9 @@ def _score_pairs(pairs: pa.Table, buckets: int, frequent: dict[int, int]) -> pa.
     scores = own[seen] * np.log(others[seen] / follows[begin][seen])
     rows = _by_document(*_summed(doc[begin][seen], own[seen], scores), buckets)
     rare, docs_, counts = second[begin][~seen], doc[begin][~seen], own[~seen]
-    order = np.argsort(mixed(rare))
-    edges = np.searchsorted(_bucket_of(mixed(rare)[order], buckets), np.arange(buckets + 1, dtype=np.uint64))
+    bucket = _bucket_of(mixed(rare), buckets)
+    order = np.lexsort((docs_, bucket))
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
     for b in np.flatnonzero(np.diff(edges)).tolist():
         at = order[edges[b] : edges[b + 1]]
         rows.append((b, rare[at], docs_[at], counts[at], None))
@@ -145,7 +156,7 @@ def _score_words(rows: pa.Table, counts: pa.Table, buckets: int, total: int) ->
     words, docs, times = [], [], []
     for row in rows.filter(pa.compute.is_valid(rows["words"])).to_pylist():
         words.append(inflated(row["words"], "<u8"))
-        docs.append(inflated(row["docs"], "<i8"))
+        docs.append(_from_steps(row["docs"], "<i8"))
         times.append(inflated(row["counts"], "<u4"))
     if not words:
         return done
@@ -159,7 +170,7 @@ def _score_words(rows: pa.Table, counts: pa.Table, buckets: int, total: int) ->
 
 
 def _document_sums(rows: pa.Table) -> pa.Table:
-    columns = [(inflated(r["docs"], "<i8"), inflated(r["counts"], "<u4"), inflated(r["scores"], "<f4")) for r in rows.to_pylist()]
+    columns = [(_from_steps(r["docs"], "<i8"), inflated(r["counts"], "<u4"), inflated(r["scores"], "<f4")) for r in rows.to_pylist()]
     docs, counts, scores = _summed(*map(np.concatenate, zip(*columns)))
     return pa.table({"doc": docs, "n_scored": counts.astype(np.int64), "total": scores})
 
