@@ -25,16 +25,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the least id of every group of near copies, once.
 
-    Ids may be NULL or repeated, so rows are told apart by a key of their own. It is
-    stored with them, as a second reading could number them differently.
+    Ids may be NULL or repeated, so a row goes by a hash of its id and text. Should two
+    different rows share a hash, both stay.
     """
-    path = f"{shared_folder(spark)}/keyed-{uuid.uuid4().hex}"
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    keyed = spark.read.parquet(path)
-    groups = similar.similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    members = keyed.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "class_id"), "row_key")
-    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
-    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    key = F.xxhash64("doc_id", "text").alias("key")
+    groups = similar.similar_documents(docs.select(key.alias("doc_id"), "text"))
+    classes = groups.select(F.col("doc_id").alias("key"), "class_id").distinct()
+    rows = docs.select(key, "doc_id").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    least = rows.join(classes, "key").groupBy("class_id").agg(F.min(F.struct("doc_id", "key", "n")).alias("least"))
+    chosen = docs.select(key, F.struct(*docs.columns).alias("row")).join(least.select("least.key", "least.n").distinct(), "key")
+    repeated = chosen.where("n > 1").groupBy("key", "row.text").agg(F.min("row").alias("row"))
+    return chosen.where("n = 1").select("row.*").unionByName(repeated.select("row.*"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
