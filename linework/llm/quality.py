@@ -128,10 +128,28 @@ def train(samples: DataFrame, waves: int = 256, ridge: float = 1e-3, width: floa
     return Model(**{**vars(fitted), "knots": knots, "shares": shares})
 
 
+def _score_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            scores = pa.array(model.score(_matrix(batch.column(1))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
+
+
+def score_ids(docs: DataFrame, model: Model) -> DataFrame:
+    """``(doc_id, score)`` for every row of ``docs``: the chance that its text is good, from 0 to 1.
+
+    Only ids and statistics travel to the Python workers, which makes this the faster
+    way where nothing else of a document is needed. Scores equal those of :func:`score`.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), features(F.col("text")).alias("x"))
+    return rows.mapInArrow(partial(_score_batches, model=model), "doc_id long, score double")
+
+
 def score(text: Column, model: Model) -> Column:
     """The chance that ``text`` is good, from 0 to 1: :meth:`Model.score` as a column expression.
 
-    Texts never leave the JVM. NULL and empty texts get the score of a text whose statistics are all 0.
+    Rows never leave the JVM, so documents can be filtered by it whatever else they
+    hold. NULL and empty texts get the score of a text whose statistics are all 0.
     """
     size, waves = model.frequencies.shape
     frequencies = number_table(model.frequencies.T.ravel())

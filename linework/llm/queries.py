@@ -79,8 +79,10 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = _documents(spark, tables).select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out)
-    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), quality_model(docs, labels)).alias("score"))
-    return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = quality.score_ids(docs, quality_model(docs, labels))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
 
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:

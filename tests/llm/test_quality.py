@@ -41,7 +41,8 @@ def test_statistics_match_python(documents):
     texts = [None, "", " \n\t", "a b c d \x1f e", "x y\n x y\nx y\r\nx y", "la " * 3000, "é 😀\n" * 30]
     for _ in range(120):
         texts.append("".join(rng.choice(["a", "b", "É#"]) + rng.choice([" ", "\n", "  "]) for _ in range(rng.randint(1, 60))))
-    rows = documents(list(enumerate(texts))).select("text", text_statistics(whole_text()).alias("s")).collect()
+    docs = documents(list(enumerate(texts)))
+    rows = docs.select("doc_id", "text", text_statistics(whole_text()).alias("s")).collect()
     for row in rows:
         expected = _plain(row.text)
         assert {k: row.s[k] for k in expected} == expected, row.text
@@ -83,11 +84,13 @@ def test_classifier_without_or_with_one_label(spark, documents):
 def test_column_scores_equal_the_models(spark, documents):
     rng = np.random.default_rng(6)
     texts = [" ".join(rng.choice(["some", "Word", "#1", "x."], rng.integers(0, 60))) for _ in range(200)] + [None]
-    rows = documents(list(enumerate(texts))).select("text", quality.features(F.col("text")).alias("x")).persist()
+    docs = documents(list(enumerate(texts)))
+    rows = docs.select("doc_id", "text", quality.features(F.col("text")).alias("x")).persist()
     model = quality.train(rows.select("x", (F.length("text") % 3 != 1).cast("int").alias("label")))
     assert len(model.knots) > 2
-    got = rows.select("x", quality.score(F.col("text"), model).alias("score")).collect()
+    got = rows.select("doc_id", "x", quality.score(F.col("text"), model).alias("score")).orderBy("doc_id").collect()
     assert np.allclose([r.score for r in got], model.score(np.array([r.x for r in got])))
+    assert np.allclose([r.score for r in got], [r.score for r in quality.score_ids(docs, model).orderBy("doc_id").collect()])
 
 
 def test_held_out_accuracy(spark, data_root):
