@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from linework.plans import id_joins, keyed_tokens, pairs, trades, traffic, words
+from linework.plans import activity, id_joins, keyed_tokens, pairs, trades, traffic, words
 from linework.sources.database import read_users_jdbc
 
 # Jobs that write an output folder, by name.
@@ -23,15 +23,22 @@ JOBS = {
     "user_trade_totals": trades.user_trade_totals,
     "word_count": words.word_count,
     "word_count_tab": words.word_count_tab,
+    "word_count_needle": words.word_count_needle,
+    "text_search_index": words.text_search_index,
+    "token_spelling_suggestions": words.token_spelling_suggestions,
     "word_count_line_batches": words.word_count_line_batches,
     "traffic_totals": traffic.traffic_totals,
     "traffic_totals_routed": traffic.traffic_totals_routed,
     "traffic_records": traffic.traffic_records,
     "traffic_totals_by_day": traffic.traffic_totals_by_day,
+    "subscriber_sessions": activity.subscriber_sessions,
+    "host_peak_sessions": activity.host_peak_sessions,
+    "host_traffic_ranking": activity.host_traffic_ranking,
     "two_file_join": id_joins.two_file_join,
     "two_file_join_matched": id_joins.two_file_join_matched,
     "group_min_second": pairs.group_min_second,
     "group_min_first": pairs.group_min_first,
+    "pair_connected_groups": pairs.pair_connected_groups,
     "sort_pairs_distinct": pairs.sort_pairs_distinct,
     "sort_triples_distinct_desc": pairs.sort_triples_distinct_desc,
     "token_count_two_sources": keyed_tokens.token_count_two_sources,
@@ -45,6 +52,7 @@ WITH_QUARANTINE = {
     "user_trade_totals", "traffic_totals", "traffic_totals_routed", "two_file_join", "two_file_join_matched",
     "group_min_second", "group_min_first", "sort_pairs_distinct", "sort_triples_distinct_desc",
     "fourth_field_token_count", "fourth_field_initial_count",
+    "subscriber_sessions", "host_peak_sessions", "host_traffic_ranking", "pair_connected_groups",
 }
 WITH_USERS = {"user_trade_totals", "users_export"}
 
@@ -78,7 +86,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         if args.jdbc_url and args.job in WITH_USERS:
             props = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password), ("driver", args.jdbc_driver)) if v}
             kwargs["users"] = read_users_jdbc(session, args.jdbc_url, props, table=args.jdbc_table)
-        JOBS[args.job](session, args.tables, **kwargs)
+        result = JOBS[args.job](session, args.tables, **kwargs)
+        for name, value in getattr(getattr(result, "observation", None), "get", {}).items():
+            print(f"{name}: {value}")
     except Exception as error:  # every failure becomes a non-zero exit status
         print(f"{args.job} failed: {error}", file=sys.stderr)
         return 1

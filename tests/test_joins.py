@@ -67,15 +67,23 @@ def test_join_quarantine_reasons(spark):
     assert {r.line_no: r.reason for r in bad.collect()} == {10: "bad_id", 11: "too_few_fields", 12: "bad_id", 13: "bad_id", 14: "too_few_fields"}
 
 
-def test_users_with_trades_full_outer(spark):
-    # Made-up users and trades.
-    users = spark.createDataFrame([(1, "Priya"), (2, "otto"), (3, "Noor"), (4, "Dana"), (5, None), (None, "ghost"), (2, "adam")], "id int, name string")
-    trades = spark.createDataFrame([("1", 31), ("2", 8), ("2", 9), ("3", 70), ("9", 7), ("01", 5)], "id string, amount bigint")
-    got = {r.id: (r.name, r.total) for r in join_users_trades(users, trades).collect()}
-    assert got == {
-        "1": ("Priya", 31), "2": ("otto", 17), "3": ("Noor", 70), "4": ("Dana", 0),
-        "5": (None, 0), "9": ("", 7), "01": ("", 5),
+def test_every_user_and_every_traded_id_gets_one_row(spark):
+    # Made up: each case is the users with an id, the trades with it, and the row that must come out.
+    cases = {
+        "40": (["Zoë Ayling"], [-15, 4, -2], ("Zoë Ayling", -13)),  # refunds outweigh trades
+        "41": (["Zoë Ayling"], [], ("Zoë Ayling", 0)),  # a namesake who never traded
+        "52": (["Bram", "bram", "Abel"], [600], ("bram", 600)),  # several names: the last in byte order
+        "63": ([None], [1], (None, 1)),
+        "040": ([], [77], ("", 77)),  # ids are compared as text
+        "63 ": ([], [2, 2], ("", 4)),
     }
+    users = [(int(i), name) for i, (names, _, _) in cases.items() for name in names] + [(None, "no id")]
+    trades = [(i, amount) for i, (_, amounts, _) in cases.items() for amount in amounts]
+    got = join_users_trades(
+        spark.createDataFrame(users, "id int, name string"), spark.createDataFrame(trades, "id string, amount bigint")
+    ).collect()
+    assert {r.id: (r.name, r.total) for r in got} == {i: row for i, (_, _, row) in cases.items()}
+    assert len(got) == len(cases)
 
 
 def test_trade_sum_overflow_fails(spark):
