@@ -1,16 +1,14 @@
-"""Proportionate interleaving of sources towards target weights.
-
-Each source's documents form a queue of blocks of about equal length. The sources
-are the leaves of a binary tree in which the lightest are joined first. Where two
-branches meet, block ``i`` of a branch with a part ``f`` of their weight is due at
-``(i + 1/2) / f``, and the blocks of both are numbered in the order in which they are
-due. Numbered up to the root, a block has its slot in the whole mixture.
-
-Every step rounds by half a block at most, and further up a source is at most half
-as heavy a part at every second step. So each source stays less than two blocks
-away from its exact weight at every point, for as long as all sources last, however
-many blocks and sources there are. A slot depends on nothing but the weights and the
-block's number, so Spark works it out for each document by itself.
+"""Proportionate interleaving of sources towards target weights, by Pfair scheduling.
+
+The corpus is cut into a given number of blocks of equal length, and each source's
+documents form a queue of blocks. Block ``i`` (from 0) of a source with a part ``w`` of
+all weight is released at slot ``i / w``, rounded down, and due by slot ``(i + 1) / w``,
+rounded up. Every slot goes to the released block that is due first. Since the weights
+add up to one, no block is ever late, so at every point each source is less than one
+block away from its exact weight, for as long as all sources last.
+
+The timetable depends on the weights and the number of blocks only, not on the size
+of the corpus. It is worked out once, in whole numbers, and joined to the documents.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,48 +25,40 @@ from linework.llm.columns import whole_text
 
 #: Parts into which each source's queue is split to number its blocks without one long window.
 QUEUE_PARTS = 1024
-#: The sum of all weights once they are whole numbers.
-WHOLE = 1 << 50
 
 
-def whole_weights(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, int]:
-    """The weights as whole parts of ``WHOLE``, so that slots are exact.
+def timetable(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, list[int]]:
+    """The slot of each of a source's ``blocks``, in their order.
 
-    A source without weight gets just enough for its ``blocks`` to have slots, far behind all others.
-    If none has any, all weigh the same.
+    When a source has run out, its slots close up and the others go on in their own
+    proportions. Sources without weight come after all others and weigh the same.
     """
-    if not any(weights.values()):
-        weights = dict.fromkeys(weights, 1.0)
-    total = sum(weights.values())
-    return {s: max(round(w / total * WHOLE), 1 + blocks[s] // 1024) for s, w in weights.items()}
-
-
-def merge_paths(weights: Mapping[str, int]) -> dict[str, list[tuple[int, int, int]]]:
-    """``(own, other, first)`` for each branching from a source to the root: the weights of
-    its branch and of the one that joins it, and whether its branch goes first when both are due."""
-    paths: dict[str, list[tuple[int, int, int]]] = {s: [] for s in weights}
-    branches = [(weights[s], i, [s]) for i, s in enumerate(sorted(weights))]
-    heapq.heapify(branches)
-    for number in range(len(branches), 2 * len(branches) - 1):
-        (a, _, left), (b, _, right) = heapq.heappop(branches), heapq.heappop(branches)
-        for source in left:
-            paths[source].append((a, b, 1))
-        for source in right:
-            paths[source].append((b, a, 0))
-        heapq.heappush(branches, (a + b, number, left + right))
-    return paths
-
-
-def slot_of(block: int, path: list[tuple[int, int, int]]) -> int:
-    """The slot of a source's ``block``: at each branching, the other branch's blocks due before it are added."""
-    for own, other, first in path:
-        block += ((2 * block + 1) * other + own - first) // (2 * own)
-    return block
-
-
-#: :func:`slot_of` for the columns ``block`` and ``path``; decimals hold the products exactly.
-_SLOT = """aggregate(path, block, (at, step) -> at + (
-    cast(2 * at + 1 as decimal(19, 0)) * step.other + step.own - step.first) div (2 * step.own))"""
+    exact = {s: Fraction(w) for s, w in weights.items() if w > 0}
+    total = sum(exact.values())
+    slots: dict[str, list[int]] = {s: [] for s in weights}
+    # What each block of a source takes of the time, as a fraction of whole numbers.
+    steps = {s: (total / w).as_integer_ratio() for s, w in exact.items()}
+    waiting = [(0, s) for s in sorted(exact) if blocks[s]]
+    released: list[tuple[int, str]] = []
+    time = taken = 0
+    while waiting or released:
+        if not released:
+            time = max(time, waiting[0][0])
+        while waiting and waiting[0][0] <= time:
+            _, source = heapq.heappop(waiting)
+            step, parts = steps[source]
+            heapq.heappush(released, (-(-(len(slots[source]) + 1) * step // parts), source))
+        _, source = heapq.heappop(released)
+        slots[source].append(taken)
+        if len(slots[source]) < blocks[source]:
+            step, parts = steps[source]
+            heapq.heappush(waiting, (len(slots[source]) * step // parts, source))
+        time, taken = time + 1, taken + 1
+    rest = [s for s in weights if s not in exact]
+    if rest:
+        last = timetable(dict.fromkeys(rest, 1.0), blocks)
+        slots |= {s: [taken + slot for slot in last[s]] for s in rest}
+    return slots
 
 
 def _source_key(column: Column) -> Column:
@@ -78,18 +69,22 @@ def _source_key(column: Column) -> Column:
 def mix(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
-    block_chars: int = 65_536,
+    blocks: int = 50_000,
     flatten: float = 0.7,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give every document its place in the mixture: ``doc_id, source, n_chars, block, slot, place``.
 
     ``slot`` orders blocks, ``place`` (characters of the source before the document)
-    orders the documents of a block. ``weights`` maps sources to target weights by
-    length; without it a source weighs its length to the power ``flatten``, which
-    lifts small sources. A source missing from ``weights`` has weight 0 and comes after the others.
-    ``on_target`` is true up to the slot at which the first source runs out; after
-    it the others go on in their own proportions, so no document is lost.
+    orders the documents of a block. A document belongs to the block in which it begins.
+    The corpus is cut into about ``blocks`` blocks; more of them mix more finely, and the
+    timetable, which is broadcast, has a row for each.
+
+    ``weights`` maps sources to target weights by length; without it a source weighs its
+    length to the power ``flatten``, which lifts small sources. A source missing from
+    ``weights`` has weight 0 and comes after the others. ``on_target`` is true up to the
+    slot at which the first source runs out; after it the others go on in their own
+    proportions, so no document is lost.
 
     A NULL source is a source of its own, a NULL text has length 0, repeated rows
     keep their own places, an empty table gives no rows. Columns named in ``keep``
@@ -112,13 +107,13 @@ def mix(
     else:
         given = {"" if s is None else f"={s}": w for s, w in weights.items()}
         wanted = {key: given.get(key, 0.0) for key in lengths}
-    blocks = {key: chars // block_chars for key, chars in lengths.items()}
-    paths = merge_paths(whole_weights(wanted, blocks))
-    end = min((slot_of(blocks[key], path) for key, path in paths.items()), default=0)
+    block_chars = max(1, -(-sum(lengths.values()) // blocks))
+    slots = timetable(wanted, {key: chars // block_chars + 1 for key, chars in lengths.items()})
+    end = min((slots[key][-1] for key, weight in wanted.items() if weight > 0), default=-1)
 
-    entries = [{"key": k, "path": [dict(zip(("own", "other", "first"), step)) for step in p]} for k, p in paths.items()]
-    entry_type = "array<struct<key:string,path:array<struct<own:decimal(18,0),other:decimal(18,0),first:int>>>>"
-    merges = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), entry_type)))
+    entries = json.dumps([{"key": key, "slots": taken} for key, taken in slots.items()])
+    lists = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(entries), "array<struct<key:string,slots:array<long>>>")))
+    places = lists.select("key", F.posexplode("slots").alias("block", "slot"))
     before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("key", "part", F.coalesce(F.sum("part_chars").over(before), F.lit(0)).alias("part_start"))
     within = Window.partitionBy("key", "part").orderBy("shuffled", "doc_id", "n_chars")
@@ -126,9 +121,8 @@ def mix(
     return (
         queue.join(starts, ["key", "part"])
         .withColumn("place", F.col("part_start") + F.coalesce(F.sum("n_chars").over(within), F.lit(0)))
-        .withColumn("block", F.floor(F.col("place") / block_chars))
-        .join(F.broadcast(merges), "key")
-        .withColumn("slot", F.expr(_SLOT))
-        .withColumn("on_target", F.col("slot") < end)
+        .withColumn("block", F.expr(f"place div {block_chars}"))
+        .join(F.broadcast(places), ["key", "block"])
+        .withColumn("on_target", F.col("slot") <= end)
         .select("doc_id", "source", "n_chars", "block", "slot", "place", "on_target", *keep)
     )
