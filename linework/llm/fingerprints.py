@@ -6,7 +6,7 @@ counts its digests and keeps the XOR of the digests and of their checks. Two
 sketches can be subtracted cell by cell, which leaves only the passages in which
 the texts differ; a cell with a single digest gives it away, and taking that
 digest out of its other cells frees the next. If the table is too small for the
-difference, the comparison is repeated with larger ones.
+difference, the comparison is repeated with a larger one.
 
 A stored sketch is the sorted array of its non-empty cells. Comparisons hold the
 cells of all pairs as rows, so that subtracting and peeling are the same step for
@@ -26,11 +26,13 @@ from linework.sinks.checkpoints import checkpointed
 #: A passage is a sentence within a line, or 200 characters of a longer one, so that
 #: texts of a single line also share passages with their edited versions.
 PASSAGE = r"[^\n]{1,200}?(?:[.!?](?=\x20)|(?=\n|\z))|[^\n]{200}"
-#: Cells in each of the three parts: the stored sketch, then what a failed comparison tries next.
-SIZES = (16, 128, 1024, 16_384)
-PARTS, PEELING_ROUNDS = 3, 4
-#: Documents in one slice of the order by id.
-SLICE_ROWS = 2000
+#: Cells in each of the three parts of a stored sketch.
+STORED_SIZE = 16
+#: Cells in each part for every passage of a compared pair: at first, then after a failure.
+CELLS_PER_PASSAGE = (1, 8, 64)
+PARTS, PEELING_ROUNDS = 3, 3
+#: Documents in one slice of the order by id, as long as that takes no more than ``MOST_SLICES``.
+SLICE_ROWS, MOST_SLICES = 2000, 10_000
 
 _MOST_ENTRIES = 1 << 31
 _CELL = "struct<cell:int,n:int,key:bigint,check:int>"
@@ -42,14 +44,14 @@ def passages(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _cells(key: Column, size: int) -> list[Column]:
-    """The cell of the digest ``key`` in each part."""
+def _cells(key: Column, size: Column) -> list[Column]:
+    """The cell of the digest ``key`` in each part; a cell's remainder by ``PARTS`` tells its part."""
     return [
-        (F.pmod(F.shiftrightunsigned(key, 20 * part), F.lit(size)) + part * size).cast("int") for part in range(PARTS)
+        (F.pmod(F.shiftrightunsigned(key, 20 * part), size) * PARTS + part).cast("int") for part in range(PARTS)
     ]
 
 
-def _entries(key: Column, n: Column, size: int) -> Column:
+def _entries(key: Column, n: Column, size: Column) -> Column:
     """What adding ``n`` times the digest ``key`` changes: one entry in each part."""
     fields = n.cast("int").alias("n"), key.alias("key"), F.hash(key).alias("check")
     return F.array(*[F.struct(cell.alias("cell"), *fields) for cell in _cells(key, size)])
@@ -89,64 +91,68 @@ def _merged(entries: Column) -> Column:
 
 def sketch(keys: Column, size: int) -> Column:
     """The non-empty cells of a sketch with ``size`` cells in each part."""
-    return _merged(F.flatten(F.transform(keys, lambda key: _entries(key, F.lit(1), size))))
+    return _merged(F.flatten(F.transform(keys, lambda key: _entries(key, F.lit(1), F.lit(size)))))
 
 
 def _merge(cells: DataFrame) -> DataFrame:
     """Add up the entries of each cell and leave out empty cells; recovered digests stay apart."""
-    total = cells.groupBy("pair", "digest", "cell").agg(
+    total = cells.groupBy("pair", "size", "digest", "cell").agg(
         F.sum("n").cast("int").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check")
     )
     return total.where("n != 0 OR key != 0")
 
 
-def _peel(cells: DataFrame, part: int, size: int) -> DataFrame:
+def _peel(cells: DataFrame, part: int) -> DataFrame:
     """Move digests that are alone in a cell of one part out of the table.
 
     A digest has one cell in each part, so none is taken out twice.
     """
     alone = F.col("digest").isNull() & F.col("n").isin(1, -1) & (F.col("check") == F.hash("key"))
-    alone &= F.col("cell").between(part * size, (part + 1) * size - 1)
+    alone &= F.col("cell") % PARTS == part
     none, fields = F.lit(None).cast("bigint").alias("digest"), ["n", "key", "check"]
     elsewhere = [
         F.struct(none, cell.alias("cell"), (-F.col("n")).alias("n"), "key", "check")
-        for other, cell in enumerate(_cells(F.col("key"), size))
+        for other, cell in enumerate(_cells(F.col("key"), F.col("size")))
         if other != part
     ]
     recovered = F.struct(F.col("key").alias("digest"), F.lit(-1).alias("cell"), *fields)
     moved = F.when(alone, F.array(recovered, *elsewhere)).otherwise(F.array(F.struct("digest", "cell", *fields)))
-    return _merge(cells.select("pair", F.inline(moved)))
+    return _merge(cells.select("pair", "size", F.inline(moved)))
 
 
-def differing(pairs: DataFrame, size: int) -> DataFrame:
+def differing(pairs: DataFrame) -> DataFrame:
     """Subtract the sketches of ``b`` from those of ``a`` and peel what is left.
 
-    ``pairs`` has a unique ``pair`` and the digests ``a`` and ``b``. The result has a row
-    ``(pair, digest, n)`` for each digest that only ``a`` (``n`` = 1) or only ``b`` (-1) holds. Rows with
-    a NULL digest are cells that could not be peeled: the table is too small for that pair.
+    ``pairs`` has a unique ``pair``, the digests ``a`` and ``b``, and ``size``, the number of cells in each
+    part of their sketches. The result has a row ``(pair, digest, n)`` for each digest that only ``a``
+    (``n`` = 1) or only ``b`` (-1) holds. Rows with a NULL digest are cells that could not be peeled: the
+    table is too small for that pair.
     """
     sides = F.array(
         F.struct(F.lit(1).alias("n"), F.col("a").alias("keys")), F.struct(F.lit(-1).alias("n"), F.col("b").alias("keys"))
     )
     # All cells of a pair stay in one task from here on, so none of the steps below shuffles.
-    digests = pairs.repartition("pair").select("pair", F.inline(sides)).select("pair", "n", F.explode("keys").alias("key"))
-    entries = digests.select("pair", F.inline(_entries(F.col("key"), F.col("n"), size)))
+    placed = pairs.repartition("pair").select("pair", F.col("size").cast("int").alias("size"), F.inline(sides))
+    digests = placed.select("pair", "size", "n", F.explode("keys").alias("key"))
+    entries = digests.select("pair", "size", F.inline(_entries(F.col("key"), F.col("n"), F.col("size"))))
     cells = _merge(entries.withColumn("digest", F.lit(None).cast("bigint")))
     for turn in range(PEELING_ROUNDS * PARTS):
-        cells = _peel(cells, turn % PARTS, size)
+        cells = _peel(cells, turn % PARTS)
     return cells.select("pair", "digest", "n")
 
 
 def likeness(pairs: DataFrame) -> DataFrame:
     """``(pair, likeness)``: shared passages as a part of all passages of two texts; 1 for two texts without any.
 
-    ``pairs`` is as in :func:`differing`, and is read several times. Pairs whose
-    difference can't be recovered from small sketches are compared by larger ones.
-    Should even the largest fail, the digests are compared themselves.
+    ``pairs`` is as in :func:`differing`, without ``size``, and is read several times. The
+    sketches of a pair are as large as its passages may need, since unrelated texts differ in
+    all of them; empty cells cost nothing. Pairs whose difference can't be recovered are
+    compared again by larger sketches. Should even the largest fail, the digests are compared themselves.
     """
     waiting, solved = pairs, []
-    for size in SIZES:
-        counts = differing(waiting, size).groupBy("pair").agg(
+    for cells in CELLS_PER_PASSAGE:
+        sized = waiting.withColumn("size", F.greatest(F.lit(STORED_SIZE), F.size("a") + F.size("b")) * cells)
+        counts = differing(sized).groupBy("pair").agg(
             F.count("digest").alias("found"), (F.count("*") > F.count("digest")).alias("stuck")
         )
         counts = checkpointed(counts)
@@ -167,7 +173,15 @@ def likeness(pairs: DataFrame) -> DataFrame:
 def fingerprint(keys: Column) -> Column:
     """The stored sketch in printable form: cell, count, digest and check of each cell, in hexadecimal."""
     return F.array_join(
-        F.transform(sketch(keys, SIZES[0]), lambda c: F.concat_ws(".", c["cell"], c["n"], F.hex(c["key"]), F.hex(c["check"]))), " "
+        F.transform(sketch(keys, STORED_SIZE), lambda c: F.concat_ws(".", c["cell"], c["n"], F.hex(c["key"]), F.hex(c["check"]))), " "
+    )
+
+
+def _heads_up_to(value: Column, heads: Column, count: int) -> Column:
+    """How many of the ``count`` ascending ``heads`` are not above ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(count.bit_length()))]) if count else F.array().cast("array<int>")
+    return F.aggregate(
+        steps, F.lit(0), lambda found, step: F.when(F.get(heads, found + step - 1) <= value, found + step).otherwise(found)
     )
 
 
@@ -179,19 +193,19 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     end of the slice before, so no task holds more than its slices.
     """
     ids = docs.where("doc_id IS NOT NULL")
-    slices = max(1, ids.count() // SLICE_ROWS)
+    slices = min(max(1, ids.count() // SLICE_ROWS), MOST_SLICES)
     fractions = [i / slices for i in range(slices)]
     found = ids.agg(F.percentile_approx("doc_id", fractions, 100 * slices)).first()[0]
     heads = sorted(set(found or []))
     table = F.split(F.lit(",".join(map(str, heads))), ",").cast("array<bigint>") if heads else F.array().cast("array<bigint>")
-    number = F.size(F.filter(table, lambda head: head <= F.col("doc_id")))
+    number = _heads_up_to(F.col("doc_id"), table, len(heads))
     has_null = docs.where("doc_id IS NULL").limit(1).count() > 0
     before = F.when(F.col("slice") > (0 if has_null else 1), F.col("slice") - 1).otherwise(len(heads))
-    is_head = F.col("doc_id").isNull() | F.array_contains(table, F.col("doc_id"))
+    is_head = F.col("doc_id").isNull() | (F.get(table, F.col("slice") - 1) == F.col("doc_id"))
     own = F.struct(F.col("slice").alias("slice"), F.lit(False).alias("copy"))
     copy = F.struct(before.alias("slice"), F.lit(True).alias("copy"))
     placed = (
-        docs.withColumn("slice", F.coalesce(number, F.lit(0)))
+        docs.withColumn("slice", F.when(F.col("doc_id").isNull(), 0).otherwise(number))
         .withColumn("place", F.explode(F.when(is_head, F.array(own, copy)).otherwise(F.array(own))))
         .drop("slice")
     )

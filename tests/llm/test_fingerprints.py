@@ -25,7 +25,7 @@ def test_difference_recovers_the_changed_passages(spark, size):
         rows.append((changed, "\n".join(a), "\n".join(b)))
     df = spark.createDataFrame(rows, "pair long, a string, b string")
     pairs = df.select("pair", fp.passages(F.col("a")).alias("a"), fp.passages(F.col("b")).alias("b"))
-    found = {(r.pair, r.digest, r.n) for r in fp.differing(pairs, size).collect()}
+    found = {(r.pair, r.digest, r.n) for r in fp.differing(pairs.withColumn("size", F.lit(size))).collect()}
     expected = set()
     for r in pairs.collect():
         assert len(set(r.a) - set(r.b)) == r.pair
@@ -34,10 +34,11 @@ def test_difference_recovers_the_changed_passages(spark, size):
     assert found == expected
 
 
-@pytest.mark.parametrize("sizes", [fp.SIZES, (2, 16)])
-def test_likeness_equals_the_share_of_common_passages(spark, monkeypatch, sizes):
-    """Also where even the largest sketch is too small."""
-    monkeypatch.setattr(fp, "SIZES", sizes)
+@pytest.mark.parametrize("cells", [fp.CELLS_PER_PASSAGE, (0.02, 1), (0.02, 0.03)])
+def test_likeness_equals_the_share_of_common_passages(spark, monkeypatch, cells):
+    """Also where the first sketch, or even the largest, is too small."""
+    monkeypatch.setattr(fp, "CELLS_PER_PASSAGE", cells)
+    monkeypatch.setattr(fp, "STORED_SIZE", 100)
     rng = random.Random(2)
     base = [_text(rng, 1) for _ in range(900)]
     texts = ["", "", "One.", "One.", "\n".join(base), "\n".join(base[:600]), "\n".join(base[:600] + base[-5:]), "x" * 5000]
