@@ -11,6 +11,7 @@ expressions.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,22 +78,59 @@ def pattern_spans(text: Column) -> Column:
 def labelled_tokens(docs: DataFrame, documents: int = 20_000) -> DataFrame:
     """Training samples ``(token, is_random)`` from about ``documents`` documents.
 
-    Values that a pattern has found are labelled random; words of ten letters and
-    more, in which no digit occurs, are labelled as ordinary identifiers.
+    Every three words of a text give an ordinary identifier, written as a name, path or
+    version the way programs do, and a random string of the same origin in Base64.
+    Some identifiers are UUIDs, which look random but give nothing away, or rows of one sign,
+    as in ruled lines. Assigned secrets and access keys that the patterns find are random strings too.
     """
     text = whole_text()
-    words = F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9])[A-Za-z_-]{10,}(?![A-Za-z0-9])"), F.lit(0))
-    secrets = F.transform(pattern_spans(text), lambda s: F.struct(s["value"].alias("token"), F.lit(True).alias("is_random")))
-    ordinary = F.transform(words, lambda w: F.struct(w.alias("token"), F.lit(False).alias("is_random")))
-    return hash_sample(docs.select("doc_id", "text"), "doc_id", documents).select(F.inline(F.concat(secrets, ordinary)))
+    words = F.regexp_extract_all(text, F.lit(r"[A-Za-z]{2,}"), F.lit(0))
+
+    def sample(token: Column, is_random: bool) -> Column:
+        return F.struct(token.alias("token"), F.lit(is_random).alias("is_random"))
+
+    def both(all_words: Column) -> Column:
+        def pair(i: Column) -> Column:
+            three = [F.get(all_words, 3 * i + k) for k in range(3)]
+            digest = F.sha2(F.concat_ws(" ", *three, i), 256)
+            noise = F.translate(F.base64(F.unhex(digest)), "=", "")
+            return F.array(
+                sample(_identifier(three, digest, i % 7), False),
+                sample(F.when(i % 2 == 0, noise).otherwise(F.translate(noise, "+/", "-_")), True),
+            )
+
+        groups = F.floor(F.size(all_words) / 3).cast("int")
+        return F.when(groups > 0, F.flatten(F.transform(F.sequence(F.lit(0), groups - 1), pair)))
+
+    secrets = F.transform(F.filter(pattern_spans(text), lambda s: s["kind"] != "hex"), lambda s: sample(s["value"], True))
+    chosen = hash_sample(docs.select("doc_id", "text"), "doc_id", documents)
+    none = F.array().cast("array<struct<token:string,is_random:boolean>>")
+    return chosen.select(F.inline(F.concat(secrets, F.coalesce(let(words, both), none))))
+
+
+def _identifier(words: list[Column], digest: Column, style: Column) -> Column:
+    """An ordinary identifier of three words, with numbers drawn from ``digest``."""
+    first, second, third = (F.lower(word) for word in words)
+    drawn = F.conv(F.substring(digest, 1, 6), 16, 10).cast("int")
+    year, small = (1990 + drawn % 50).cast("string"), (drawn % 13).cast("string")
+    date = F.concat_ws("-", year, F.lpad((1 + drawn % 12).cast("string"), 2, "0"), F.lpad((1 + drawn % 28).cast("string"), 2, "0"))
+    uuid = F.regexp_replace(F.substring(digest, 1, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    return (
+        F.when(style == 0, F.concat_ws("_", first, second, year, third, F.concat(F.lit("v"), small)))
+        .when(style == 1, F.concat(F.lit("/"), F.concat_ws("/", first, second, F.concat(F.initcap(third), small))))
+        .when(style == 2, F.concat(first, F.initcap(second), F.initcap(third)))
+        .when(style == 3, F.concat_ws("-", first, second, date))
+        .when(style == 4, F.upper(F.concat_ws("_", first, second, third, small)))
+        .when(style == 5, F.repeat(F.substring(F.lit("-_=/+"), 1 + drawn % 5, F.lit(1)), F.lit(4)))
+        .otherwise(uuid)
+    )
 
 
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each pair of printable ASCII characters.
 
     ``samples`` holds ``(token, is_random)``. Pairs are counted by Spark; only the
-    table of at most 2 x 95 x 95 counts is collected. Unseen pairs count a little, so
-    either kind of sample may be missing.
+    table of at most 2 x 95 x 95 counts is collected. Either kind of sample may be missing.
     """
     characters = F.split("token", "")
     pairs = samples.where(F.length("token") > 1).select(
@@ -101,16 +139,32 @@ def train(samples: DataFrame) -> list[float]:
             let(characters, lambda c: F.transform(F.sequence(F.lit(0), F.size(c) - 2), lambda i: _pair(c, i)))
         ).alias("pair"),
     )
-    counts = {(r.is_random, r.pair): r["count"] for r in pairs.where("pair >= 0").groupBy("is_random", "pair").count().collect()}
-    table = [0.0] * (CODES * CODES)
+    counts: dict[bool, Counter[int]] = {True: Counter(), False: Counter()}
+    for r in pairs.where("pair >= 0").groupBy("is_random", "pair").count().collect():
+        counts[r.is_random][r.pair] = r["count"]
+    random, ordinary = _transitions(counts[True]), _transitions(counts[False])
+    return [round(math.log(r / o), 4) for r, o in zip(random, ordinary)]
+
+
+def _transitions(counts: Counter[int]) -> list[float]:
+    """The probability of each pair's second character after its first.
+
+    A fifth of it (more after rare characters) goes by the kinds of the two characters alone: small or
+    capital letter, digit, sign. So a pair that no sample holds is not much less likely than its like.
+    """
+    kinds = [(chr(c + FIRST_CODE).islower(), chr(c + FIRST_CODE).isupper(), chr(c + FIRST_CODE).isdigit()) for c in range(CODES)]
+    members, after, firsts = Counter(kinds), Counter(), Counter()
+    for pair, n in counts.items():
+        after[kinds[pair // CODES], kinds[pair % CODES]] += n
+        firsts[pair // CODES] += n
+    table = []
     for first in range(CODES):
-        row = range(first * CODES, (first + 1) * CODES)
-        totals = {label: sum(counts.get((label, p), 0) for p in row) for label in (True, False)}
-        for p in row:
-            random, ordinary = (
-                (counts.get((label, p), 0) + 0.1) / (totals[label] + 0.1 * CODES) for label in (True, False)
-            )
-            table[p] = round(math.log(random / ordinary), 4)
+        total = sum(after[kinds[first], kind] for kind in members)
+        known = 0.8 * firsts[first] / (firsts[first] + 10)
+        for second in range(CODES):
+            by_kind = (after[kinds[first], kinds[second]] + 1) / (total + len(members)) / members[kinds[second]]
+            seen = counts[first * CODES + second] / max(firsts[first], 1)
+            table.append(known * seen + (1 - known) * by_kind)
     return table
 
 
