@@ -16,7 +16,9 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -24,9 +26,13 @@ PIECES_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 )
 #: Distinct words whose token ids a worker keeps; the store is emptied when it is full.
-CACHED_WORDS = 1_000_000
-#: Marks that end a word; the tokenizer treats them apart from the letters before them.
-MARKS = ".,;:!?*%&$#|"
+CACHED_WORDS = 2_000_000
+#: Words that the tokenizer gets as one text.
+WORDS_AT_ONCE = 10_000
+#: Bytes of text that are split into words at a time.
+BLOCK_BYTES = 32 << 20
+#: Words that end in marks; the tokenizer treats these apart from the letters before them.
+LETTERS_AND_MARKS = r"(?s)^(?P<letters>.*?)(?P<marks>[.,;:!?*%&$#|]*)$"
 
 
 class WordEncoder:
@@ -41,34 +47,59 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, bytes] = {}
-
-    def _add(self, words: set[str]) -> None:
-        """Encode words; those of letters and closing marks by their lower-case letters and marks."""
-        import numpy as np
-
-        split = {}
-        for word in words:
-            letters = word.rstrip(MARKS)
-            plain = letters.lower() if letters.isascii() else letters
-            if plain != word and letters.isalpha():
-                split[word] = plain, word[len(letters) :]
-        whole = {part for parts in split.values() for part in parts}.union(words.difference(split))
-        new = list(whole.difference(self._known))
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        self._known.update((w, self._known[a] + self._known[b]) for w, (a, b) in split.items())
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = set(words).difference(self._known)
-            if new:
-                if len(self._known) + len(new) > CACHED_WORDS:
-                    self._known.clear()
-                    new = set(words)
-                self._add(new)
-            yield b"".join(map(self._known.__getitem__, words))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _tokens(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; all are encoded as one text, whose tokens go to the words in which they begin."""
+        encoded = self._tokenizer.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        begin = np.fromiter((first for first, _ in encoded.offsets), np.int64, len(encoded.ids))
+        ends = np.cumsum(pc.utf8_length(words).to_numpy() + 1)
+        offsets = np.concatenate([[0], 4 * np.searchsorted(begin, ends)])
+        data = np.array(encoded.ids, "<u4")
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    def _known(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, from the store; new words are added to it."""
+        words = words.dictionary_encode()
+        places = pc.index_in(words.dictionary, value_set=self._words)
+        if places.null_count:
+            new = words.dictionary.filter(places.is_null())
+            if len(self._words) + len(new) > CACHED_WORDS:
+                self._forget()
+                new = words.dictionary
+            ids = [self._tokens(new.slice(i, WORDS_AT_ONCE)) for i in range(0, len(new), WORDS_AT_ONCE)]
+            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *ids])
+            places = pc.index_in(words.dictionary, value_set=self._words)
+        return self._ids.take(places.take(words.indices))
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; those of letters and closing marks by their lower-case letters and marks."""
+        letters, marks = pc.extract_regex(words, LETTERS_AND_MARKS).flatten()
+        plain = pc.if_else(pc.string_is_ascii(letters), pc.ascii_lower(letters), letters)
+        split = pc.utf8_is_alpha(letters)
+        parts = pc.if_else(split, plain, words), pc.if_else(split, marks, "")
+        return pc.binary_join_element_wise(*map(self._known, parts), pa.scalar(b"", pa.large_binary()))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; a NULL counts as empty."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        blocks = np.cumsum(pc.binary_length(texts).to_numpy()) // BLOCK_BYTES
+        cuts = np.flatnonzero(np.diff(blocks, prepend=0)).tolist()
+        for first, last in zip([0, *cuts], [*cuts, len(texts)]):
+            if first < last:
+                yield from self._encode_block(texts.slice(first, last - first))
+
+    def _encode_block(self, texts: pa.Array) -> Iterator[bytes]:
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        numbered = words.flatten().dictionary_encode()
+        ids = self._word_ids(numbered.dictionary).take(numbered.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        for start, end in zip(ends, ends[1:]):
+            yield data[start:end].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -136,8 +167,7 @@ def _pack_partition(
     bins = Bins(capacity, TaskContext.get().partitionId() << 40)
     for batch in batches:
         rows: list[tuple] = []
-        doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        for doc_id, ids in zip(doc_ids, encoder.encode([t or "" for t in texts])):
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
             ids += end
             tokens, start = len(ids) // 4, 0
             for length in cut_lengths(tokens, capacity):

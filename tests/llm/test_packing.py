@@ -6,9 +6,11 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from linework.llm import packing
 from linework.llm.packing import pack
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -53,3 +55,26 @@ def test_empty_table_and_bad_capacity(documents):
     assert pack(documents([]), FILE).count() == 0
     with pytest.raises(ValueError, match="power of two"):
         pack(documents([]), FILE, 1000)
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    """Made-up words, with marks and letters that combine across their edges, in blocks smaller than all texts."""
+    monkeypatch.setattr(packing, "BLOCK_BYTES", 4000)
+    with open(FILE, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    tokenizer, encoded = encoder._tokenizer, []
+
+    class Counting:
+        def encode(self, text, **options):
+            encoded.append(text)
+            return tokenizer.encode(text, **options)
+
+    encoder._tokenizer = Counting()
+    ends = ["", ".", "?!", "\u0301", "É", "-3", "\ta", "'s", "ΣΑΣ."]
+    texts = [" ".join(f"{'abcdefghij'[i % 10]}{k:b}\u0327{end} \u0301x{end}\n" for k, end in enumerate(ends)) for i in range(99)]
+    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(encoder.encode(pa.array(texts))) == expected
+    assert 0 < len(encoded) < 10
+    encoded.clear()
+    assert list(encoder.encode(pa.array([None, *texts]))) == [b"", *expected]
+    assert not encoded
