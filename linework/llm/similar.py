@@ -94,10 +94,9 @@ def _buckets(sets: DataFrame) -> DataFrame:
     """
     nodes = sets.select("doc", F.inline("paths"))
     sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-    met = nodes.join(sizes, "node")
-    small = met.where(F.col("n") <= BUCKET_SETS).select("doc", F.col("node").alias("bucket"))
-    split = met.where(F.col("n") > BUCKET_SETS).select("doc", F.explode("leaves").alias("bucket"))
-    members = small.union(split)
+    chosen = F.when(F.col("n") > BUCKET_SETS, F.col("leaves")).otherwise(F.array("node"))
+    # Few nodes are shared; keeping their members saves shuffling all nodes again for each use.
+    members = checkpointed(nodes.join(sizes, "node").select("doc", F.explode(chosen).alias("bucket")))
     content = members.groupBy("bucket").agg(
         F.count("*").alias("n"),
         F.bit_xor(F.xxhash64("doc")).alias("x"),
@@ -225,8 +224,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     all_sets = checkpointed(docs.mapInArrow(_paths, SETS_SCHEMA))
     equal = all_sets.groupBy("low", "high").agg(F.min("doc").alias("head"), F.count("*").alias("copies"))
-    heads = equal.select(F.col("head").alias("doc"), "low", "high", "copies")
-    chosen = all_sets.join(heads, ["doc", "low", "high"]).select("doc", "copies", "paths").dropDuplicates(["doc"])
+    # One set for each document, so that rows with paths need no shuffle by document after the join.
+    heads = equal.groupBy(F.col("head").alias("doc")).agg(F.min(F.struct("low", "high", "copies")).alias("set"))
+    chosen = all_sets.join(heads.select("doc", "set.*"), ["doc", "low", "high"]).dropDuplicates(["doc", "low", "high"])
     links = checkpointed(_links(docs, chosen, threshold))
     groups = components(links.select(F.col("doc").alias("a"), F.col("tied").alias("b")))
     counted = links.groupBy("doc").agg(F.sum("links").alias("links"))

@@ -65,3 +65,14 @@ def test_odd_rows(documents):
     got = sorted(((r.doc_id, r.class_id) for r in similar.similar_documents(documents(rows)).collect()), key=str)
     assert got == [(7, None), (7, None), (None, None)]
     assert similar.similar_documents(documents([])).count() == 0
+
+
+def test_sets_are_split_into_nodes_once(documents, capsys):
+    """What follows reads the few shared nodes, so rows with all nodes are not shuffled for each use."""
+    docs = documents([(i, f"a b c d e f g h i j {'k' * (i % 3)}") for i in range(9)])
+    sets = docs.select("doc_id", "text").mapInArrow(similar._paths, similar.SETS_SCHEMA)
+    buckets = similar._buckets(sets.select("doc", "paths"))
+    buckets.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "inline" not in plan and "MapInArrow" not in plan
+    assert buckets.count() > 0
