@@ -5,6 +5,11 @@ piece with a minimiser, the least hash of the ``SEED``-byte strings in them. Equ
 strings have equal minimisers, so their pieces meet in one shard. A shard leaves
 out pieces whose minimiser is unique, sorts all suffixes of the others, and finds
 repeated strings as neighbours in that order with a long common prefix.
+
+A line that stands in many texts would send a piece of each of them to one shard.
+Seeds that are common in a sample of the texts therefore come last in the order of
+minimisers: only strings made of nothing else have them, and those are equal pieces.
+The sample decides where pieces go, never what is found.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +37,12 @@ from linework.llm.hashing import (
 )
 
 WINDOW, SEED = 200, 32
+#: Shards in each partition of the shuffle.
+SHARDS_PER_PARTITION = 4
+#: Texts in the sample for each shard, and in how many of the sample's texts a common seed stands.
+SAMPLE_PER_SHARD, COMMON_TEXTS = 5, 10
+#: Common seeds that tasks are told of, at most.
+MOST_COMMON = 100_000
 #: Ends a piece in a shard's text; the byte occurs nowhere in UTF-8.
 SEPARATOR = b"\xff"
 PIECES_SCHEMA = (
@@ -146,14 +158,38 @@ def _may_loop(seeds: np.ndarray, least: np.ndarray, first: np.ndarray, last: np.
     return again[np.maximum(begin, end)] > again[begin]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], shards: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _seeds(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The different seeds of every text that has a window."""
+    for _, data, text_starts in blocks(batches, block_bytes):
+        seeds = RangeHash(byte_values(data)).windows(SEED).view(np.int64)
+        for first, end in zip(text_starts.tolist(), [*text_starts[1:].tolist(), len(data)]):
+            if end - first >= WINDOW:
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(seeds[first : end - SEED + 1]))], ["seed"])
+
+
+def common_seeds(docs: DataFrame, shards: int, block_bytes: int = BLOCK_BYTES) -> pa.Array:
+    """Seeds that stand in so many texts of a sample that their pieces would overfill one of the ``shards``."""
+    share = min(1.0, SAMPLE_PER_SHARD * shards / max(1, docs.count()))
+    sample = docs.select(F.col("doc_id").cast("long"), "text").sample(share, seed=1)
+    texts = sample.mapInArrow(partial(_seeds, block_bytes=block_bytes), "seed long").groupBy("seed").count()
+    common = texts.where(F.col("count") >= COMMON_TEXTS).orderBy(F.desc("count"), "seed").limit(MOST_COMMON)
+    return common.select("seed").toArrow()["seed"].combine_chunks()
+
+
+def _ranked(seeds: np.ndarray, common: pa.Array) -> np.ndarray:
+    """The rank of every seed among minimisers, which is its hash with common seeds moved to the end."""
+    is_common = pc.is_in(pa.array(seeds.view(np.int64)), value_set=common).to_numpy(zero_copy_only=False)
+    return seeds >> np.uint64(1) | is_common.astype(np.uint64) << np.uint64(63)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], shards: int, common: pa.Array, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The pieces of every text, packed by shard; pieces that repeat in a block are settled and sent once."""
     for ids, data, text_starts in blocks(batches, block_bytes):
         if len(data) < WINDOW:
             continue
         count = len(data) - WINDOW + 1
         hashes = RangeHash(byte_values(data))
-        seeds = hashes.windows(SEED)
+        seeds = _ranked(hashes.windows(SEED), common)
         least = sliding_minimum(seeds, WINDOW - SEED + 1)
         text = np.searchsorted(text_starts, np.arange(len(data)), "right") - 1
         whole = text[:count] == text[WINDOW - 1 :]
@@ -250,20 +286,27 @@ def _repeats_in_shard(shard: pa.Table, group_bytes: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def shard_pieces(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The packed pieces of all texts; every partition holds ``SHARDS_PER_PARTITION`` whole shards."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = SHARDS_PER_PARTITION * partitions
+    work = partial(_pieces, shards=shards, common=common_seeds(docs, shards, block_bytes), block_bytes=block_bytes)
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, PIECES_SCHEMA)
+    # Hashing so few numbers would give some partitions twice as many shards as others.
+    return pieces.repartitionById(partitions, "shard")
+
+
 def repeated_strings(docs: DataFrame, block_bytes: int = BLOCK_BYTES, group_bytes: int = 1 << 15) -> DataFrame:
     """Byte ranges ``(doc, first, last)`` of texts that ``WINDOW``-byte strings cover which occur elsewhere too.
 
     Elsewhere may be the same text, and occurrences may overlap; ranges may overlap
     as well. A NULL id counts as the smallest number.
     """
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    work = partial(_pieces, shards=shards, block_bytes=block_bytes)
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, PIECES_SCHEMA)
 
     def repeats(shard: pa.Table) -> pa.Table:
         return _repeats_in_shard(shard, group_bytes)
 
-    return pieces.groupBy("shard").applyInArrow(repeats, "doc long, first long, last long")
+    return shard_pieces(docs, block_bytes).groupBy("shard").applyInArrow(repeats, "doc long, first long, last long")
 
 
 def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

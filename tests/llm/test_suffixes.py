@@ -9,8 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from linework.llm.suffixes import WINDOW, long_repeats, remove_repeated_strings, suffix_array
+from linework.llm.suffixes import (
+    SHARDS_PER_PARTITION, WINDOW, long_repeats, remove_repeated_strings, repeated_strings, shard_pieces, suffix_array,
+)
 
 
 @settings(max_examples=300, deadline=None)
@@ -61,5 +64,38 @@ def test_removals_match_a_plain_search(documents, block):
     assert sorted((*r[:4], bytes(r.kept)) for r in got) == sorted(_expected(rows))
 
 
+def _with_common_parts(count):
+    """Made-up texts that share a short line, a longer passage and a phrase said over and over."""
+    rng = random.Random(5)
+
+    def prose(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    line, passage = prose(60), prose(260)
+    return [(i, "".join(prose(250) + c for c in (line, passage, "Is on. " * 90, ""))) for i in range(count)]
+
+
+def test_strings_common_to_many_texts_spread_over_the_shards(documents):
+    pieces = shard_pieces(documents(_with_common_parts(500)).repartition(3))
+    counts = [r.n for r in pieces.groupBy("shard").agg(F.sum(F.length("keys")).alias("n")).collect()]
+    assert max(counts) < 2 * sorted(counts)[len(counts) // 2]
+
+
+def test_partitions_hold_equally_many_shards(documents):
+    pieces = shard_pieces(documents(_with_common_parts(100)))
+    counts = pieces.groupBy(F.spark_partition_id().alias("at")).agg(F.count_distinct("shard").alias("n")).collect()
+    assert {r.n for r in counts} == {SHARDS_PER_PARTITION}
+    # Grouping by shard keeps them where they are.
+    plan = repeated_strings(documents([(1, "a")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_common_strings_are_removed_too(documents):
+    rows = _with_common_parts(60)
+    rows += [(None, "Is on. " * 70), (200, None), (201, ""), rows[5]]
+    got = remove_repeated_strings(documents(rows)).collect()
+    assert sorted(((*r[:4], bytes(r.kept)) for r in got), key=str) == sorted(_expected(rows), key=str)
+
+
 def test_empty_table(documents):
     assert remove_repeated_strings(documents([])).count() == 0
