revision_fingerprints: shuffle compared texts once, not once for each retry

Symptom: Comparing the fingerprints of texts moved over three times as much data through the shuffle as the query reads.
Evidence: Over 0.10 GB it wrote 340 MB, 132 of them to put the texts in order of id. Each retry with a larger sketch shuffled the passages of all 102,564 pairs (58 MB), though only 680 pairs and then one were left to compare.
Fix: The first comparison keeps the passages of the pairs it could not settle, read from the shuffle it already has, so a retry moves those pairs only. Sizes and results are joined where they lie.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1706 -> 1645 s, shuffle 2.43 -> 1.34 GB, spill 9.04 -> 9.05 GB, read 0.61 -> 0.61 GB, longest task 88 -> 87 s, peak JVM execution memory of a task 8995 -> 8995 MB; at 6 GB of input CPU 16035 -> 11253 s, shuffle 20.88 -> 13.52 GB, spill 188.94 -> 28.05 GB, read 6.10 -> 6.10 GB, longest task 188 -> 82 s, peak JVM execution memory of a task 19233 -> 6545 MB; with hot keys, at 0.6 GB of input CPU 739 -> 754 s, shuffle 0.74 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 4230 -> 4230 MB.

@@ -144,30 +144,31 @@ def differing(pairs: DataFrame) -> DataFrame:
 def likeness(pairs: DataFrame) -> DataFrame:
     """``(pair, likeness)``: shared passages as a part of all passages of two texts; 1 for two texts without any.
 
-    ``pairs`` is as in :func:`differing`, without ``size``, and is read several times. The
-    sketches of a pair are as large as its passages may need, since unrelated texts differ in
-    all of them; empty cells cost nothing. Pairs whose difference can't be recovered are
-    compared again by larger sketches. Should even the largest fail, the digests are compared themselves.
+    ``pairs`` is as in :func:`differing`, without ``size``. The sketches of a pair are as large
+    as its passages may need, since unrelated texts differ in all of them; empty cells cost
+    nothing. Pairs whose difference can't be recovered are kept with their digests and compared
+    again by larger sketches. Should even the largest fail, the digests are compared themselves.
     """
-    waiting, solved = pairs, []
+    both, found = F.size("a") + F.size("b"), F.coalesce("found", F.lit(0))
+    shared = F.when(both == 0, 1.0).otherwise((both - found) / (both + found)).alias("likeness")
+    waiting, solved = pairs.select("pair", "a", "b"), []
     for cells in CELLS_PER_PASSAGE:
-        sized = waiting.withColumn("size", F.greatest(F.lit(STORED_SIZE), F.size("a") + F.size("b")) * cells)
+        sized = waiting.withColumn("size", F.greatest(F.lit(STORED_SIZE), both) * cells)
         counts = differing(sized).groupBy("pair").agg(
             F.count("digest").alias("found"), (F.count("*") > F.count("digest")).alias("stuck")
         )
-        counts = checkpointed(counts)
-        solved.append(counts.where("NOT stuck").select("pair", "found"))
-        stuck = counts.where("stuck").select("pair")
-        waiting = waiting.join(stuck, "pair", "left_semi")
-        if stuck.isEmpty():
+        # The pairs lie where ``differing`` put them: with the same columns, ``size`` too, one shuffle serves both.
+        joined = sized.repartition("pair").join(counts.hint("shuffle_hash"), "pair", "left")
+        again = [F.when(F.col("stuck"), F.col(side)).alias(side) for side in ("a", "b")]
+        compared = checkpointed(joined.select("pair", "size", F.coalesce("stuck", F.lit(False)).alias("stuck"), shared, *again))
+        solved.append(compared.where("NOT stuck").select("pair", "likeness"))
+        waiting = compared.where("stuck").select("pair", "a", "b")
+        if waiting.isEmpty():
             break
     else:
         exact = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
-        solved.append(waiting.select("pair", exact.cast("long").alias("found")))
-    both, found = F.size("a") + F.size("b"), F.coalesce("found", F.lit(0))
-    sizes = pairs.select("pair", both.alias("both"))
-    shared = F.when(F.col("both") == 0, 1.0).otherwise((F.col("both") - found) / (F.col("both") + found))
-    return sizes.join(reduce(DataFrame.union, solved), "pair", "left").select("pair", shared.alias("likeness"))
+        solved.append(waiting.withColumn("found", exact.cast("long")).select("pair", shared))
+    return reduce(DataFrame.union, solved)
 
 
 def fingerprint(keys: Column) -> Column:

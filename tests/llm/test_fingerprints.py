@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linework.llm import fingerprints as fp
 from linework.llm.columns import whole_text
+from linework.sinks.checkpoints import checkpointed
 
 
 def _text(rng, sentences):
@@ -52,6 +53,35 @@ def test_likeness_equals_the_share_of_common_passages(spark, monkeypatch, cells)
         assert found[r.pair] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
+def test_each_comparison_shuffles_its_pairs_once(spark, monkeypatch):
+    shuffles = []
+
+    def kept(df):
+        out = checkpointed(df)
+        plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        shuffles.append(plan.count(" Exchange ") - plan.count("ReusedExchange"))
+        return out
+
+    monkeypatch.setattr(fp, "checkpointed", kept)
+    monkeypatch.setattr(fp, "CELLS_PER_PASSAGE", (0.02, 1))
+    a, b = (F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.xxhash64("pair", i, F.lit(side))) for side in "ab")
+    pairs = spark.range(20).select(F.col("id").alias("pair")).select("pair", a.alias("a"), F.when(F.col("pair") < 5, b).otherwise(a).alias("b"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables of any size
+    try:
+        found = fp.likeness(pairs)
+        assert {r.pair: r.likeness for r in found.collect()} == {i: float(i >= 5) for i in range(20)}
+        assert shuffles == [1, 1]
+        assert " Exchange " not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_pairs_without_digests_or_with_null_numbers(spark):
+    rows = [(None, [1, 2], [2, 3]), (1, [], []), (2, None, None), (3, [5], [])]
+    found = fp.likeness(spark.createDataFrame(rows, "pair long, a array<bigint>, b array<bigint>")).collect()
+    assert {r.pair: r.likeness for r in found} == {None: 1.0, 1: 1.0, 2: None, 3: 0.0}
+
+
 def test_one_line_stays_like_its_half_edited_version(spark):
     rng = random.Random(3)
     kept, old, new = _text(rng, 4), _text(rng, 4), _text(rng, 4)
