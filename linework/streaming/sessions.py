stream_subscriber_sessions: keep only the columns that a batch's tables need

Symptom: Every arriving batch was held in memory with the whole text of each log line while its three tables were written from it.
Evidence: In two batches the kept rows came to 9 and 7 MB, read back for each table. Only invalid lines need their text, and host and packet counts are not used at all.
Fix: Valid lines are kept without their text, and columns that no table needs are dropped before a batch is kept.
Effect: at 1 GB of input CPU 872 -> 855 s, shuffle 3.20 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 3.77 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 4023 -> 3539 s, shuffle 19.33 -> 19.33 GB, spill 0.00 -> 0.00 GB, read 36.14 -> 22.70 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 922 -> 791 s, shuffle 3.20 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 3.77 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -63,7 +63,11 @@ def start_subscriber_sessions(stream: DataFrame, checkpoint: str, root: str, tri
         if batch_id == 0:
             refuse_new_checkpoint(spark, table)
         parsed = records.parse_lines(batch, records.TRAFFIC_EVENTS, keep=("file_name", "line_no", "arrived_at"))
-        parsed = parsed.withColumn("late_lines", _is_late().cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
+        # Kept for the three tables below, so without the text of valid lines and fields that none of them needs.
+        parsed = parsed.select(
+            "file_name", "line_no", "arrived_at", "subscriber", "report_ms", "up_payload", "down_payload", "reason",
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), _is_late().cast("int").alias("late_lines"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = parsed.where("reason IS NULL")
             write_batch(records.quarantined(parsed), batch_id, os.path.join(root, "quarantine"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -149,5 +150,22 @@ def test_late_lines_join_sessions_across_restarts_and_snapshots(spark, workdir,
     assert spark.read.parquet(f"{root}/quarantine").count() == len(files)
 
 
+def test_a_batch_keeps_only_what_its_tables_need(spark, workdir, monkeypatch):
+    kept, write = set(), arriving.write_batch
+
+    def traced(rows, *where):
+        cached = rows._jdf.queryExecution().withCachedData().toString()
+        kept.update(re.findall(r"\w+(?=#)", re.search(r"InMemoryRelation \[(.*?)\]", cached)[1]))
+        write(rows, *where)
+
+    monkeypatch.setattr(arriving, "write_batch", traced)
+    spark.createDataFrame(log_rows("f", [0, 1], 5), jobs.TRAFFIC_SCHEMA).write.parquet(f"{workdir}/landing")
+    stream = jobs.line_stream(spark, f"{workdir}/landing", jobs.TRAFFIC_SCHEMA)
+    jobs.await_all(arriving.start_subscriber_sessions(stream, f"{workdir}/checkpoint", f"{workdir}/table"))
+    assert kept == {"file_name", "line_no", "arrived_at", "subscriber", "report_ms", "up_payload", "down_payload", "reason", "line", "late_lines"}
+    bad = spark.read.parquet(f"{workdir}/table/quarantine").select("file_name", "line_no", "line", "reason").collect()
+    assert [tuple(r) for r in bad] == [("f", 2, "#end", "too_few_fields")]
+
+
 def test_sessions_before_the_first_batch_are_empty(spark, workdir):
     assert arriving.current_subscriber_sessions(spark, workdir + "/none").count() == 0
